@@ -23,7 +23,7 @@ def parse_dmy(text: Column) -> Column:
     as no calendar year zero exists.
     """
     shaped = text.rlike(DMY_TEXT_RE) & ~text.endswith("-0000")
-    return F.when(shaped, F.try_to_date(text, F.lit("d-M-yyyy")))
+    return F.when(shaped, F.try_to_date(text, "d-M-yyyy"))
 
 
 def parse_dmy_or_raise(text: Column) -> Column:
@@ -56,7 +56,7 @@ def parse_dmy_value(text: str) -> _dt.date:
 
 def first_of_month(year: Column, month: Column) -> Column:
     """DATE of the first day of a month given as year and month text; NULL if the month does not exist."""
-    return F.try_to_date(F.concat_ws("-", year, month, F.lit("01")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat_ws("-", year, month, F.lit("01")), "yyyy-MM-dd")
 
 
 def file_month(source_path: Column) -> Column:
