@@ -307,7 +307,7 @@ def revenue_by_month_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole cleaning job for yellow trips; the cleaned table is written and read back."""
     cleaned = clean_trips(conformed_yellow(spark, tables_dir), presets.NOTEBOOK_MAX_NULL_PCT)
-    return write_table(cleaned.table, job_dir(spark, "clean_yellow_trips", "cleaned"))
+    return write_table(cleaned.table, job_dir(spark, "clean_yellow_trips", "cleaned", scope=tables_dir))
 
 
 def _clean_without_schema(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

@@ -50,7 +50,7 @@ def quarantine_trips(trips: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
 
 def trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow trips breaking a record rule, tagged with the first rule broken (written as a table)."""
-    _, quarantined = quarantine_trips(load(spark, tables_dir, YELLOW), job_dir(spark, "trip_quarantine"))
+    _, quarantined = quarantine_trips(load(spark, tables_dir, YELLOW), job_dir(spark, "trip_quarantine", scope=tables_dir))
     return quarantined
 
 

@@ -8,6 +8,7 @@ from the session; the library never sets it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
-    """Stable folder for one job's tables in this application, below the shared root."""
+def job_dir(spark: SparkSession, job: str, *parts: str, scope: str | None = None) -> str:
+    """Stable folder for one job's tables in this application, below the shared root.
+
+    ``scope`` (e.g. the input folder) separates runs of one job over different inputs,
+    so their tables and stream checkpoints never mix.
+    """
     app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
-    return "/".join([shared_root(spark), "faregate", app, job, *parts])
+    names = [shared_root(spark), "faregate", app, job]
+    if scope is not None:
+        names.append(hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12])
+    return "/".join([*names, *parts])
 
 
 def local_path(path: str) -> str:
