@@ -323,3 +323,124 @@ def clean_green_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_fhv_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For-hire trips: names lower-cased and columns over 25% NULL dropped (no target schema)."""
     return _clean_without_schema(spark, tables_dir, FHV)
+
+
+# --------------------------------------------------------------------------- reference SQL
+#
+# DuckDB statements stating what several of the jobs above return, over the same tables
+# registered as views under their names.  Tests compare each job with its statement.
+
+YELLOW_RAW_COLUMNS = (
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "Airport_fee", "source_path",
+)
+
+
+def _null_profile_sql(table: str, columns: tuple[str, ...]) -> str:
+    """DuckDB: NULL count per column and the share rounded to 5 places, halves to even, times 100."""
+    counts = ",\n    ".join(f"(SELECT count(*) - count(\"{c}\") FROM {table})::BIGINT AS \"{c}\"" for c in columns)
+    return f"""
+WITH wide AS (SELECT
+    {counts}),
+long AS (UNPIVOT wide ON COLUMNS(*) INTO NAME column_name VALUE null_count),
+n AS (SELECT count(*)::BIGINT AS row_count FROM {table}),
+k AS (SELECT column_name, null_count::BIGINT AS null_count, row_count,
+             (null_count * 100000) // nullif(row_count, 0) AS q,
+             (null_count * 100000) % nullif(row_count, 0) AS r
+      FROM long, n)
+SELECT column_name, null_count, row_count,
+       CASE WHEN row_count = 0 THEN 0.0
+            ELSE ((q + CASE WHEN 2 * r > row_count OR (2 * r = row_count AND q % 2 = 1) THEN 1 ELSE 0 END)::DOUBLE
+                  / 100000.0) * 100.0 END AS null_pct
+FROM k
+"""
+
+
+CONFORMED_YELLOW_SQL = """
+SELECT TRY_CAST(VendorID AS INTEGER) AS vendorid,
+       tpep_pickup_datetime, tpep_dropoff_datetime,
+       TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+       CAST(trip_distance AS FLOAT) AS trip_distance,
+       TRY_CAST(trunc(RatecodeID) AS INTEGER) AS ratecodeid,
+       store_and_fwd_flag,
+       TRY_CAST(PULocationID AS INTEGER) AS pulocationid,
+       TRY_CAST(DOLocationID AS INTEGER) AS dolocationid,
+       TRY_CAST(payment_type AS INTEGER) AS payment_type,
+       CAST(fare_amount AS FLOAT) AS fare_amount,
+       CAST(extra AS FLOAT) AS extra,
+       CAST(mta_tax AS FLOAT) AS mta_tax,
+       CAST(tip_amount AS FLOAT) AS tip_amount,
+       CAST(tolls_amount AS FLOAT) AS tolls_amount,
+       CAST(improvement_surcharge AS FLOAT) AS improvement_surcharge,
+       CAST(total_amount AS FLOAT) AS total_amount,
+       CAST(congestion_surcharge AS FLOAT) AS congestion_surcharge,
+       CAST(Airport_fee AS FLOAT) AS airport_fee,
+       source_path
+FROM yellow_trips
+"""
+
+ROW_SUM_YELLOW_SQL = f"""
+SELECT *, (((((fare_amount + extra) + mta_tax) + tip_amount) + tolls_amount) + improvement_surcharge)
+          + congestion_surcharge AS total_amount_computed
+FROM ({CONFORMED_YELLOW_SQL})
+"""
+
+RECONCILED_YELLOW_SQL = f"""
+SELECT *, CASE WHEN d IS NULL THEN 'unknown' WHEN abs(d) <= 0.005 THEN 'match' ELSE 'mismatch' END AS status
+FROM (SELECT *, total_amount::DOUBLE - total_amount_computed::DOUBLE AS d FROM ({ROW_SUM_YELLOW_SQL}))
+"""
+
+NULL_PROFILE_YELLOW_SQL = _null_profile_sql("yellow_trips", YELLOW_RAW_COLUMNS)
+
+
+
+def _mismatch_summary_sql(by: str) -> str:
+    return f"""
+SELECT {by}, status, count(*)::BIGINT AS n_trips,
+       sum(CASE WHEN d IS NULL THEN NULL ELSE round(abs(d) * 100.0)::BIGINT END)::BIGINT AS abs_diff_cents
+FROM ({RECONCILED_YELLOW_SQL})
+GROUP BY {by}, status
+"""
+
+
+TOTAL_MISMATCH_BY_PAYMENT_TYPE_SQL = _mismatch_summary_sql("payment_type")
+TOTAL_MISMATCH_BY_MONTH_SQL = _mismatch_summary_sql("source_path")
+TOTAL_MISMATCH_BY_VENDOR_SQL = _mismatch_summary_sql("vendorid")
+
+MISMATCH_EXPLAINED_BY_CONGESTION_SQL = f"""
+SELECT source_path, count(*)::BIGINT AS n_mismatch,
+       count(*) FILTER (WHERE congestion_surcharge <> 0
+           AND abs(total_amount::DOUBLE + congestion_surcharge::DOUBLE - total_amount_computed::DOUBLE) <= 0.005
+       )::BIGINT AS n_missing_congestion
+FROM ({RECONCILED_YELLOW_SQL})
+WHERE status = 'mismatch'
+GROUP BY source_path
+"""
+
+REVENUE_BY_MONTH_CENTS_SQL = f"""
+SELECT source_path, count(*)::BIGINT AS n_trips,
+       count(*) FILTER (WHERE total_amount_computed IS NULL)::BIGINT AS n_unknown,
+       sum(round(total_amount::DOUBLE * 100.0)::BIGINT)::BIGINT AS stored_cents,
+       sum(round(total_amount_computed::DOUBLE * 100.0)::BIGINT)::BIGINT AS computed_cents
+FROM ({RECONCILED_YELLOW_SQL})
+GROUP BY source_path
+"""
+
+READ_YELLOW_MONTHS_SQL = """
+SELECT * FROM yellow_trips
+WHERE regexp_matches(source_path, '([0-9]{4})/([0-9]{2})\\.parquet$')
+  AND TRY_CAST(regexp_extract(source_path, '([0-9]{4})/([0-9]{2})\\.parquet$', 1) || '-'
+      || regexp_extract(source_path, '([0-9]{4})/([0-9]{2})\\.parquet$', 2) || '-01' AS DATE)
+      BETWEEN DATE '1959-12-01' AND DATE '2020-10-01'
+"""
+
+LOWERCASE_COLUMNS_YELLOW_SQL = "SELECT " + ", ".join(f'"{c}" AS "{c.lower()}"' for c in YELLOW_RAW_COLUMNS) + \
+    " FROM yellow_trips"
+
+SPARSE_COLUMNS_YELLOW_SQL = f"""
+SELECT column_name, null_count, row_count, 100.0 * null_count / row_count AS null_pct
+FROM ({_null_profile_sql('(' + CONFORMED_YELLOW_SQL + ')', tuple(c.lower() for c in YELLOW_RAW_COLUMNS))})
+WHERE null_count * 100 > 25 * row_count
+"""
