@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from faregate import presets
 from faregate.functions.dates import parse_dmy_value
+from faregate.functions.html import ATTRIBUTE_RE, NON_MARKUP_RE
 from faregate.operators.links import extract_links, filter_links, parse_file_refs
 from faregate.operators.manifest import (
     build_manifest,
@@ -312,3 +313,170 @@ def yellow_range_paths(spark: SparkSession, tables_dir: str) -> list[str]:
 
 def ingest_workdir(spark: SparkSession, job: str) -> str:
     return job_dir(spark, job)
+
+
+# --------------------------------------------------------------------------- reference SQL
+#
+# DuckDB statements stating what the link and planning jobs return, over the same tables
+# registered as views under their names.  DuckDB's regular expressions have no
+# possessive quantifiers, so the anchor-tag pattern is written with plain ones.
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_TAG_RE2 = r"""(?is)<a\s(?:[^>"']|"[^"]*"|'[^']*')*>"""
+
+
+def _links_sql(table: str, extra: str = "") -> str:
+    """Anchor hrefs of ``table`` as ``(page_id, url{extra}, pos, href)``."""
+    attr = _text(ATTRIBUTE_RE)
+    return f"""
+WITH marked AS (
+  SELECT page_id, url{extra}, regexp_extract_all(regexp_replace(html, {_text(NON_MARKUP_RE)}, ' ', 'g'),
+                                                 {_text(_TAG_RE2)}, 0) AS tags
+  FROM {table}),
+raw AS (
+  SELECT page_id, url{extra},
+         list_filter(list_transform(tags, lambda t:
+             CASE WHEN list_position(list_transform(regexp_extract_all(t, {attr}, 1), lambda n: lower(n)), 'href') > 0
+                  THEN regexp_extract_all(t, {attr}, 2)[
+                       list_position(list_transform(regexp_extract_all(t, {attr}, 1), lambda n: lower(n)), 'href')]
+             END), lambda h: h IS NOT NULL) AS hs
+  FROM marked),
+flat AS (
+  SELECT page_id, url{extra}, (generate_subscripts(hs, 1) - 1)::INTEGER AS pos, unnest(hs) AS v FROM raw)
+SELECT page_id, url{extra}, pos,
+       replace(replace(replace(replace(replace(replace(
+           CASE WHEN regexp_matches(v, '^(".*"|''.*'')$') THEN substr(v, 2, length(v) - 2) ELSE v END,
+           '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&nbsp;', ' '), '&amp;', '&') AS href
+FROM flat
+"""
+
+
+EXTRACT_PAGE_LINKS_SQL = _links_sql("index_pages")
+EXTRACT_LINKS_SHARED_PAGES_SQL = _links_sql("pages")
+
+
+def _family_case(group: int) -> str:
+    parts = " ".join(
+        f"WHEN regexp_matches(href, {_text(p)}) THEN regexp_extract(href, {_text(p)}, {group})" for p in ALL_PATTERNS
+    )
+    return f"CASE {parts} END"
+
+
+_ANY_FAMILY = " OR ".join(f"regexp_matches(href, {_text(p)})" for p in ALL_PATTERNS)
+
+FAMILY_REFS_SQL = f"""
+SELECT page_id, pos, url, fetched_at, href, dataset, year, month,
+       TRY_CAST(year || '-' || month || '-01' AS DATE) AS file_month,
+       dataset || '/' || year || '/' || month || '.parquet' AS rel_path
+FROM (SELECT *, {_family_case(1)} AS dataset, {_family_case(2)} AS year, {_family_case(3)} AS month
+      FROM ({_links_sql('index_pages', ', fetched_at')}) WHERE {_ANY_FAMILY})
+"""
+
+FILTER_FAMILY_LINKS_SQL = f"SELECT page_id, pos, href, dataset FROM ({FAMILY_REFS_SQL})"
+
+PARSE_FILE_REFS_SQL = f"""
+SELECT page_id, pos, url, href, dataset, year, month, file_month, rel_path FROM ({FAMILY_REFS_SQL})
+"""
+
+INVALID_FILE_REFS_SQL = f"""
+SELECT page_id, pos, url, href, dataset, year, month FROM ({FAMILY_REFS_SQL}) WHERE file_month IS NULL
+"""
+
+FILTER_MONTHS_RANGE_SQL = f"""
+SELECT page_id, pos, href, file_month, rel_path FROM ({FAMILY_REFS_SQL})
+WHERE dataset = 'yellow_tripdata' AND file_month BETWEEN DATE '1959-12-01' AND DATE '2020-10-01'
+"""
+
+
+def _manifest_sql(refs: str) -> str:
+    return f"""
+WITH r AS ({refs}),
+first_href AS (SELECT rel_path, min(href) AS source_url FROM r GROUP BY rel_path),
+first_page AS (SELECT r.rel_path, min(r.url) AS page_url FROM r JOIN first_href f
+               ON r.rel_path = f.rel_path AND r.href = f.source_url GROUP BY r.rel_path)
+SELECT r.rel_path, any_value(dataset) AS dataset, any_value(year) AS year, any_value(month) AS month,
+       any_value(file_month) AS file_month, any_value(f.source_url) AS source_url,
+       any_value(p.page_url) AS page_url, count(*)::BIGINT AS n_links
+FROM r JOIN first_href f ON r.rel_path = f.rel_path JOIN first_page p ON r.rel_path = p.rel_path
+GROUP BY r.rel_path
+"""
+
+
+BUILD_MANIFEST_SQL = _manifest_sql(
+    f"SELECT * FROM ({FAMILY_REFS_SQL}) WHERE dataset = 'yellow_tripdata' "
+    "AND file_month BETWEEN DATE '1959-12-01' AND DATE '2020-10-01'"
+)
+
+MISSING_FILES_SQL = f"""
+SELECT rel_path, file_month, source_url, page_url FROM ({BUILD_MANIFEST_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM landed_files l WHERE l.rel_path = m.rel_path)
+"""
+
+
+def _plan_sql(where: str) -> str:
+    return f"""
+SELECT rel_path, dataset, year, month, file_month, source_url, page_url,
+       CASE WHEN file_month IS NULL THEN 'invalid'
+            WHEN file_month NOT BETWEEN DATE '1959-12-01' AND DATE '2020-10-01' THEN 'out_of_range'
+            WHEN EXISTS (SELECT 1 FROM landed_files l WHERE l.rel_path = m.rel_path) THEN 'present'
+            ELSE 'missing' END AS status
+FROM ({_manifest_sql(f"SELECT * FROM ({FAMILY_REFS_SQL}) WHERE {where}")}) m
+"""
+
+
+INGEST_FAMILY_MONTHS_SQL = _plan_sql("dataset = 'yellow_tripdata'")
+INGEST_ALL_FAMILIES_SQL = _plan_sql("TRUE")
+
+TRANSFER_PLAN_SUMMARY_SQL = f"""
+SELECT dataset, status, count(*)::BIGINT AS n_files FROM ({INGEST_ALL_FAMILIES_SQL}) GROUP BY dataset, status
+"""
+
+INGEST_RESTART_AFTER_STOP_SQL = f"""
+SELECT m.rel_path, m.source_url,
+       CASE WHEN l.rel_path IS NULL THEN 'missing' ELSE 'empty' END AS reason
+FROM ({BUILD_MANIFEST_SQL}) m LEFT JOIN landed_files l ON l.rel_path = m.rel_path
+WHERE l.rel_path IS NULL OR l.size_bytes = 0
+"""
+
+MONTH_COVERAGE_GAPS_SQL = f"""
+WITH v AS (SELECT DISTINCT dataset, file_month FROM ({FAMILY_REFS_SQL}) WHERE file_month IS NOT NULL),
+s AS (SELECT dataset, min(file_month) AS lo, max(file_month) AS hi FROM v GROUP BY dataset),
+c AS (SELECT dataset, CAST(unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 MONTH)) AS DATE)
+             AS file_month FROM s)
+SELECT dataset, file_month FROM c EXCEPT SELECT dataset, file_month FROM v
+"""
+
+ORPHAN_LANDED_FILES_SQL = f"""
+SELECT rel_path, size_bytes FROM landed_files l
+WHERE regexp_full_match(rel_path, '(yellow|green|fhv|fhvhv)_tripdata/[0-9]{{4}}/[0-9]{{2}}\\.parquet')
+  AND NOT EXISTS (SELECT 1 FROM ({FAMILY_REFS_SQL}) r WHERE r.rel_path = l.rel_path)
+"""
+
+LANDED_INVENTORY_AUDIT_SQL = """
+SELECT rel_path, size_bytes,
+       CASE WHEN ends_with(rel_path, '.part') THEN 'partial'
+            WHEN NOT regexp_full_match(rel_path, '(yellow|green|fhv|fhvhv)_tripdata/[0-9]{4}/(0[1-9]|1[0-2])\\.parquet')
+                 THEN 'bad_name'
+            WHEN size_bytes = 0 THEN 'empty'
+            ELSE 'ok' END AS kind
+FROM landed_files
+"""
+
+DUPLICATE_LINKS_PER_FILE_SQL = f"""
+SELECT rel_path, count(*)::BIGINT AS n_links, count(DISTINCT href)::BIGINT AS n_hrefs,
+       count(DISTINCT page_id)::BIGINT AS n_pages
+FROM ({FAMILY_REFS_SQL}) GROUP BY rel_path HAVING count(DISTINCT href) >= 2
+"""
+
+FILE_FIRST_SEEN_SQL = f"""
+WITH r AS (SELECT * FROM ({FAMILY_REFS_SQL}) WHERE file_month IS NOT NULL),
+f AS (SELECT rel_path, min(fetched_at) AS first_seen FROM r GROUP BY rel_path)
+SELECT r.rel_path, any_value(r.dataset) AS dataset, any_value(r.file_month) AS file_month,
+       any_value(f.first_seen) AS first_seen,
+       min(r.page_id) FILTER (WHERE r.fetched_at = f.first_seen) AS first_page_id,
+       count(DISTINCT r.page_id)::BIGINT AS n_pages
+FROM r JOIN f ON r.rel_path = f.rel_path GROUP BY r.rel_path
+"""

@@ -444,3 +444,93 @@ SELECT column_name, null_count, row_count, 100.0 * null_count / row_count AS nul
 FROM ({_null_profile_sql('(' + CONFORMED_YELLOW_SQL + ')', tuple(c.lower() for c in YELLOW_RAW_COLUMNS))})
 WHERE null_count * 100 > 25 * row_count
 """
+
+YELLOW_EARLY_RAW_COLUMNS = YELLOW_RAW_COLUMNS[:-2] + ("airport_fee", "source_path")
+GREEN_RAW_COLUMNS = (
+    "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag", "RatecodeID",
+    "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount", "payment_type",
+    "trip_type", "congestion_surcharge", "source_path",
+)
+FHV_RAW_COLUMNS = (
+    "dispatching_base_num", "pickup_datetime", "dropOff_datetime", "PUlocationID", "DOlocationID", "SR_Flag",
+    "Affiliated_base_number", "source_path",
+)
+
+NULL_PROFILE_YELLOW_EARLY_SQL = _null_profile_sql("yellow_trips_early", YELLOW_EARLY_RAW_COLUMNS)
+NULL_PROFILE_GREEN_SQL = _null_profile_sql("green_trips", GREEN_RAW_COLUMNS)
+NULL_PROFILE_FHV_SQL = _null_profile_sql("fhv_trips", FHV_RAW_COLUMNS)
+NULL_PROFILE_CONFORMED_YELLOW_SQL = _null_profile_sql(
+    "(" + CONFORMED_YELLOW_SQL + ")", tuple(c.lower() for c in YELLOW_RAW_COLUMNS)
+)
+
+CONFORMED_YELLOW_EARLY_SQL = """
+SELECT VendorID AS vendorid,
+       tpep_pickup_datetime, tpep_dropoff_datetime,
+       TRY_CAST(passenger_count AS INTEGER) AS passenger_count,
+       CAST(trip_distance AS FLOAT) AS trip_distance,
+       TRY_CAST(RatecodeID AS INTEGER) AS ratecodeid,
+       store_and_fwd_flag,
+       TRY_CAST(PULocationID AS INTEGER) AS pulocationid,
+       TRY_CAST(DOLocationID AS INTEGER) AS dolocationid,
+       TRY_CAST(payment_type AS INTEGER) AS payment_type,
+       CAST(fare_amount AS FLOAT) AS fare_amount,
+       CAST(extra AS FLOAT) AS extra,
+       CAST(mta_tax AS FLOAT) AS mta_tax,
+       CAST(tip_amount AS FLOAT) AS tip_amount,
+       CAST(tolls_amount AS FLOAT) AS tolls_amount,
+       CAST(improvement_surcharge AS FLOAT) AS improvement_surcharge,
+       CAST(total_amount AS FLOAT) AS total_amount,
+       CAST(congestion_surcharge AS FLOAT) AS congestion_surcharge,
+       CAST(airport_fee AS FLOAT) AS airport_fee,
+       source_path
+FROM yellow_trips_early
+"""
+
+CONFORMED_YELLOW_ALL_MONTHS_SQL = f"({CONFORMED_YELLOW_SQL}) UNION ALL BY NAME ({CONFORMED_YELLOW_EARLY_SQL})"
+
+RECONCILE_TOTALS_SQL = f"""
+SELECT * EXCLUDE (d, status), d AS difference, status FROM ({RECONCILED_YELLOW_SQL})
+"""
+
+REPLACE_TOTAL_SQL = f"""
+SELECT * EXCLUDE (total_amount, total_amount_computed), total_amount_computed AS total_amount
+FROM ({ROW_SUM_YELLOW_SQL})
+"""
+
+PREVIEW_TRIPS_SQL = f"""
+SELECT * FROM ({CONFORMED_YELLOW_SQL})
+ORDER BY {', '.join(c.lower() + ' ASC NULLS FIRST' for c in ('tpep_pickup_datetime',) + tuple(
+    x for x in YELLOW_RAW_COLUMNS if x != 'tpep_pickup_datetime'))}
+LIMIT 5
+"""
+
+NULL_PROFILE_BY_MONTH_SQL = "\nUNION ALL\n".join(
+    f"""SELECT source_path, '{c}' AS column_name, (count(*) - count("{c}"))::BIGINT AS null_count,
+       count(*)::BIGINT AS row_count,
+       ((((count(*) - count("{c}")) * 100000) // count(*)
+         + CASE WHEN 2 * (((count(*) - count("{c}")) * 100000) % count(*)) > count(*)
+                  OR (2 * (((count(*) - count("{c}")) * 100000) % count(*)) = count(*)
+                      AND (((count(*) - count("{c}")) * 100000) // count(*)) % 2 = 1) THEN 1 ELSE 0 END
+        )::DOUBLE / 100000.0) * 100.0 AS null_pct
+FROM yellow_trips GROUP BY source_path"""
+    for c in YELLOW_RAW_COLUMNS if c != "source_path"
+)
+
+SPARSE_COLUMNS_BY_MONTH_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"""SELECT source_path, '{c.lower()}' AS column_name, (count(*) - count("{c}"))::BIGINT AS null_count,
+       100.0 * (count(*) - count("{c}")) / count(*) AS null_pct
+FROM yellow_trips GROUP BY source_path HAVING (count(*) - count("{c}")) * 100 > 30 * count(*)"""
+    for c in YELLOW_RAW_COLUMNS
+) + ")"
+
+DROP_DECISIONS_ALL_FAMILIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c.lower()}' AS column_name,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * (count(*) - count("{c}")) / count(*) END AS null_pct,
+       (count(*) - count("{c}")) * 100 > 25 * count(*) AS dropped_25,
+       (count(*) - count("{c}")) * 100 > 30 * count(*) AS dropped_30
+FROM {t}"""
+    for t, cols in (("yellow_trips", YELLOW_RAW_COLUMNS), ("yellow_trips_early", YELLOW_EARLY_RAW_COLUMNS),
+                    ("green_trips", GREEN_RAW_COLUMNS), ("fhv_trips", FHV_RAW_COLUMNS))
+    for c in cols
+)
