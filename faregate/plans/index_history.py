@@ -80,3 +80,40 @@ def index_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from faregate.plans.acquisition import ALL_PATTERNS
 
     return link_changes(load(spark, tables_dir, "index_pages"), ALL_PATTERNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+FAILED_PAGE_FETCHES_SQL = """
+SELECT page_id, url, fetched_at, http_status FROM index_pages WHERE http_status <> 200 OR html IS NULL
+"""
+
+LATEST_INDEX_SNAPSHOT_SQL = """
+WITH ok AS (SELECT * FROM index_pages WHERE http_status = 200 AND html IS NOT NULL),
+ranked AS (SELECT url, page_id, fetched_at,
+                  row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM ok)
+SELECT r.url, r.page_id, r.fetched_at, (SELECT count(*) FROM index_pages p WHERE p.url = r.url)::BIGINT AS n_fetches
+FROM ranked r WHERE rn = 1
+"""
+
+
+def _link_changes_sql() -> str:
+    from faregate.plans.acquisition import FAMILY_REFS_SQL
+
+    return f"""
+WITH ok AS (SELECT page_id, url, fetched_at FROM index_pages WHERE http_status = 200 AND html IS NOT NULL),
+seq AS (SELECT url, page_id, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS prev_page_id
+        FROM ok),
+pairs AS (SELECT * FROM seq WHERE prev_page_id IS NOT NULL),
+h AS (SELECT DISTINCT r.page_id, r.href FROM ({FAMILY_REFS_SQL}) r JOIN ok USING (page_id))
+SELECT p.url, p.page_id, p.prev_page_id, h.href, 'added' AS change
+FROM pairs p JOIN h ON h.page_id = p.page_id
+WHERE NOT EXISTS (SELECT 1 FROM h e WHERE e.page_id = p.prev_page_id AND e.href = h.href)
+UNION ALL
+SELECT p.url, p.page_id, p.prev_page_id, h.href, 'removed' AS change
+FROM pairs p JOIN h ON h.page_id = p.prev_page_id
+WHERE NOT EXISTS (SELECT 1 FROM h l WHERE l.page_id = p.page_id AND l.href = h.href)
+"""
+
+
+INDEX_LINK_CHANGES_SQL = _link_changes_sql()

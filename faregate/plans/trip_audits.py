@@ -13,7 +13,7 @@ from faregate import presets
 from faregate.operators.formula import best_subset_per_group, least_squares_weights
 from faregate.operators.quality import null_counts
 from faregate.operators.trips import copy_report, count_copies, month_side, split_by_rules, trip_rules
-from faregate.plans.cleaning import YELLOW, conformed_yellow, reconciled_yellow
+from faregate.plans.cleaning import YELLOW, YELLOW_RAW_COLUMNS, conformed_yellow, reconciled_yellow
 from faregate.sources.tables import load
 from faregate.workspace import job_dir
 
@@ -102,3 +102,37 @@ def total_formula_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_subset_per_group(
         trips, "source_path", presets.STORED_TOTAL, presets.TOTAL_CANDIDATES, presets.TOTAL_TOLERANCE
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+
+
+_ALL_RAW = ", ".join(f'"{c}"' for c in YELLOW_RAW_COLUMNS)
+
+DEDUP_TRIPS_SQL = f"SELECT {_ALL_RAW}, count(*)::BIGINT AS n_copies FROM yellow_trips GROUP BY ALL"
+
+DUPLICATE_TRIP_REPORT_SQL = f"""
+SELECT source_path, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct, (sum(n) - count(*))::BIGINT AS n_surplus
+FROM (SELECT {_ALL_RAW}, count(*) AS n FROM yellow_trips GROUP BY ALL) GROUP BY source_path
+"""
+
+_FILE_START = (
+    "TRY_CAST(regexp_extract(source_path, '([0-9]{4})/([0-9]{2})\\.parquet$', 1) || '-' || "
+    "regexp_extract(source_path, '([0-9]{4})/([0-9]{2})\\.parquet$', 2) || '-01' AS DATE)"
+)
+_SIDE = (
+    f"CASE WHEN tpep_pickup_datetime < {_FILE_START}::TIMESTAMP THEN 'before' "
+    f"WHEN tpep_pickup_datetime >= ({_FILE_START} + INTERVAL 1 MONTH)::TIMESTAMP THEN 'after' END"
+)
+
+LATE_TRIP_ROWS_SQL = f"SELECT * FROM (SELECT *, {_SIDE} AS side FROM yellow_trips) WHERE side IS NOT NULL"
+
+TRIP_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'dropoff_before_pickup'
+                 WHEN ({_SIDE}) IS NOT NULL THEN 'outside_file_month'
+                 WHEN lower(trip_distance::VARCHAR) LIKE '%nan' OR trip_distance < 0 THEN 'bad_distance' END AS reason
+  FROM yellow_trips)
+WHERE reason IS NOT NULL
+"""
