@@ -107,3 +107,19 @@ def _early_paths(spark: SparkSession, tables_dir: str) -> list[str]:
 
     rows = load(spark, tables_dir, "yellow_trips_early").select("source_path").distinct().collect()
     return [r["source_path"] for r in rows]
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+
+def _monthly_clean_upsert_sql() -> str:
+    from faregate.plans.cleaning import CONFORMED_YELLOW_ALL_MONTHS_SQL
+
+    return f"""
+SELECT * EXCLUDE (total_amount), (((((fare_amount + extra) + mta_tax) + tip_amount) + tolls_amount)
+       + improvement_surcharge) + congestion_surcharge AS total_amount
+FROM ({CONFORMED_YELLOW_ALL_MONTHS_SQL})
+"""
+
+
+MONTHLY_CLEAN_UPSERT_SQL = _monthly_clean_upsert_sql()
