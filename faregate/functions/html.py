@@ -24,12 +24,17 @@ from pyspark.sql import functions as F
 # Comments, scripts and styles: their text is not markup.
 NON_MARKUP_RE = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
 
-# One anchor start tag; quoted attribute values may contain '>'.
-ANCHOR_TAG_RE = r"""(?is)<a\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-
 # One attribute inside a tag: group 1 is the name, group 2 the raw value (quotes kept).
 ATTRIBUTE_RE = r"""(?s)\s([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?"""
 
+# One anchor start tag that has an href: attributes before it are skipped whole (so an
+# 'href=' inside another attribute's quoted value does not count) and group 1 is the raw
+# value of the first attribute named exactly 'href'.  The tag must be closed by '>'.
+ANCHOR_HREF_RE = (
+    r"""(?is)<a(?:\s++(?!href\s*+=)[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?)*+"""
+    r"""\s++href\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)(?:[^>"']|"[^"]*+"|'[^']*+')*+>"""
+)
+
 # Named character references decoded in attribute values, with their characters.
 NAMED_REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " "}
 
@@ -43,10 +48,20 @@ def decode_references(value: Column) -> Column:
 
     Decimal and hexadecimal references of the Basic Multilingual Plane and the common
     named ones are decoded; ``&amp;`` is decoded last so ``&amp;lt;`` stays ``&lt;``.
+    Text without ``&`` is returned as it is.
     """
+    return F.when(F.contains(value, F.lit("&")), _decode(value)).otherwise(value)
+
+
+def _decode(value: Column) -> Column:
     decoded = value
     for ref, char in NAMED_REFERENCES.items():
         decoded = F.replace(decoded, _lit(ref), _lit(char))
+    return F.replace(F.when(F.contains(decoded, F.lit("&#")), _decode_numeric(decoded)).otherwise(decoded),
+                     _lit("&amp;"), _lit("&"))
+
+
+def _decode_numeric(decoded: Column) -> Column:
     decimal = F.regexp_extract_all(decoded, _lit(r"&#([0-9]{1,5});"), 1)
     decoded = F.aggregate(
         decimal,
@@ -67,7 +82,7 @@ def decode_references(value: Column) -> Column:
             F.decode(F.unhex(F.lpad(h, 4, "0")), "UTF-16BE"),
         ),
     )
-    return F.replace(decoded, _lit("&amp;"), _lit("&"))
+    return decoded
 
 
 def unquote(value: Column) -> Column:
@@ -76,18 +91,12 @@ def unquote(value: Column) -> Column:
     return F.when(quoted, F.substring(value, F.lit(2), F.length(value) - 2)).otherwise(value)
 
 
-def href_of_tag(tag: Column) -> Column:
-    """The decoded value of the first ``href`` attribute of an anchor tag, NULL when absent."""
-    names = F.regexp_extract_all(tag, _lit(ATTRIBUTE_RE), 1)
-    values = F.regexp_extract_all(tag, _lit(ATTRIBUTE_RE), 2)
-    position = F.array_position(F.transform(names, lambda n: F.lower(n)), "href")
-    raw = F.when(position > 0, F.element_at(values, position.cast("int")))
-    return decode_references(unquote(raw))
-
-
 def anchor_hrefs(html: Column) -> Column:
-    """Array of the ``href`` values of all anchors in document order (NULL html gives NULL)."""
+    """Array of the ``href`` values of all anchors in document order (NULL html gives NULL).
+
+    One pass finds every anchor tag with an ``href`` and captures its raw value; values
+    are then unquoted and decoded element by element.
+    """
     markup = F.regexp_replace(html, NON_MARKUP_RE, " ")
-    tags = F.regexp_extract_all(markup, _lit(ANCHOR_TAG_RE), 0)
-    hrefs = F.transform(tags, href_of_tag)
-    return F.filter(hrefs, lambda h: h.isNotNull())
+    raw = F.regexp_extract_all(markup, _lit(ANCHOR_HREF_RE), 1)
+    return F.transform(raw, lambda v: decode_references(unquote(v)))

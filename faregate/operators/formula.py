@@ -57,6 +57,33 @@ def subsets_in_order(names: Sequence[str]) -> list[tuple[int, ...]]:
     return out
 
 
+def _subset_match_counts(group: str, subsets: list[tuple[int, ...]], k: int, tolerance: float):
+    """Per Arrow batch: row count and, per subset, rows whose target equals the subset's sum."""
+
+    def count(batches):
+        import numpy as np
+        import pandas as pd
+
+        for batch in batches:
+            if batch.empty:
+                continue
+            y = batch["__y"].to_numpy(dtype="float64", na_value=np.nan)
+            terms = [batch[f"__t{i}"].to_numpy(dtype="float64", na_value=np.nan) for i in range(k)]
+            sums: dict[tuple[int, ...], np.ndarray] = {}
+            hits = np.empty((len(batch), len(subsets)), dtype=np.int64)
+            for j, subset in enumerate(subsets):
+                total = terms[subset[0]] if len(subset) == 1 else sums[subset[:-1]] + terms[subset[-1]]
+                sums[subset] = total
+                with np.errstate(invalid="ignore"):
+                    hits[:, j] = np.abs(y - total) <= tolerance
+            frame = pd.DataFrame(hits, columns=[f"m{j}" for j in range(len(subsets))])
+            frame.insert(0, "n_rows", 1)
+            frame.insert(0, group, batch[group].to_numpy())
+            yield frame.groupby(group, dropna=False, sort=False).sum().reset_index()
+
+    return count
+
+
 def best_subset_per_group(
     df: DataFrame,
     group: str,
@@ -67,21 +94,26 @@ def best_subset_per_group(
     """Per group, the subset of ``candidates`` whose sum equals ``target`` for the most rows.
 
     A row matches a subset when all its terms are non-NULL and ``|target - sum| <= tolerance``
-    (sum in double, candidate order).  One aggregate counts the matches of every subset
-    per group in a single scan; only one row per group and subset is shuffled.  Ties go
-    to fewer columns, then to the lexicographically first position list.
-    Columns: ``group, components, n_match, n_rows``.
+    (sum in double, added in candidate order).  Counting every subset of eight columns
+    means 255 sums per row, which vectorises well: each Arrow batch is reduced in
+    NumPy to one partial count row per group (each sum built from the previous subset's
+    sum, so additions keep the candidate order), and Spark adds the partial rows per
+    group.  Only the partial rows are shuffled.  Ties go to fewer columns, then to the
+    lexicographically first position list.  Columns: ``group, components, n_match, n_rows``.
     """
     subsets = subsets_in_order(candidates)
-    terms = [col(c).cast("double") for c in candidates]
-    y = col(target).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for idx, subset in enumerate(subsets):
-        total = terms[subset[0]]
-        for p in subset[1:]:
-            total = total + terms[p]
-        aggs.append(F.count_if(F.abs(y - total) <= F.lit(tolerance)).alias(f"m{idx}"))
-    counts = df.groupBy(col(group)).agg(*aggs)
+    k = len(candidates)
+    group_type = df.schema[group].dataType.simpleString()
+    inputs = df.select(
+        col(group).alias(group),
+        col(target).cast("double").alias("__y"),
+        *[col(c).cast("double").alias(f"__t{i}") for i, c in enumerate(candidates)],
+    )
+    schema = f"`{group}` {group_type}, n_rows bigint, " + ", ".join(f"m{j} bigint" for j in range(len(subsets)))
+    partial = inputs.mapInPandas(_subset_match_counts(group, subsets, k, tolerance), schema)
+    counts = partial.groupBy(col(group)).agg(
+        F.sum("n_rows").alias("n_rows"), *[F.sum(f"m{j}").alias(f"m{j}") for j in range(len(subsets))]
+    )
     entries = ", ".join(
         f"{idx}, array({', '.join(repr(candidates[p]) for p in subset)}), m{idx}" for idx, subset in enumerate(subsets)
     )

@@ -22,12 +22,23 @@ def _patterns(patterns: str | Sequence[str]) -> list[str]:
     return [patterns] if isinstance(patterns, str) else list(patterns)
 
 
-def extract_links(pages: DataFrame, html: str = "html", keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
+def extract_links(
+    pages: DataFrame,
+    html: str = "html",
+    keep: Sequence[str] = ("page_id", "url"),
+    partitions: int | None = None,
+) -> DataFrame:
     """One row per anchor with an ``href``: ``(*keep, pos, href)``, ``pos`` counting from 0 per page.
 
     Pages with NULL html give no rows; repeated links stay; values are neither trimmed
-    nor resolved against the page URL.
+    nor resolved against the page URL.  Scanning HTML is CPU-bound while a table of
+    pages is small on disk, so a batch input read as fewer partitions than the cluster's
+    parallelism (or ``partitions``) is first spread by a hash of the kept columns.
     """
+    if not pages.isStreaming:
+        n = partitions or pages.sparkSession.sparkContext.defaultParallelism
+        if pages.rdd.getNumPartitions() < n:
+            pages = pages.repartition(n, *[col(k) for k in keep])
     return pages.select(*[col(k) for k in keep], F.posexplode(anchor_hrefs(col(html))).alias("pos", "href"))
 
 

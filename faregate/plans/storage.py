@@ -3,9 +3,9 @@
 Both tables are partitioned by month and written with *dynamic* partition overwrite:
 a write replaces exactly the partitions (months) present in the data written and
 leaves every other month as it was, so re-running a job, or delivering a month again,
-never doubles or loses a month.  Rows are spread over a fixed number of files per month
-by a deterministic hash, so one very large month is written by several tasks and a
-retried task writes the same rows again.
+never doubles or loses a month.  Rows are shuffled by month with a rebalance, so one
+very large month is written by several tasks and small months are not split into many
+small files.
 
 Each public function taking ``(spark, tables_dir)`` is one job over the Parquet tables
 in ``tables_dir``; tables are written below the shared ``spark.checkpoint.dir``.
@@ -25,21 +25,15 @@ from faregate.plans.cleaning import clean_trips, conform_yellow_all_months, conf
 from faregate.workspace import job_dir
 
 
-def write_partitions(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    files_per_partition: int = 8,
-) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
-    Each partition is split into at most ``files_per_partition`` files by a hash of the
-    whole row (deterministic, so retries are safe).
+    The ``rebalance`` hint shuffles rows by the partition columns and lets adaptive
+    execution split a very large partition (one month holding a third of the rows) into
+    several files and merge small ones, so file sizes follow the data.
     """
-    spread = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(files_per_partition))
-    n = max(1, files_per_partition)
     (
-        df.repartition(n * 4, *[col(c) for c in partition_by], spread)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -72,14 +66,14 @@ def clean_and_write_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_partitioned(spark, path, table.columns)
 
 
-def upsert_months(months: DataFrame, path: str, key: str = "source_path", files_per_partition: int = 8) -> None:
+def upsert_months(months: DataFrame, path: str, key: str = "source_path") -> None:
     """Merge monthly deliveries into the table at ``path``: each delivered month replaces that month's rows.
 
     The month key is the partition column, so the merge is a dynamic partition
     overwrite: months not delivered are untouched and a month delivered twice is
     replaced, never doubled.
     """
-    write_partitions(months, path, [key], files_per_partition)
+    write_partitions(months, path, [key])
 
 
 def monthly_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,19 +41,21 @@ def read_table(spark: SparkSession, paths: str | Sequence[str], schema: T.Struct
 def target_schema(fields: DataFrame, schema_name: str) -> T.StructType:
     """Build a target schema from a fields table (schema_name, ordinal, field_name, field_type, nullable).
 
-    Only the rows of one schema reach the driver: one per field.
+    Only the rows of one schema reach the driver: one per field (copies collapse).
     """
     rows = (
         fields.filter(F.col("schema_name") == schema_name)
         .select("ordinal", "field_name", "field_type", "nullable")
-        .dropDuplicates(["ordinal"])
-        .orderBy("ordinal")
         .collect()
     )
-    if not rows:
+    by_ordinal = {r["ordinal"]: r for r in rows}
+    if not by_ordinal:
         raise ValueError(f"no fields for target schema {schema_name!r}")
     return T.StructType(
-        [T.StructField(r["field_name"], parse_type(r["field_type"]), bool(r["nullable"])) for r in rows]
+        [
+            T.StructField(r["field_name"], parse_type(r["field_type"]), bool(r["nullable"]))
+            for _, r in sorted(by_ordinal.items())
+        ]
     )
 
 
