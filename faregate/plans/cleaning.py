@@ -259,10 +259,11 @@ def replace_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_trips(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` conformed yellow trips in a repeatable order (a top-k, not a full sort)."""
+    from faregate.operators.inspect import preview
+
     trips = conformed_yellow(spark, tables_dir)
-    order = [col("tpep_pickup_datetime").asc_nulls_first()]
-    order += [col(c).asc_nulls_first() for c in trips.columns if c != "tpep_pickup_datetime"]
-    return trips.orderBy(*order).limit(n)
+    order = ["tpep_pickup_datetime"] + [c for c in trips.columns if c != "tpep_pickup_datetime"]
+    return preview(trips, n, order)
 
 
 def total_mismatch_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
