@@ -301,20 +301,6 @@ def file_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- end to end
-
-
-def yellow_range_paths(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Landing paths of the range's yellow files (present or to fetch): file metadata only."""
-    plan = ingest_family_months(spark, tables_dir)
-    rows = plan.filter(F.col("status").isin("present", "missing")).select("rel_path").collect()
-    return sorted(r["rel_path"] for r in rows)
-
-
-def ingest_workdir(spark: SparkSession, job: str) -> str:
-    return job_dir(spark, job)
-
-
 # --------------------------------------------------------------------------- reference SQL
 #
 # DuckDB statements stating what the link and planning jobs return, over the same tables
