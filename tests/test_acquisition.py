@@ -94,3 +94,46 @@ def test_landing_copies_bytes_atomically_and_reruns_nothing(spark, small_dir, sc
     assert third["yellow_tripdata/2020/01.parquet"] == "landed"
     rounds = retry_landing(manifest, root, os.path.join(scratch, "rounds"), max_rounds=2).collect()
     assert {r["rel_path"]: (r["status"], r["rounds"]) for r in rounds}["fhv_tripdata/2020/03.parquet"] == ("failed", 2)
+
+
+def test_listing_sees_empty_hidden_and_partial_files(spark, scratch):
+    from faregate.sources.landing import list_landing
+
+    root = os.path.join(scratch, "area")
+    os.makedirs(os.path.join(root, "yellow_tripdata", "2020"))
+    for name, size in (("01.parquet", 5), ("02.parquet", 0), ("03.parquet.part", 3), ("_SUCCESS", 0)):
+        with open(os.path.join(root, "yellow_tripdata", "2020", name), "wb") as fh:
+            fh.write(b"x" * size)
+    got = {r["rel_path"]: r["size_bytes"] for r in list_landing(spark, root).collect()}
+    assert got == {"yellow_tripdata/2020/01.parquet": 5, "yellow_tripdata/2020/02.parquet": 0,
+                   "yellow_tripdata/2020/03.parquet.part": 3, "yellow_tripdata/2020/_SUCCESS": 0}
+    assert list_landing(spark, os.path.join(scratch, "nowhere")).count() == 0
+
+
+def test_second_ingest_moves_nothing(spark, small_dir, scratch):
+    from faregate.plans.acquisition import ingest_dataset
+    from faregate.sources.landing import list_landing
+
+    source = os.path.join(scratch, "site")
+    os.makedirs(source)
+    for month in ("01", "02", "03"):
+        with open(os.path.join(source, f"yellow_tripdata_2020-{month}.parquet"), "wb") as fh:
+            fh.write(f"bytes of {month}".encode())
+    html = "".join(f'<a href="yellow_tripdata_2020-{m}.parquet">{m}</a>' for m in ("01", "02", "03", "04"))
+    pages = spark.createDataFrame([(1, "file://" + source + "/index.html", html)], "page_id long, url string, html string")
+    root = os.path.join(scratch, "landing")
+    first = ingest_dataset(pages, list_landing(spark, root), presets.YELLOW_PATTERN, "01-01-2020", "01-03-2020",
+                           root, os.path.join(scratch, "run1"), raise_on_failure=False)
+    assert {r["rel_path"]: r["status"] for r in first.plan.collect()} == {
+        "yellow_tripdata/2020/01.parquet": "missing", "yellow_tripdata/2020/02.parquet": "missing",
+        "yellow_tripdata/2020/03.parquet": "missing", "yellow_tripdata/2020/04.parquet": "out_of_range"}
+    assert {r["status"] for r in first.outcomes.collect()} == {"landed"}
+    with open(os.path.join(root, "yellow_tripdata", "2020", "02.parquet"), "rb") as fh:
+        assert fh.read() == b"bytes of 02"
+    second = ingest_dataset(pages, list_landing(spark, root), presets.YELLOW_PATTERN, "01-01-2020", "01-03-2020",
+                            root, os.path.join(scratch, "run2"))
+    assert {r["status"] for r in second.plan.collect()} == {"present", "out_of_range"}
+    assert second.outcomes.count() == 0
+    with pytest.raises(ValueError):
+        ingest_dataset(pages, list_landing(spark, root), presets.YELLOW_PATTERN, "2020-01-01", "01-03-2020",
+                       root, os.path.join(scratch, "run3"))
