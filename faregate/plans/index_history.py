@@ -82,6 +82,25 @@ def index_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_changes(load(spark, tables_dir, "index_pages"), ALL_PATTERNS)
 
 
+def current_index_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest of validly dated monthly files linked from the latest successful fetch of each index URL.
+
+    Older fetches of a page may link files the page no longer lists; planning from the
+    current version only keeps withdrawn links from driving transfers.  The latest fetch
+    per URL is a partial aggregate and the join back to the pages is on the unique
+    page id.
+    """
+    from faregate.operators.links import extract_links, parse_file_refs
+    from faregate.operators.manifest import build_manifest
+    from faregate.plans.acquisition import ALL_PATTERNS
+
+    pages = load(spark, tables_dir, "index_pages")
+    latest = latest_index_snapshot(spark, tables_dir).select("page_id")
+    current = pages.join(latest, "page_id", "left_semi")
+    refs = parse_file_refs(extract_links(current), ALL_PATTERNS).filter(F.col("file_month").isNotNull())
+    return build_manifest(refs).select("rel_path", "dataset", "file_month", "source_url", "page_url", "n_links")
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 FAILED_PAGE_FETCHES_SQL = """
@@ -117,3 +136,14 @@ WHERE NOT EXISTS (SELECT 1 FROM h l WHERE l.page_id = p.page_id AND l.href = h.h
 
 
 INDEX_LINK_CHANGES_SQL = _link_changes_sql()
+
+
+def _current_manifest_sql() -> str:
+    from faregate.plans.acquisition import FAMILY_REFS_SQL, _manifest_sql
+
+    latest = f"SELECT page_id FROM ({LATEST_INDEX_SNAPSHOT_SQL})"
+    refs = f"SELECT * FROM ({FAMILY_REFS_SQL}) WHERE file_month IS NOT NULL AND page_id IN ({latest})"
+    return f"SELECT rel_path, dataset, file_month, source_url, page_url, n_links FROM ({_manifest_sql(refs)})"
+
+
+CURRENT_INDEX_MANIFEST_SQL = _current_manifest_sql()
