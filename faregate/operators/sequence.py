@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregate.workspace import checkpointed
+
 
 def previous_in_group(
     df: DataFrame,
@@ -36,7 +38,7 @@ def previous_in_group(
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     keyed = df.repartitionByRange(n, group, *order).withColumn("__part", F.spark_partition_id())
-    keyed = keyed.checkpoint(eager=True)
+    keyed = checkpointed(keyed)
     ordering = [F.col(c) for c in order]
     within = Window.partitionBy("__part", group).orderBy(*ordering)
     staged = keyed.select(

@@ -48,3 +48,16 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def checkpointed(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    An eager checkpoint counts the rows and then writes them; persisting first lets the
+    write read what the count computed instead of computing it again.
+    """
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
