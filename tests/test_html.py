@@ -73,3 +73,50 @@ def test_plan_has_no_python(spark, small_dir):
     plan = extract_links(load(spark, small_dir, "index_pages"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert extract_links(_pages(spark, ["<a href=x>"])).select(F.col("href")).first()[0] == "x"
+
+
+def _generated_pages():
+    import random
+
+    rng = random.Random(20240601)
+    words = ["yellow_tripdata_2020-01.parquet", "a b", "x>y", "q?x=1&amp;y=2", "", "/p/2", "it's", 'say "hi"']
+    pages = []
+    for _ in range(60):
+        parts = []
+        for _ in range(rng.randint(0, 8)):
+            value = rng.choice(words)
+            if '"' in value and "'" in value:
+                value = value.replace("'", "")
+            if '"' not in value:
+                quoted = f'"{value}"'
+            else:
+                quoted = f"'{value}'"
+            if value and " " not in value and ">" not in value and "'" not in value and '"' not in value and rng.random() < 0.3:
+                quoted = value
+            attrs = [f"{rng.choice(['href', 'HREF', 'Href'])}{rng.choice(['=', ' = ', '='])}{quoted}"]
+            for _ in range(rng.randint(0, 2)):
+                attrs.insert(rng.randint(0, len(attrs)),
+                             rng.choice(['class="c"', "data-href='d'", "title=\" href=no\"", "download", "id=i"]))
+            if rng.random() < 0.15:
+                attrs = [a for a in attrs if not a.lower().startswith("href")]
+            tag = rng.choice(["a", "A"])
+            anchor = f"<{tag} {' '.join(attrs)}>t</{tag}>"
+            wrapper = rng.random()
+            if wrapper < 0.1:
+                anchor = f"<!-- {anchor} -->"
+            elif wrapper < 0.2:
+                anchor = f"<script>var s = '{anchor}';</script>"
+            elif wrapper < 0.25:
+                anchor = f"<abbr {' '.join(attrs)}>x</abbr>"
+            parts.append(anchor)
+        pages.append("<p>" + "\n".join(parts) + "</p>")
+    return pages
+
+
+def test_generated_markup_matches_python_html_parser(spark):
+    htmls = _generated_pages()
+    got = {}
+    for r in extract_links(_pages(spark, htmls)).collect():
+        got.setdefault(r["page_id"], []).append((r["pos"], r["href"]))
+    for i, html in enumerate(htmls):
+        assert [h for _, h in sorted(got.get(i, []))] == _reference(html), html
