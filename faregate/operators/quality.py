@@ -101,3 +101,84 @@ def drop_sparse_columns(
         n, rows = by_name[name]
         log.warning("dropping column %r: %s%% NULL exceeds %s%%", name, 100.0 * n / rows, max_null_pct)
     return df.drop(*dropped) if dropped else df
+
+
+def _may_become_null(source, target) -> bool:
+    """Whether converting ``source`` to ``target`` can turn a value into NULL."""
+    from pyspark.sql import types as T
+
+    if source == target or isinstance(target, T.StringType):
+        return False
+    if isinstance(target, (T.FloatType, T.DoubleType)) and isinstance(source, (T.NumericType,)):
+        return isinstance(source, T.DecimalType)
+    if isinstance(target, T.LongType) and isinstance(source, (T.IntegerType, T.ShortType, T.ByteType)):
+        return False
+    if isinstance(target, T.IntegerType) and isinstance(source, (T.ShortType, T.ByteType)):
+        return False
+    if isinstance(target, T.TimestampType) and isinstance(source, (T.TimestampNTZType, T.DateType)):
+        return False
+    return True
+
+
+def metadata_null_counts(spark, paths, schema=None, lower: bool = True) -> list[tuple[str, int, int]]:
+    """``(column_name, null_count, row_count)`` for Parquet files, reading data only where metadata cannot tell.
+
+    Row counts and NULL counts come from the files' footers, read in executor tasks.
+    With a target ``schema`` the counts are those of the conformed table: columns whose
+    conversion can create NULLs (e.g. floating to integer, where NaN becomes NULL), and
+    columns whose footers carry no NULL counts, are counted in one aggregate over just
+    those columns.  Names are lower-cased (as conforming does) unless ``lower`` is false
+    and no schema is given.
+    """
+    from faregate.functions.casts import convert
+    from faregate.operators.schema import conform_plan, lowercase_columns
+    from faregate.sources.tables import footer_null_counts
+
+    table = spark.read.parquet(*paths)
+    lower = lower or schema is not None
+    raw = lowercase_columns(table) if lower else table
+    footers = footer_null_counts(spark, list(paths))
+    if lower:
+        footers = footers.withColumn("column_name", F.lower("column_name"))
+    meta = footers.groupBy("column_name").agg(
+        F.sum("null_count").alias("null_count"),
+        F.sum("row_count").alias("row_count"),
+        F.min(F.col("exact").cast("int")).alias("exact"),
+    )
+    meta_rows = {r["column_name"]: r for r in meta.collect()}
+    targets = {}
+    if schema is not None:
+        for item in conform_plan(raw.schema, schema):
+            if item["status"] == "converted" and _may_become_null(item["source_type"], item["target_type"]):
+                targets[item["column_name"]] = item
+    scan = [c for c in raw.columns if c in targets or c not in meta_rows or not meta_rows[c]["exact"]]
+    scanned = {}
+    total = None
+    if scan:
+        aggs = [F.count(F.lit(1)).alias("__rows")]
+        for i, c in enumerate(scan):
+            value = col(c)
+            if c in targets:
+                value = convert(value, targets[c]["source_type"], targets[c]["target_type"])
+            aggs.append((F.count(F.lit(1)) - F.count(value)).alias(f"__n{i}"))
+        first = raw.select(*[col(c) for c in scan]).agg(*aggs).first()
+        scanned = {c: first[f"__n{i}"] for i, c in enumerate(scan)}
+        total = first["__rows"]
+    if total is None:
+        total = next(iter(meta_rows.values()))["row_count"] if meta_rows else 0
+    return [(c, int(scanned[c] if c in scanned else meta_rows[c]["null_count"]), int(total)) for c in raw.columns]
+
+
+def counts_frame(spark, counts: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """A small ``(column_name, null_count, row_count)`` table from collected counts."""
+    return spark.createDataFrame(list(counts), "column_name string, null_count bigint, row_count bigint")
+
+
+def metadata_null_profile(spark, paths, schema=None, lower: bool = True) -> DataFrame:
+    """NULL count and unrounded share per column from :func:`metadata_null_counts`.
+
+    Columns: ``column_name, null_count, row_count, null_pct`` (0 for no rows).
+    """
+    return counts_frame(spark, metadata_null_counts(spark, paths, schema, lower)).withColumn(
+        "null_pct", share_percent(F.col("null_count"), F.col("row_count"))
+    )

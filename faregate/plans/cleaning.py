@@ -21,11 +21,13 @@ from pyspark.sql import types as T
 
 from faregate import presets
 from faregate.functions.dates import file_month
-from faregate.functions.numbers import cents
+from faregate.functions.numbers import cents, exceeds_share, ratio_percent, share_percent
 from faregate.operators.quality import (
     collect_null_counts,
+    counts_frame,
     drop_decisions,
-    null_counts,
+    drop_sparse_columns,
+    metadata_null_counts,
     null_profile,
     sparse_columns,
 )
@@ -66,13 +68,16 @@ def clean_trips(
     max_null_pct: float = presets.NOTEBOOK_MAX_NULL_PCT,
     terms: list[str] | None = None,
     replace_total: bool = True,
+    counts: list[tuple[str, int, int]] | None = None,
 ) -> Cleaned:
     """Drop sparse columns, recompute the total and replace the stored one.
 
     One aggregate action over the whole input gives both the NULL profile (logged) and
-    the drop decision.  Terms already dropped are skipped in the sum.
+    the drop decision; pass ``counts`` (e.g. from file metadata) to skip that scan.
+    Terms already dropped are skipped in the sum.
     """
-    counts = collect_null_counts(conformed)
+    if counts is None:
+        counts = collect_null_counts(conformed)
     rows = counts[0][2] if counts else 0
     for name, n, total in counts:
         log.info("NULL profile: %s: %d of %d", name, n, total)
@@ -112,6 +117,16 @@ def conformed_yellow(spark: SparkSession, tables_dir: str, table: str = YELLOW)
     return conform_schema(load(spark, tables_dir, table), yellow_schema(spark, tables_dir))
 
 
+def yellow_counts(spark: SparkSession, tables_dir: str, table: str = YELLOW) -> list[tuple[str, int, int]]:
+    """NULL counts of the conformed yellow table, from footers plus the lossy columns only."""
+    return metadata_null_counts(spark, [table_path(tables_dir, table)], yellow_schema(spark, tables_dir))
+
+
+def _profile(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    counts = metadata_null_counts(spark, [table_path(tables_dir, table)], lower=False)
+    return counts_frame(spark, counts).withColumn("null_pct", ratio_percent(F.col("null_count"), F.col("row_count")))
+
+
 def reconciled_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_totals(recompute_total(conformed_yellow(spark, tables_dir)))
 
@@ -174,24 +189,30 @@ def read_yellow_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_profile_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return null_profile(load(spark, tables_dir, YELLOW))
+    """NULL count and share per column of the raw yellow trips, from Parquet footers."""
+    return _profile(spark, tables_dir, YELLOW)
 
 
 def null_profile_yellow_early(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return null_profile(load(spark, tables_dir, YELLOW_EARLY))
+    return _profile(spark, tables_dir, YELLOW_EARLY)
 
 
 def null_profile_green(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return null_profile(load(spark, tables_dir, GREEN))
+    return _profile(spark, tables_dir, GREEN)
 
 
 def null_profile_fhv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return null_profile(load(spark, tables_dir, FHV))
+    return _profile(spark, tables_dir, FHV)
 
 
 def null_profile_conformed_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULL profile after conforming, as the cleaning job reports it before dropping."""
-    return null_profile(conformed_yellow(spark, tables_dir))
+    """NULL profile after conforming, as the cleaning job reports it before dropping.
+
+    Footers give the counts of columns conforming cannot empty; the others (floating to
+    integer) are counted in one scan of just those columns.
+    """
+    counts = counts_frame(spark, yellow_counts(spark, tables_dir))
+    return counts.withColumn("null_pct", ratio_percent(F.col("null_count"), F.col("row_count")))
 
 
 def null_profile_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +222,11 @@ def null_profile_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sparse_columns_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed yellow columns the default 25% threshold would drop."""
-    return sparse_columns(conformed_yellow(spark, tables_dir), presets.DEFAULT_MAX_NULL_PCT)
+    counts = counts_frame(spark, yellow_counts(spark, tables_dir))
+    n, rows = F.col("null_count"), F.col("row_count")
+    return counts.filter(exceeds_share(n, rows, presets.DEFAULT_MAX_NULL_PCT)).withColumn(
+        "null_pct", share_percent(n, rows)
+    )
 
 
 def sparse_columns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,11 +239,9 @@ def sparse_columns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_decisions_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip table's columns with their NULL share and both drop decisions."""
-    from faregate.functions.numbers import exceeds_share, share_percent
-
     frames = []
     for name in TRIP_TABLES:
-        counts = null_counts(lowercase_columns(load(spark, tables_dir, name)))
+        counts = counts_frame(spark, metadata_null_counts(spark, [table_path(tables_dir, name)]))
         n, rows = F.col("null_count"), F.col("row_count")
         frames.append(
             counts.select(
@@ -234,9 +257,9 @@ def drop_decisions_all_families(spark: SparkSession, tables_dir: str) -> DataFra
 
 def drop_sparse_columns_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed yellow trips without the columns over the default 25% NULL."""
-    from faregate.operators.quality import drop_sparse_columns
-
-    return drop_sparse_columns(conformed_yellow(spark, tables_dir), presets.DEFAULT_MAX_NULL_PCT)
+    return drop_sparse_columns(
+        conformed_yellow(spark, tables_dir), presets.DEFAULT_MAX_NULL_PCT, counts=yellow_counts(spark, tables_dir)
+    )
 
 
 # --------------------------------------------------------------------------- totals jobs
@@ -307,13 +330,16 @@ def revenue_by_month_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole cleaning job for yellow trips; the cleaned table is written and read back."""
-    cleaned = clean_trips(conformed_yellow(spark, tables_dir), presets.NOTEBOOK_MAX_NULL_PCT)
+    cleaned = clean_trips(
+        conformed_yellow(spark, tables_dir), presets.NOTEBOOK_MAX_NULL_PCT, counts=yellow_counts(spark, tables_dir)
+    )
     return write_table(cleaned.table, job_dir(spark, "clean_yellow_trips", "cleaned", scope=tables_dir))
 
 
 def _clean_without_schema(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     trips = lowercase_columns(load(spark, tables_dir, table))
-    return clean_trips(trips, presets.DEFAULT_MAX_NULL_PCT, replace_total=False).table
+    counts = metadata_null_counts(spark, [table_path(tables_dir, table)])
+    return clean_trips(trips, presets.DEFAULT_MAX_NULL_PCT, replace_total=False, counts=counts).table
 
 
 def clean_green_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

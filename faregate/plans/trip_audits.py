@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from faregate import presets
 from faregate.operators.formula import best_subset_per_group, least_squares_weights
-from faregate.operators.quality import null_counts
 from faregate.operators.trips import copy_report, count_copies, month_side, split_by_rules, trip_rules
 from faregate.plans.cleaning import YELLOW, YELLOW_RAW_COLUMNS, conformed_yellow, reconciled_yellow
 from faregate.sources.tables import load
@@ -75,17 +74,18 @@ def approx_difference_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULL share estimate of every conformed yellow column.
+    """NULL share of every conformed yellow column, mostly from Parquet metadata.
 
-    The one-scan NULL count (only the NULL-ness of each column is read, with column
-    pruning) is cheap enough to be exact, which meets any error bound, including exact
-    0% and 100% shares.
+    Footers give each column's NULL count without reading data; only the columns whose
+    conversion can create NULLs (floating to integer) are scanned, in one aggregate.
+    The result is exact, which meets any error bound, including exact 0% and 100%.
     """
-    counts = null_counts(conformed_yellow(spark, tables_dir))
-    pct = F.when(F.col("row_count") == 0, F.lit(0.0)).otherwise(
-        F.lit(100.0) * F.col("null_count") / F.col("row_count")
-    )
-    return counts.select("column_name", pct.alias("null_pct_est"))
+    from faregate.functions.numbers import share_percent
+    from faregate.operators.quality import counts_frame
+    from faregate.plans.cleaning import yellow_counts
+
+    counts = counts_frame(spark, yellow_counts(spark, tables_dir))
+    return counts.select("column_name", share_percent(F.col("null_count"), F.col("row_count")).alias("null_pct_est"))
 
 
 def fit_total_formula(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,3 +110,48 @@ def read_by_footer_schema(
 def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Union frames by column name; a column absent from a frame is NULL there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+FOOTER_NULLS_SCHEMA = "path string, column_name string, null_count bigint, row_count bigint, exact boolean"
+
+
+def footer_null_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """NULL and row counts of every top-level column, read from Parquet footers only.
+
+    One row per file and column; ``exact`` is false when some row group carries no NULL
+    count (or the column is nested), in which case the data must be scanned for it.
+    Footers are read by executor tasks, one file at a time.
+    """
+    import pandas as pd
+
+    def read(batches):
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            out = {"path": [], "column_name": [], "null_count": [], "row_count": [], "exact": []}
+            for path in batch["path"]:
+                filesystem, local = pafs.FileSystem.from_uri(path) if "://" in path else (None, path)
+                meta = pq.ParquetFile(local, filesystem=filesystem).metadata
+                names = meta.schema.to_arrow_schema().names
+                leaves = {meta.schema.column(i).path: i for i in range(meta.num_columns)}
+                for name in names:
+                    nulls, exact = 0, name in leaves
+                    for g in range(meta.num_row_groups):
+                        if not exact:
+                            break
+                        stats = meta.row_group(g).column(leaves[name]).statistics
+                        if stats is None or not stats.has_null_count:
+                            exact = False
+                        else:
+                            nulls += stats.null_count
+                    out["path"].append(path)
+                    out["column_name"].append(name)
+                    out["null_count"].append(nulls if exact else None)
+                    out["row_count"].append(meta.num_rows)
+                    out["exact"].append(exact)
+            yield pd.DataFrame(out).astype({"null_count": "Int64", "row_count": "Int64"})
+
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
+    return listing.repartition(n).mapInPandas(read, FOOTER_NULLS_SCHEMA)

@@ -51,3 +51,24 @@ def test_rounding_halves_to_even(spark):
 def test_profile_is_one_scan(thresholds):
     plan = null_profile(thresholds)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan") <= 1
+
+
+def test_metadata_profile_equals_scanned_profile(spark, data_root):
+    import os
+
+    from faregate.operators.quality import metadata_null_profile
+    from faregate.operators.schema import conform_schema
+    from faregate.plans.cleaning import yellow_schema
+
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(data_root, folder)
+        if not os.path.isdir(tables):
+            continue
+        path = os.path.join(tables, "yellow_trips.parquet")
+        schema = yellow_schema(spark, tables)
+        want = {r["column_name"]: (r["null_count"], r["row_count"])
+                for r in null_profile(conform_schema(spark.read.parquet(path), schema)).collect()}
+        got = {r["column_name"]: (r["null_count"], r["row_count"]) for r in metadata_null_profile(spark, [path], schema).collect()}
+        assert got == want
+        raw = {r["column_name"].lower(): (r["null_count"], r["row_count"]) for r in null_profile(spark.read.parquet(path)).collect()}
+        assert {r["column_name"]: (r["null_count"], r["row_count"]) for r in metadata_null_profile(spark, [path]).collect()} == raw
