@@ -113,13 +113,18 @@ def yellow_schema(spark: SparkSession, tables_dir: str) -> T.StructType:
     return target_schema(load(spark, tables_dir, "target_fields"), presets.YELLOW_SCHEMA_NAME)
 
 
-def conformed_yellow(spark: SparkSession, tables_dir: str, table: str = YELLOW) -> DataFrame:
-    return conform_schema(load(spark, tables_dir, table), yellow_schema(spark, tables_dir))
+def conformed_yellow(
+    spark: SparkSession, tables_dir: str, table: str = YELLOW, schema: T.StructType | None = None
+) -> DataFrame:
+    return conform_schema(load(spark, tables_dir, table), schema or yellow_schema(spark, tables_dir))
 
 
-def yellow_counts(spark: SparkSession, tables_dir: str, table: str = YELLOW) -> list[tuple[str, int, int]]:
+def yellow_counts(
+    spark: SparkSession, tables_dir: str, table: str = YELLOW, schema: T.StructType | None = None
+) -> list[tuple[str, int, int]]:
     """NULL counts of the conformed yellow table, from footers plus the lossy columns only."""
-    return metadata_null_counts(spark, [table_path(tables_dir, table)], yellow_schema(spark, tables_dir))
+    schema = schema or yellow_schema(spark, tables_dir)
+    return metadata_null_counts(spark, [table_path(tables_dir, table)], schema)
 
 
 def _profile(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -257,8 +262,11 @@ def drop_decisions_all_families(spark: SparkSession, tables_dir: str) -> DataFra
 
 def drop_sparse_columns_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed yellow trips without the columns over the default 25% NULL."""
+    schema = yellow_schema(spark, tables_dir)
     return drop_sparse_columns(
-        conformed_yellow(spark, tables_dir), presets.DEFAULT_MAX_NULL_PCT, counts=yellow_counts(spark, tables_dir)
+        conformed_yellow(spark, tables_dir, schema=schema),
+        presets.DEFAULT_MAX_NULL_PCT,
+        counts=yellow_counts(spark, tables_dir, schema=schema),
     )
 
 
@@ -330,8 +338,11 @@ def revenue_by_month_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole cleaning job for yellow trips; the cleaned table is written and read back."""
+    schema = yellow_schema(spark, tables_dir)
     cleaned = clean_trips(
-        conformed_yellow(spark, tables_dir), presets.NOTEBOOK_MAX_NULL_PCT, counts=yellow_counts(spark, tables_dir)
+        conformed_yellow(spark, tables_dir, schema=schema),
+        presets.NOTEBOOK_MAX_NULL_PCT,
+        counts=yellow_counts(spark, tables_dir, schema=schema),
     )
     return write_table(cleaned.table, job_dir(spark, "clean_yellow_trips", "cleaned", scope=tables_dir))
 

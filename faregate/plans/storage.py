@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from faregate import presets
 from faregate.functions.dates import file_month_number, file_year_number
 from faregate.operators.schema import col
-from faregate.plans.cleaning import clean_trips, conform_yellow_all_months, conformed_yellow, yellow_counts
+from faregate.plans.cleaning import (
+    clean_trips,
+    conform_yellow_all_months,
+    conformed_yellow,
+    yellow_counts,
+    yellow_schema,
+)
 from faregate.workspace import job_dir
 
 
@@ -59,8 +65,11 @@ def clean_and_write_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     Dropped columns are decided once over the whole input, so every month has the same
     columns.  Writing twice leaves the same rows.
     """
+    schema = yellow_schema(spark, tables_dir)
     cleaned = clean_trips(
-        conformed_yellow(spark, tables_dir), presets.NOTEBOOK_MAX_NULL_PCT, counts=yellow_counts(spark, tables_dir)
+        conformed_yellow(spark, tables_dir, schema=schema),
+        presets.NOTEBOOK_MAX_NULL_PCT,
+        counts=yellow_counts(spark, tables_dir, schema=schema),
     ).table
     table = with_file_month(cleaned)
     path = job_dir(spark, "clean_and_write_months", "trips", scope=tables_dir)
