@@ -123,7 +123,8 @@ def _may_become_null(source, target) -> bool:
 def metadata_null_counts(spark, paths, schema=None, lower: bool = True) -> list[tuple[str, int, int]]:
     """``(column_name, null_count, row_count)`` for Parquet files, reading data only where metadata cannot tell.
 
-    Row counts and NULL counts come from the files' footers, read in executor tasks.
+    ``paths`` may name files or folders.  Row counts and NULL counts come from the
+    footers of every file the scan would read, read in executor tasks.
     With a target ``schema`` the counts are those of the conformed table: columns whose
     conversion can create NULLs (e.g. floating to integer, where NaN becomes NULL), and
     columns whose footers carry no NULL counts, are counted in one aggregate over just
@@ -137,7 +138,7 @@ def metadata_null_counts(spark, paths, schema=None, lower: bool = True) -> list[
     table = spark.read.parquet(*paths)
     lower = lower or schema is not None
     raw = lowercase_columns(table) if lower else table
-    footers = footer_null_counts(spark, list(paths))
+    footers = footer_null_counts(spark, table.inputFiles())
     if lower:
         footers = footers.withColumn("column_name", F.lower("column_name"))
     meta = footers.groupBy("column_name").agg(

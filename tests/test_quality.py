@@ -72,3 +72,21 @@ def test_metadata_profile_equals_scanned_profile(spark, data_root):
         assert got == want
         raw = {r["column_name"].lower(): (r["null_count"], r["row_count"]) for r in null_profile(spark.read.parquet(path)).collect()}
         assert {r["column_name"]: (r["null_count"], r["row_count"]) for r in metadata_null_profile(spark, [path]).collect()} == raw
+
+
+def test_metadata_profile_over_a_folder_with_and_without_statistics(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from faregate.operators.quality import metadata_null_counts
+
+    folder = os.path.join(scratch, "months")
+    os.makedirs(folder)
+    first = pa.table({"Id": pa.array([1, None, 3], pa.int64()), "X": pa.array([1.5, float("nan"), None])})
+    second = pa.table({"Id": pa.array([None, None], pa.int64()), "X": pa.array([None, 2.0])})
+    pq.write_table(first, os.path.join(folder, "a.parquet"), row_group_size=2)
+    pq.write_table(second, os.path.join(folder, "b.parquet"), write_statistics=False)
+    assert sorted(metadata_null_counts(spark, [folder])) == [("id", 3, 5), ("x", 2, 5)]
+    assert sorted(metadata_null_counts(spark, [folder], lower=False)) == [("Id", 3, 5), ("X", 2, 5)]
