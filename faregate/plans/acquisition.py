@@ -33,7 +33,6 @@ from faregate.operators.manifest import (
 )
 from faregate.operators.transfer import land_and_record
 from faregate.sources.tables import load
-from faregate.workspace import job_dir
 
 ALL_PATTERNS = list(presets.FAMILY_PATTERNS.values())
 

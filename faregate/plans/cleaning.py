@@ -33,7 +33,6 @@ from faregate.operators.quality import (
 )
 from faregate.operators.schema import (
     cast_losses,
-    col,
     conform_schema,
     conformance_report,
     lowercase_columns,
