@@ -28,6 +28,7 @@ from faregate.plans.cleaning import (
     yellow_counts,
     yellow_schema,
 )
+from faregate.sources.tables import load
 from faregate.workspace import job_dir
 
 
@@ -101,19 +102,12 @@ def monthly_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = job_dir(spark, "monthly_clean_upsert", "trips", scope=tables_dir)
     upsert_months(cleaned, path)
-    redelivered = cleaned.filter(F.col("source_path").isin(_early_paths(spark, tables_dir)))
+    early_months = load(spark, tables_dir, "yellow_trips_early").select("source_path").distinct()
+    redelivered = cleaned.join(early_months, "source_path", "left_semi")
     upsert_months(redelivered, path)
     return read_partitioned(spark, path, cleaned.columns)
 
 
-def _early_paths(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Monthly files of the older yellow generation (one name per month)."""
-    from faregate.sources.tables import load
-
-    rows = load(spark, tables_dir, "yellow_trips_early").select("source_path").distinct().collect()
-    return [r["source_path"] for r in rows]
-
-
 # --------------------------------------------------------------------------- reference SQL
 
 
