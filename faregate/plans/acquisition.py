@@ -81,14 +81,15 @@ def ingest_dataset(
 ) -> Ingest:
     """The whole incremental acquisition: plan, then land each ``missing`` file once.
 
-    The plan is written next to the outcomes before landing, so the status reported is
-    the one the transfers were chosen from.  Failed transfers are recorded and the
+    The plan is written next to the outcomes (``outcomes_path + "_plan"``; neither may
+    exist yet) before landing, so the status reported is the one the transfers were
+    chosen from.  Failed transfers are recorded and the
     others finish; with ``raise_on_failure`` the call then raises.
     """
     spark = pages.sparkSession
     plan = plan_ingest(pages, existing, patterns, start, end)
     plan_path = outcomes_path.rstrip("/") + "_plan"
-    plan.write.mode("overwrite").parquet(plan_path)
+    plan.write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     outcomes = land_and_record(plan.filter(F.col("status") == "missing"), root, outcomes_path, **transfer_options)
     if raise_on_failure:
@@ -107,7 +108,8 @@ def retry_landing(
 ) -> DataFrame:
     """Land the files of ``manifest`` in rounds until all land or ``max_rounds`` is reached.
 
-    Each round only retries the files whose previous outcome was ``failed``.  Returns
+    Each round only retries the files whose previous outcome was ``failed``; round ``n``
+    records its outcomes in the new folder ``work_dir/round=n``.  Returns
     one row per file: ``rel_path, source_url, status, rounds, error`` of its last round.
     """
     spark = manifest.sparkSession

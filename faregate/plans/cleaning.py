@@ -39,7 +39,7 @@ from faregate.operators.schema import (
 )
 from faregate.operators.totals import mismatch_summary, reconcile_totals, replace_column, row_sum
 from faregate.sources.tables import load, read_by_footer_schema, stack_by_name, table_path, target_schema
-from faregate.workspace import job_dir
+from faregate.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -99,8 +99,8 @@ def recompute_total(conformed: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and return the table read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -343,7 +343,7 @@ def clean_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         presets.NOTEBOOK_MAX_NULL_PCT,
         counts=yellow_counts(spark, tables_dir, schema=schema),
     )
-    return write_table(cleaned.table, job_dir(spark, "clean_yellow_trips", "cleaned", scope=tables_dir))
+    return write_table(cleaned.table, run_dir(spark, "clean_yellow_trips", "cleaned", scope=tables_dir))
 
 
 def _clean_without_schema(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

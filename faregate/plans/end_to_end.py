@@ -20,7 +20,7 @@ from faregate.operators.transfer import land_and_record
 from faregate.plans.acquisition import ingest_family_months
 from faregate.plans.cleaning import YELLOW, YELLOW_EARLY, clean_trips, write_table, yellow_schema
 from faregate.sources.tables import load, stack_by_name
-from faregate.workspace import job_dir
+from faregate.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +37,10 @@ def ingest_then_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     The landing folder is below the shared checkpoint folder; transfers that fail are
     recorded and logged, and cleaning goes on over the range's rows.
     """
-    work = job_dir(spark, "ingest_then_clean", scope=tables_dir)
+    work = run_dir(spark, "ingest_then_clean", scope=tables_dir)
     plan = ingest_family_months(spark, tables_dir)
     plan_path = f"{work}/plan"
-    plan.write.mode("overwrite").parquet(plan_path)
+    plan.write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     outcomes = land_and_record(plan.filter(F.col("status") == "missing"), f"{work}/landing", f"{work}/outcomes",
                                timeout=10.0)

@@ -29,7 +29,7 @@ from faregate.plans.cleaning import (
     yellow_schema,
 )
 from faregate.sources.tables import load
-from faregate.workspace import job_dir
+from faregate.workspace import run_dir
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -64,7 +64,9 @@ def clean_and_write_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean yellow trips and store them partitioned by file year and month; returns the stored table.
 
     Dropped columns are decided once over the whole input, so every month has the same
-    columns.  Writing twice leaves the same rows.
+    columns.  The table is written into a new folder and then every month is written a
+    second time, as a re-run would: the second write replaces each month, so the table
+    holds the same rows.
     """
     schema = yellow_schema(spark, tables_dir)
     cleaned = clean_trips(
@@ -73,7 +75,8 @@ def clean_and_write_months(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts=yellow_counts(spark, tables_dir, schema=schema),
     ).table
     table = with_file_month(cleaned)
-    path = job_dir(spark, "clean_and_write_months", "trips", scope=tables_dir)
+    path = run_dir(spark, "clean_and_write_months", "trips", scope=tables_dir)
+    write_partitions(table, path, ["file_year", "file_month"])
     write_partitions(table, path, ["file_year", "file_month"])
     return read_partitioned(spark, path, table.columns)
 
@@ -91,8 +94,9 @@ def upsert_months(months: DataFrame, path: str, key: str = "source_path") -> Non
 def monthly_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep one cleaned yellow table current by merging monthly deliveries.
 
-    Every month of both yellow generations is merged, then the older generation's
-    months are delivered again; the stored table holds one copy of each month.
+    Every month of both yellow generations is merged into a new table, then the older
+    generation's months are delivered again; the stored table holds one copy of each
+    month.
     """
     from faregate.operators.totals import replace_column, row_sum
 
@@ -100,7 +104,7 @@ def monthly_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = replace_column(
         row_sum(conformed, presets.TOTAL_TERMS, presets.COMPUTED_TOTAL), presets.STORED_TOTAL, presets.COMPUTED_TOTAL
     )
-    path = job_dir(spark, "monthly_clean_upsert", "trips", scope=tables_dir)
+    path = run_dir(spark, "monthly_clean_upsert", "trips", scope=tables_dir)
     upsert_months(cleaned, path)
     early_months = load(spark, tables_dir, "yellow_trips_early").select("source_path").distinct()
     redelivered = cleaned.join(early_months, "source_path", "left_semi")

@@ -14,7 +14,7 @@ from faregate.operators.formula import best_subset_per_group, least_squares_weig
 from faregate.operators.trips import copy_report, count_copies, month_side, split_by_rules, trip_rules
 from faregate.plans.cleaning import YELLOW, YELLOW_RAW_COLUMNS, conformed_yellow, reconciled_yellow
 from faregate.sources.tables import load
-from faregate.workspace import job_dir
+from faregate.workspace import run_dir
 
 
 def dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,18 +38,18 @@ def quarantine_trips(trips: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     """Split yellow trips by the basic record rules and write both parts as tables.
 
     Returns ``(kept, quarantined)`` read back from ``out_dir/kept`` and
-    ``out_dir/quarantined``; together they hold every input row exactly once.
+    ``out_dir/quarantined`` (new folders); together they hold every input row exactly once.
     """
     kept, quarantined = split_by_rules(trips, trip_rules("tpep_pickup_datetime", "tpep_dropoff_datetime"))
     spark = trips.sparkSession
-    kept.write.mode("overwrite").parquet(f"{out_dir}/kept")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantined")
+    kept.write.parquet(f"{out_dir}/kept")
+    quarantined.write.parquet(f"{out_dir}/quarantined")
     return spark.read.parquet(f"{out_dir}/kept"), spark.read.parquet(f"{out_dir}/quarantined")
 
 
 def trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow trips breaking a record rule, tagged with the first rule broken (written as a table)."""
-    _, quarantined = quarantine_trips(load(spark, tables_dir, YELLOW), job_dir(spark, "trip_quarantine", scope=tables_dir))
+    _, quarantined = quarantine_trips(load(spark, tables_dir, YELLOW), run_dir(spark, "trip_quarantine", scope=tables_dir))
     return quarantined
 
 

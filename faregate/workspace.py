@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,15 @@ def job_dir(spark: SparkSession, job: str, *parts: str, scope: str | None = None
     return "/".join([*names, *parts])
 
 
+def run_dir(spark: SparkSession, job: str, *parts: str, scope: str | None = None) -> str:
+    """A new folder for one call of a job, below :func:`job_dir`.
+
+    Each call writes its tables into a folder no earlier call used, so no call ever
+    replaces or deletes what another call wrote.
+    """
+    return job_dir(spark, job, f"run-{uuid.uuid4().hex[:16]}", *parts, scope=scope)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open the path."""
     if path.startswith("file://"):
