@@ -571,3 +571,23 @@ FROM {t}"""
                     ("green_trips", GREEN_RAW_COLUMNS), ("fhv_trips", FHV_RAW_COLUMNS))
     for c in cols
 )
+
+SCHEMA_CONFORMANCE_REPORT_SQL = """
+WITH tabs AS (SELECT * FROM (VALUES ('yellow_trips'), ('yellow_trips_early')) AS v(table_name)),
+cols AS (
+  SELECT table_name, lower(column_name) AS column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'FLOAT' THEN 'float' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS source_type
+  FROM information_schema.columns WHERE table_name IN ('yellow_trips', 'yellow_trips_early')),
+target AS (SELECT DISTINCT lower(field_name) AS column_name, field_type AS target_type
+           FROM target_fields WHERE schema_name = 'yellow_tripdata')
+SELECT tabs.table_name, target.column_name, cols.source_type, target.target_type,
+       CASE WHEN cols.source_type IS NULL THEN 'missing'
+            WHEN cols.source_type = target.target_type THEN 'same' ELSE 'converted' END AS status
+FROM tabs CROSS JOIN target
+LEFT JOIN cols ON cols.table_name = tabs.table_name AND cols.column_name = target.column_name
+UNION ALL
+SELECT table_name, column_name, source_type, NULL AS target_type, 'extra' AS status
+FROM cols WHERE column_name NOT IN (SELECT column_name FROM target)
+"""
