@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from faregate.functions.dates import first_of_month
 from faregate.functions.html import anchor_hrefs
 from faregate.operators.schema import col
+from faregate.operators.spread import spread_if_narrow
 
 
 def _patterns(patterns: str | Sequence[str]) -> list[str]:
@@ -35,10 +36,7 @@ def extract_links(
     pages is small on disk, so a batch input read as fewer partitions than the cluster's
     parallelism (or ``partitions``) is first spread by a hash of the kept columns.
     """
-    if not pages.isStreaming:
-        n = partitions or pages.sparkSession.sparkContext.defaultParallelism
-        if pages.rdd.getNumPartitions() < n:
-            pages = pages.repartition(n, *[col(k) for k in keep])
+    pages = spread_if_narrow(pages, partitions, tuple(keep))
     return pages.select(*[col(k) for k in keep], F.posexplode(anchor_hrefs(col(html))).alias("pos", "href"))
 
 

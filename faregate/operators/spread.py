@@ -1,0 +1,25 @@
+"""Spreading a narrow input over the cluster before CPU-heavy work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from faregate.operators.schema import col
+
+
+def spread_if_narrow(df: DataFrame, partitions: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Repartition ``df`` when it has fewer partitions than the cluster's parallelism.
+
+    A small table (one Parquet row group, a few large rows) is read as one partition,
+    which leaves every other core idle during CPU-heavy work such as scanning HTML or
+    encoding Parquet.  Large inputs already have many splits and are returned as they
+    are, so no shuffle is added at scale.  With ``keys`` rows are hashed on them,
+    otherwise spread round-robin (sorted first, so a retried task gets the same rows).
+    Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *[col(k) for k in keys]) if keys else df.repartition(n)

@@ -37,6 +37,7 @@ from faregate.operators.schema import (
     conformance_report,
     lowercase_columns,
 )
+from faregate.operators.spread import spread_if_narrow
 from faregate.operators.totals import mismatch_summary, reconcile_totals, replace_column, row_sum
 from faregate.sources.tables import load, read_by_footer_schema, stack_by_name, table_path, target_schema
 from faregate.workspace import run_dir
@@ -99,8 +100,11 @@ def recompute_total(conformed: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and return the table read back."""
-    df.write.parquet(path)
+    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and return the table read back.
+
+    A narrow input is spread over the cluster first, so encoding runs on every core.
+    """
+    spread_if_narrow(df).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
