@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.operators.schema import col
+from faregate.operators.spread import spread_if_narrow
 
 
 def least_squares_weights(
@@ -110,7 +111,7 @@ def best_subset_per_group(
         *[col(c).cast("double").alias(f"__t{i}") for i, c in enumerate(candidates)],
     )
     schema = f"`{group}` {group_type}, n_rows bigint, " + ", ".join(f"m{j} bigint" for j in range(len(subsets)))
-    partial = inputs.mapInPandas(_subset_match_counts(group, subsets, k, tolerance), schema)
+    partial = spread_if_narrow(inputs).mapInPandas(_subset_match_counts(group, subsets, k, tolerance), schema)
     counts = partial.groupBy(col(group)).agg(
         F.sum("n_rows").alias("n_rows"), *[F.sum(f"m{j}").alias(f"m{j}") for j in range(len(subsets))]
     )
