@@ -137,3 +137,19 @@ def test_second_ingest_moves_nothing(spark, small_dir, scratch):
     with pytest.raises(ValueError):
         ingest_dataset(pages, list_landing(spark, root), presets.YELLOW_PATTERN, "2020-01-01", "01-03-2020",
                        root, os.path.join(scratch, "run3"))
+
+
+def test_fetch_pages_records_html_and_errors(spark, scratch):
+    from faregate.sources.http import fetch_pages
+
+    good = os.path.join(scratch, "index.html")
+    with open(good, "w", encoding="utf-8") as fh:
+        fh.write('<a href="yellow_tripdata_2020-01.parquet">x</a>')
+    urls = spark.createDataFrame([("file://" + good,), ("file://" + good,), ("file://" + os.path.join(scratch, "gone.html"),), (None,)],
+                                 "url string")
+    rows = {r["url"]: r for r in fetch_pages(urls, partitions=2).collect()}
+    assert len(rows) == 2
+    ok = rows["file://" + good]
+    assert ok["http_status"] == 200 and ok["html"].startswith("<a href") and ok["error"] is None
+    bad = rows["file://" + os.path.join(scratch, "gone.html")]
+    assert bad["html"] is None and bad["error"]
