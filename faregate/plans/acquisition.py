@@ -13,6 +13,7 @@ stored as ``<tables_dir>/<name>.parquet``: ``index_pages`` (fetched pages),
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,9 +34,15 @@ from faregate.operators.manifest import (
 )
 from faregate.operators.transfer import land_and_record
 from faregate.sources.tables import load
+from faregate.workspace import run_dir
 
 ALL_PATTERNS = list(presets.FAMILY_PATTERNS.values())
 
+# Seconds a single transfer may wait for its source before it is recorded as failed.
+TRANSFER_TIMEOUT = 20.0
+
+log = logging.getLogger(__name__)
+
 
 # --------------------------------------------------------------------------- pipeline
 
@@ -216,8 +223,8 @@ def missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_family_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The acquisition plan for yellow files over the notebook's range."""
+def family_months_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The acquisition plan for yellow files over the notebook's range (no transfer)."""
     return plan_ingest(
         load(spark, tables_dir, "index_pages"),
         landed(spark, tables_dir),
@@ -227,8 +234,8 @@ def ingest_family_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The acquisition plan for all four families at once."""
+def all_families_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The acquisition plan for all four families at once (no transfer)."""
     return plan_ingest(
         load(spark, tables_dir, "index_pages"),
         landed(spark, tables_dir),
@@ -238,17 +245,67 @@ def ingest_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _ingest(spark: SparkSession, tables_dir: str, job: str, patterns) -> DataFrame:
+    work = run_dir(spark, job, scope=tables_dir)
+    run = ingest_dataset(
+        load(spark, tables_dir, "index_pages"),
+        landed(spark, tables_dir),
+        patterns,
+        presets.NOTEBOOK_START,
+        presets.NOTEBOOK_END,
+        root=f"{work}/landing",
+        outcomes_path=f"{work}/outcomes",
+        raise_on_failure=False,
+        timeout=TRANSFER_TIMEOUT,
+    )
+    _log_failures(run.outcomes, work)
+    return run.plan
+
+
+def _log_failures(outcomes: DataFrame, work: str) -> None:
+    n_failed = outcomes.filter(F.col("status") == "failed").count()
+    if n_failed:
+        log.warning("%d transfers failed; outcomes are in %s/outcomes", n_failed, work)
+
+
+def ingest_family_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental acquisition of yellow files over the notebook's range; returns the plan.
+
+    Every ``missing`` file is landed once in this call's landing folder; failed
+    transfers are recorded with the outcomes and the others finish.
+    """
+    return _ingest(spark, tables_dir, "ingest_family_months", presets.YELLOW_PATTERN)
+
+
+def ingest_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental acquisition of all four families at once; returns the plan.
+
+    One transfer per landing path, however many pages link to it.
+    """
+    return _ingest(spark, tables_dir, "ingest_all_families", ALL_PATTERNS)
+
+
 def transfer_plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per family and status, the number of files an all-family run would skip or fetch."""
-    return ingest_all_families(spark, tables_dir).groupBy("dataset", "status").agg(
+    return all_families_plan(spark, tables_dir).groupBy("dataset", "status").agg(
         F.count(F.lit(1)).alias("n_files")
     )
 
 
 def ingest_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yellow files of the range a restart must still fetch: missing or landed empty."""
+    """Yellow files of the range a restart must still fetch (missing or landed empty), fetched again.
+
+    The restart plan is written first, then its files are landed (an empty file is
+    replaced by the complete copy; partial leftovers never count as landed).
+    """
+    work = run_dir(spark, "ingest_restart_after_stop", scope=tables_dir)
     manifest = build_manifest(yellow_in_range(spark, tables_dir))
-    return restart_plan(manifest, landed(spark, tables_dir)).select("rel_path", "source_url", "reason")
+    restart = restart_plan(manifest, landed(spark, tables_dir))
+    restart.write.parquet(f"{work}/plan")
+    restart = spark.read.parquet(f"{work}/plan")
+    outcomes = land_and_record(restart, f"{work}/landing", f"{work}/outcomes", timeout=TRANSFER_TIMEOUT)
+    _log_failures(outcomes, work)
+    return restart.select("rel_path", "source_url", "reason")
 
 
 def month_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

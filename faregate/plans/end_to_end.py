@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from faregate import presets
 from faregate.operators.schema import conform_schema
 from faregate.operators.transfer import land_and_record
-from faregate.plans.acquisition import ingest_family_months
+from faregate.plans.acquisition import family_months_plan
 from faregate.plans.cleaning import YELLOW, YELLOW_EARLY, clean_trips, write_table, yellow_schema
 from faregate.sources.tables import load, stack_by_name
 from faregate.workspace import run_dir
@@ -38,7 +38,7 @@ def ingest_then_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorded and logged, and cleaning goes on over the range's rows.
     """
     work = run_dir(spark, "ingest_then_clean", scope=tables_dir)
-    plan = ingest_family_months(spark, tables_dir)
+    plan = family_months_plan(spark, tables_dir)
     plan_path = f"{work}/plan"
     plan.write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)

@@ -138,7 +138,7 @@ def test_months_table_rewrites_without_doubling(spark, small_dir):
 
 
 def test_ingest_then_clean_reads_only_the_range(spark, small_dir):
-    plan = acquisition.ingest_family_months(spark, small_dir).toPandas()
+    plan = acquisition.family_months_plan(spark, small_dir).toPandas()
     paths = set(plan[plan["status"].isin(["present", "missing"])]["rel_path"])
     frames = [pd.read_parquet(os.path.join(small_dir, f"{t}.parquet"), columns=["source_path"])
               for t in ("yellow_trips", "yellow_trips_early")]

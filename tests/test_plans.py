@@ -9,7 +9,7 @@ def _plan(df):
 
 
 def test_no_python_in_planning_and_cleaning(spark, small_dir):
-    for job in (acquisition.ingest_all_families, acquisition.missing_files, cleaning.reconcile_totals_yellow,
+    for job in (acquisition.all_families_plan, acquisition.missing_files, cleaning.reconcile_totals_yellow,
                 cleaning.replace_total):
         plan = _plan(job(spark, small_dir))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
