@@ -13,6 +13,16 @@ from faregate.plans import acquisition, cleaning, end_to_end, storage, trip_audi
 from faregate.streaming import jobs as streams
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small_dir(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 @pytest.fixture(scope="module")
 def conformed(spark, small_dir):
     return cleaning.conform_yellow_schema(spark, small_dir).toPandas()
