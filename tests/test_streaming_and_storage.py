@@ -52,3 +52,15 @@ def test_upsert_replaces_months(spark, scratch):
     got = sorted(tuple(r) for r in read_partitioned(spark, path, ["source_path", "x"]).collect())
     want = sorted([r for r in rows if r[0] != "m1"] + [("m1", i + 100) for i in range(3)])
     assert got == want
+
+
+def test_stream_jobs_resume_to_the_same_result(spark, small_dir):
+    from faregate.streaming.jobs import stream_null_profile, stream_request_intake
+
+    first = sorted(tuple(r) for r in stream_null_profile(spark, small_dir).collect())
+    again = sorted(tuple(r) for r in stream_null_profile(spark, small_dir).collect())
+    assert first == again and len(first) == len(spark.read.parquet(os.path.join(small_dir, "yellow_trips.parquet")).columns)
+    intake = stream_request_intake(spark, small_dir)
+    ids = [r["request_id"] for r in intake.collect()]
+    assert len(ids) == len(set(ids))
+    assert sorted(ids) == sorted(r["request_id"] for r in stream_request_intake(spark, small_dir).collect())
