@@ -143,19 +143,23 @@ def retry_landing(
 
 
 def index_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchors of every index page, keeping the page id, URL and fetch time."""
     return extract_links(load(spark, tables_dir, "index_pages"), keep=("page_id", "url", "fetched_at"))
 
 
 def family_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links to monthly files of the four families, split into their parts."""
     return parse_file_refs(index_links(spark, tables_dir), ALL_PATTERNS)
 
 
 def yellow_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow file links whose month lies in the notebook's range."""
     refs = parse_file_refs(index_links(spark, tables_dir), presets.YELLOW_PATTERN)
     return filter_months(refs, presets.NOTEBOOK_START, presets.NOTEBOOK_END)
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing area's listing."""
     return load(spark, tables_dir, "landed_files")
 
 

@@ -119,6 +119,7 @@ def yellow_schema(spark: SparkSession, tables_dir: str) -> T.StructType:
 def conformed_yellow(
     spark: SparkSession, tables_dir: str, table: str = YELLOW, schema: T.StructType | None = None
 ) -> DataFrame:
+    """A yellow trip table conformed to the yellow target schema."""
     return conform_schema(load(spark, tables_dir, table), schema or yellow_schema(spark, tables_dir))
 
 
@@ -136,6 +137,7 @@ def _profile(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def reconciled_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed yellow trips with the recomputed total, the difference and the status."""
     return reconcile_totals(recompute_total(conformed_yellow(spark, tables_dir)))
 
 
@@ -202,14 +204,17 @@ def null_profile_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_profile_yellow_early(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count and share per column of the older-schema yellow trips, from Parquet footers."""
     return _profile(spark, tables_dir, YELLOW_EARLY)
 
 
 def null_profile_green(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count and share per column of the green trips, from Parquet footers."""
     return _profile(spark, tables_dir, GREEN)
 
 
 def null_profile_fhv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count and share per column of the for-hire trips, from Parquet footers."""
     return _profile(spark, tables_dir, FHV)
 
 
@@ -301,14 +306,17 @@ def preview_trips(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
 
 
 def total_mismatch_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment type and status: trips and the disagreement in whole cents."""
     return mismatch_summary(reconciled_yellow(spark, tables_dir), ["payment_type"])
 
 
 def total_mismatch_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file and status: trips and the disagreement in whole cents."""
     return mismatch_summary(reconciled_yellow(spark, tables_dir), ["source_path"])
 
 
 def total_mismatch_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and status: trips and the disagreement in whole cents."""
     return mismatch_summary(reconciled_yellow(spark, tables_dir), ["vendorid"])
 
 
