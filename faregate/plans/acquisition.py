@@ -153,9 +153,9 @@ def family_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yellow_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yellow file links whose month lies in the notebook's range."""
+    """Yellow file links whose month lies in the standard month range."""
     refs = parse_file_refs(index_links(spark, tables_dir), presets.YELLOW_PATTERN)
-    return filter_months(refs, presets.NOTEBOOK_START, presets.NOTEBOOK_END)
+    return filter_months(refs, presets.RANGE_START, presets.RANGE_END)
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def invalid_file_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_months_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yellow file links whose month lies in the notebook's range."""
+    """Yellow file links whose month lies in the standard month range."""
     return yellow_in_range(spark, tables_dir).select("page_id", "pos", "href", "file_month", "rel_path")
 
 
@@ -228,13 +228,13 @@ def missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def family_months_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The acquisition plan for yellow files over the notebook's range (no transfer)."""
+    """The acquisition plan for yellow files over the standard month range (no transfer)."""
     return plan_ingest(
         load(spark, tables_dir, "index_pages"),
         landed(spark, tables_dir),
         presets.YELLOW_PATTERN,
-        presets.NOTEBOOK_START,
-        presets.NOTEBOOK_END,
+        presets.RANGE_START,
+        presets.RANGE_END,
     )
 
 
@@ -244,8 +244,8 @@ def all_families_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         load(spark, tables_dir, "index_pages"),
         landed(spark, tables_dir),
         ALL_PATTERNS,
-        presets.NOTEBOOK_START,
-        presets.NOTEBOOK_END,
+        presets.RANGE_START,
+        presets.RANGE_END,
     )
 
 
@@ -255,8 +255,8 @@ def _ingest(spark: SparkSession, tables_dir: str, job: str, patterns) -> DataFra
         load(spark, tables_dir, "index_pages"),
         landed(spark, tables_dir),
         patterns,
-        presets.NOTEBOOK_START,
-        presets.NOTEBOOK_END,
+        presets.RANGE_START,
+        presets.RANGE_END,
         root=f"{work}/landing",
         outcomes_path=f"{work}/outcomes",
         raise_on_failure=False,
@@ -273,7 +273,7 @@ def _log_failures(outcomes: DataFrame, work: str) -> None:
 
 
 def ingest_family_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental acquisition of yellow files over the notebook's range; returns the plan.
+    """Incremental acquisition of yellow files over the standard month range; returns the plan.
 
     Every ``missing`` file is landed once in this call's landing folder; failed
     transfers are recorded with the outcomes and the others finish.

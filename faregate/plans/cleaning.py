@@ -65,7 +65,7 @@ class Cleaned:
 
 def clean_trips(
     conformed: DataFrame,
-    max_null_pct: float = presets.NOTEBOOK_MAX_NULL_PCT,
+    max_null_pct: float = presets.CLEANING_MAX_NULL_PCT,
     terms: list[str] | None = None,
     replace_total: bool = True,
     counts: list[tuple[str, int, int]] | None = None,
@@ -185,11 +185,11 @@ def cast_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_yellow_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yellow trips of the files of the notebook's month range, selected by file, not pickup time."""
+    """Yellow trips of the files of the standard month range, selected by file, not pickup time."""
     from faregate.functions.dates import parse_dmy_value
 
-    start = parse_dmy_value(presets.NOTEBOOK_START)
-    end = parse_dmy_value(presets.NOTEBOOK_END)
+    start = parse_dmy_value(presets.RANGE_START)
+    end = parse_dmy_value(presets.RANGE_END)
     trips = load(spark, tables_dir, YELLOW)
     month = file_month(F.col("source_path"))
     return trips.filter(month.between(F.lit(start), F.lit(end)))
@@ -245,7 +245,7 @@ def sparse_columns_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sparse_columns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly file, the columns over 30% NULL (names lower-cased)."""
     trips = lowercase_columns(load(spark, tables_dir, YELLOW))
-    return sparse_columns(trips, presets.NOTEBOOK_MAX_NULL_PCT, group_by=["source_path"]).select(
+    return sparse_columns(trips, presets.CLEANING_MAX_NULL_PCT, group_by=["source_path"]).select(
         "source_path", "column_name", "null_count", "null_pct"
     )
 
@@ -262,7 +262,7 @@ def drop_decisions_all_families(spark: SparkSession, tables_dir: str) -> DataFra
                 "column_name",
                 share_percent(n, rows).alias("null_pct"),
                 exceeds_share(n, rows, presets.DEFAULT_MAX_NULL_PCT).alias("dropped_25"),
-                exceeds_share(n, rows, presets.NOTEBOOK_MAX_NULL_PCT).alias("dropped_30"),
+                exceeds_share(n, rows, presets.CLEANING_MAX_NULL_PCT).alias("dropped_30"),
             )
         )
     return stack_by_name(frames)
@@ -352,7 +352,7 @@ def clean_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = yellow_schema(spark, tables_dir)
     cleaned = clean_trips(
         conformed_yellow(spark, tables_dir, schema=schema),
-        presets.NOTEBOOK_MAX_NULL_PCT,
+        presets.CLEANING_MAX_NULL_PCT,
         counts=yellow_counts(spark, tables_dir, schema=schema),
     )
     return write_table(cleaned.table, run_dir(spark, "clean_yellow_trips", "cleaned", scope=tables_dir))

@@ -49,5 +49,5 @@ def ingest_then_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
         log.warning("%d transfers failed; see %s/outcomes", n_failed, work)
     paths = [r["rel_path"] for r in plan.filter(F.col("status").isin("present", "missing")).select("rel_path").collect()]
     frames = [load(spark, tables_dir, YELLOW_EARLY), load(spark, tables_dir, YELLOW)]
-    cleaned = clean_range(frames, paths, yellow_schema(spark, tables_dir), presets.NOTEBOOK_MAX_NULL_PCT)
+    cleaned = clean_range(frames, paths, yellow_schema(spark, tables_dir), presets.CLEANING_MAX_NULL_PCT)
     return write_table(cleaned, f"{work}/cleaned")

@@ -71,7 +71,7 @@ def clean_and_write_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = yellow_schema(spark, tables_dir)
     cleaned = clean_trips(
         conformed_yellow(spark, tables_dir, schema=schema),
-        presets.NOTEBOOK_MAX_NULL_PCT,
+        presets.CLEANING_MAX_NULL_PCT,
         counts=yellow_counts(spark, tables_dir, schema=schema),
     ).table
     table = with_file_month(cleaned)

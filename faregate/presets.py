@@ -30,9 +30,9 @@ FAMILY_DATASETS: dict[str, str] = {name: f"{name}_tripdata" for name in FAMILY_P
 LANDING_PATH_RE = r"^(yellow|green|fhv|fhvhv)_tripdata/[0-9]{4}/(0[1-9]|1[0-2])\.parquet$"
 MONTHLY_NAME_RE = r"^(yellow|green|fhv|fhvhv)_tripdata/[0-9]{4}/[0-9]{2}\.parquet$"
 
-# The month range used by the original cleaning notebook (day-month-year text).
-NOTEBOOK_START = "01-12-1959"
-NOTEBOOK_END = "01-10-2020"
+# The standard month range of the acquisition and cleaning jobs (day-month-year text).
+RANGE_START = "01-12-1959"
+RANGE_END = "01-10-2020"
 
 # Yellow-taxi target schema: name, type.  All fields are nullable.
 YELLOW_FIELDS: list[tuple[str, T.DataType]] = [
@@ -78,6 +78,6 @@ COMPUTED_TOTAL = "total_amount_computed"
 # A stored and a recomputed total agree when they differ by at most half a cent.
 TOTAL_TOLERANCE = 0.005
 
-# Default NULL-share threshold for dropping a column, and the one the cleaning notebook uses.
+# Default NULL-share threshold for dropping a column, and the one the cleaning job uses.
 DEFAULT_MAX_NULL_PCT = 25
-NOTEBOOK_MAX_NULL_PCT = 30
+CLEANING_MAX_NULL_PCT = 30
