@@ -1,8 +1,9 @@
 """Column expressions that find the ``href`` of every ``<a>`` element in HTML text.
 
 Everything here is a built-in Spark expression (regular expressions, higher-order
-array functions), so link extraction runs inside whole-stage code generation and
-never leaves the JVM.  Patterns use Java regex syntax.
+array functions), so link extraction never leaves the JVM: the page-level regular
+expressions are code-generated and only the small per-link decoding lambda is
+evaluated by the interpreter.  Patterns use Java regex syntax.
 
 The rules follow what an HTML parser reports for anchors:
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 NON_MARKUP_RE = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
 
 # One attribute inside a tag: group 1 is the name, group 2 the raw value (quotes kept).
+# Used by the reference statement that restates link extraction attribute by attribute.
 ATTRIBUTE_RE = r"""(?s)\s([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?"""
 
 # One anchor start tag that has an href: attributes before it are skipped whole (so an
