@@ -11,8 +11,9 @@ import logging
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregate.functions.numbers import exceeds_share, ratio_percent, share_percent
 from faregate.operators.schema import col
@@ -103,10 +104,8 @@ def drop_sparse_columns(
     return df.drop(*dropped) if dropped else df
 
 
-def _may_become_null(source, target) -> bool:
+def _may_become_null(source: T.DataType, target: T.DataType) -> bool:
     """Whether converting ``source`` to ``target`` can turn a value into NULL."""
-    from pyspark.sql import types as T
-
     if source == target or isinstance(target, T.StringType):
         return False
     if isinstance(target, (T.FloatType, T.DoubleType)) and isinstance(source, (T.NumericType,)):
@@ -120,7 +119,9 @@ def _may_become_null(source, target) -> bool:
     return True
 
 
-def metadata_null_counts(spark, paths, schema=None, lower: bool = True) -> list[tuple[str, int, int]]:
+def metadata_null_counts(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None, lower: bool = True
+) -> list[tuple[str, int, int]]:
     """``(column_name, null_count, row_count)`` for Parquet files, reading data only where metadata cannot tell.
 
     ``paths`` may name files or folders.  Row counts and NULL counts come from the
@@ -170,12 +171,14 @@ def metadata_null_counts(spark, paths, schema=None, lower: bool = True) -> list[
     return [(c, int(scanned[c] if c in scanned else meta_rows[c]["null_count"]), int(total)) for c in raw.columns]
 
 
-def counts_frame(spark, counts: Sequence[tuple[str, int, int]]) -> DataFrame:
+def counts_frame(spark: SparkSession, counts: Sequence[tuple[str, int, int]]) -> DataFrame:
     """A small ``(column_name, null_count, row_count)`` table from collected counts."""
     return spark.createDataFrame(list(counts), "column_name string, null_count bigint, row_count bigint")
 
 
-def metadata_null_profile(spark, paths, schema=None, lower: bool = True) -> DataFrame:
+def metadata_null_profile(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None, lower: bool = True
+) -> DataFrame:
     """NULL count and unrounded share per column from :func:`metadata_null_counts`.
 
     Columns: ``column_name, null_count, row_count, null_pct`` (0 for no rows).

@@ -77,7 +77,7 @@ def plan_ingest(
 
 def ingest_dataset(
     pages: DataFrame,
-    existing: DataFrame,
+    existing: DataFrame | None,
     patterns: str | Sequence[str],
     start: str | _dt.date,
     end: str | _dt.date,
@@ -91,9 +91,14 @@ def ingest_dataset(
     The plan is written next to the outcomes (``outcomes_path + "_plan"``; neither may
     exist yet) before landing, so the status reported is the one the transfers were
     chosen from.  Failed transfers are recorded and the
-    others finish; with ``raise_on_failure`` the call then raises.
+    others finish; with ``raise_on_failure`` the call then raises.  With ``existing``
+    left as ``None`` the landing area under ``root`` is listed.
     """
     spark = pages.sparkSession
+    if existing is None:
+        from faregate.sources.landing import list_landing
+
+        existing = list_landing(spark, root)
     plan = plan_ingest(pages, existing, patterns, start, end)
     plan_path = outcomes_path.rstrip("/") + "_plan"
     plan.write.parquet(plan_path)

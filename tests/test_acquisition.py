@@ -122,7 +122,7 @@ def test_second_ingest_moves_nothing(spark, small_dir, scratch):
     html = "".join(f'<a href="yellow_tripdata_2020-{m}.parquet">{m}</a>' for m in ("01", "02", "03", "04"))
     pages = spark.createDataFrame([(1, "file://" + source + "/index.html", html)], "page_id long, url string, html string")
     root = os.path.join(scratch, "landing")
-    first = ingest_dataset(pages, list_landing(spark, root), presets.YELLOW_PATTERN, "01-01-2020", "01-03-2020",
+    first = ingest_dataset(pages, None, presets.YELLOW_PATTERN, "01-01-2020", "01-03-2020",
                            root, os.path.join(scratch, "run1"), raise_on_failure=False)
     assert {r["rel_path"]: r["status"] for r in first.plan.collect()} == {
         "yellow_tripdata/2020/01.parquet": "missing", "yellow_tripdata/2020/02.parquet": "missing",
