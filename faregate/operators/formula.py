@@ -59,7 +59,7 @@ def subsets_in_order(names: Sequence[str]) -> list[tuple[int, ...]]:
 
 
 def _subset_match_counts(group: str, subsets: list[tuple[int, ...]], k: int, tolerance: float):
-    """Per Arrow batch: row count and, per subset, rows whose target equals the subset's sum."""
+    """Per Arrow batch: per group, the row count and, per subset, the rows whose target equals its sum."""
 
     def count(batches):
         import numpy as np
@@ -68,19 +68,19 @@ def _subset_match_counts(group: str, subsets: list[tuple[int, ...]], k: int, tol
         for batch in batches:
             if batch.empty:
                 continue
+            codes, keys = pd.factorize(batch[group], use_na_sentinel=False)
+            n_groups = len(keys)
             y = batch["__y"].to_numpy(dtype="float64", na_value=np.nan)
             terms = [batch[f"__t{i}"].to_numpy(dtype="float64", na_value=np.nan) for i in range(k)]
+            out = {group: keys, "n_rows": np.bincount(codes, minlength=n_groups).astype(np.int64)}
             sums: dict[tuple[int, ...], np.ndarray] = {}
-            hits = np.empty((len(batch), len(subsets)), dtype=np.int64)
             for j, subset in enumerate(subsets):
                 total = terms[subset[0]] if len(subset) == 1 else sums[subset[:-1]] + terms[subset[-1]]
                 sums[subset] = total
                 with np.errstate(invalid="ignore"):
-                    hits[:, j] = np.abs(y - total) <= tolerance
-            frame = pd.DataFrame(hits, columns=[f"m{j}" for j in range(len(subsets))])
-            frame.insert(0, "n_rows", 1)
-            frame.insert(0, group, batch[group].to_numpy())
-            yield frame.groupby(group, dropna=False, sort=False).sum().reset_index()
+                    hit = np.abs(y - total) <= tolerance
+                out[f"m{j}"] = np.bincount(codes, weights=hit, minlength=n_groups).astype(np.int64)
+            yield pd.DataFrame(out)
 
     return count
 
