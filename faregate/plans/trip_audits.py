@@ -53,6 +53,25 @@ def trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file and broken rule: the quarantined rows and the file's row count.
+
+    Shows which months a quarantine decision is driven by; one aggregate over the raw
+    trips (partial per partition), grouped by file and first broken rule.
+    """
+    from faregate.operators.trips import first_broken_rule
+
+    trips = load(spark, tables_dir, YELLOW)
+    reason = first_broken_rule(trip_rules("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    per_file = trips.select("source_path", reason.alias("reason")).groupBy("source_path", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    totals = per_file.groupBy("source_path").agg(F.sum("n_rows").cast("bigint").alias("file_rows"))
+    return per_file.filter(F.col("reason").isNotNull()).join(totals, "source_path").select(
+        "source_path", "reason", "n_rows", "file_rows"
+    )
+
+
 def approx_difference_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment type, the exact mismatch count and approximate quantiles of ``|difference|``.
 
@@ -136,3 +155,17 @@ SELECT * FROM (
   FROM yellow_trips)
 WHERE reason IS NOT NULL
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH tagged AS (
+  SELECT source_path,
+         CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'dropoff_before_pickup'
+              WHEN ({_SIDE}) IS NOT NULL THEN 'outside_file_month'
+              WHEN lower(trip_distance::VARCHAR) LIKE '%nan' OR trip_distance < 0 THEN 'bad_distance' END AS reason
+  FROM yellow_trips),
+totals AS (SELECT source_path, count(*)::BIGINT AS file_rows FROM tagged GROUP BY source_path)
+SELECT t.source_path, t.reason, count(*)::BIGINT AS n_rows, any_value(totals.file_rows) AS file_rows
+FROM tagged t JOIN totals USING (source_path)
+WHERE t.reason IS NOT NULL
+GROUP BY t.source_path, t.reason
+"""
