@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faregate import presets
 from faregate.operators.formula import best_subset_per_group, least_squares_weights
-from faregate.operators.trips import copy_report, count_copies, month_side, split_by_rules, trip_rules
+from faregate.operators.trips import copy_report, count_copies, month_side, trip_rules
 from faregate.plans.cleaning import YELLOW, YELLOW_RAW_COLUMNS, conformed_yellow, reconciled_yellow
 from faregate.sources.tables import load
 from faregate.workspace import run_dir
@@ -35,16 +35,25 @@ def late_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_trips(trips: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Split yellow trips by the basic record rules and write both parts as tables.
+    """Split yellow trips by the basic record rules and write both parts as tables in one pass.
 
-    Returns ``(kept, quarantined)`` read back from ``out_dir/kept`` and
-    ``out_dir/quarantined`` (new folders); together they hold every input row exactly once.
+    Every row is tagged with the first rule it breaks and written once, partitioned by
+    outcome, so ``out_dir/outcome=kept`` and ``out_dir/outcome=quarantined`` are the two
+    tables (``out_dir`` must be new).  Returns ``(kept, quarantined)`` read back;
+    together they hold every input row exactly once.
     """
-    kept, quarantined = split_by_rules(trips, trip_rules("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    from faregate.operators.trips import first_broken_rule
+
     spark = trips.sparkSession
-    kept.write.parquet(f"{out_dir}/kept")
-    quarantined.write.parquet(f"{out_dir}/quarantined")
-    return spark.read.parquet(f"{out_dir}/kept"), spark.read.parquet(f"{out_dir}/quarantined")
+    reason = first_broken_rule(trip_rules("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    tagged = trips.withColumn("reason", reason).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined"))
+    )
+    tagged.write.partitionBy("outcome").parquet(out_dir)
+    stored = spark.read.schema(tagged.schema).parquet(out_dir)
+    kept = stored.filter(F.col("outcome") == "kept").drop("outcome", "reason")
+    quarantined = stored.filter(F.col("outcome") == "quarantined").drop("outcome")
+    return kept, quarantined
 
 
 def trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,3 +165,15 @@ def test_hourly_pickups_count_every_closed_hour(spark, small_dir):
     assert len(out) > 0
     for r in out.itertuples():
         assert r.n_pickups == hours[pd.Timestamp(r.hour_start).tz_localize(None)]
+
+
+def test_quarantine_tables_partition_the_input(spark, small_dir, scratch):
+    from faregate.plans.trip_audits import quarantine_trips
+
+    trips = spark.read.parquet(os.path.join(small_dir, "yellow_trips.parquet"))
+    kept, quarantined = quarantine_trips(trips, os.path.join(scratch, "q"))
+    assert kept.columns == trips.columns and quarantined.columns == trips.columns + ["reason"]
+    together = kept.unionByName(quarantined.drop("reason"))
+    assert together.exceptAll(trips).count() == 0 and trips.exceptAll(together).count() == 0
+    empty_kept, empty_quarantined = quarantine_trips(trips.limit(0), os.path.join(scratch, "empty"))
+    assert empty_kept.count() == 0 and empty_quarantined.count() == 0
