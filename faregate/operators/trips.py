@@ -61,7 +61,12 @@ def trip_rules(pickup: str, dropoff: str, distance: str = "trip_distance", path:
 
 
 def split_by_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into ``(kept, quarantined)``; quarantined rows carry ``reason``, the first rule broken."""
+    """Split rows into ``(kept, quarantined)``; quarantined rows carry ``reason``, the first rule broken.
+
+    Both results are lazy views of the same input, so using both reads it twice; to
+    store both in one pass, write the tagged rows partitioned by outcome (as the trip
+    quarantine job does).
+    """
     tagged = df.withColumn("reason", first_broken_rule(rules))
     kept = tagged.filter(F.col("reason").isNull()).drop("reason")
     quarantined = tagged.filter(F.col("reason").isNotNull())
