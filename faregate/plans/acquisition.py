@@ -26,6 +26,7 @@ from faregate.functions.html import ATTRIBUTE_RE, NON_MARKUP_RE
 from faregate.operators.links import extract_links, filter_links, parse_file_refs
 from faregate.operators.manifest import (
     build_manifest,
+    classify_landed,
     filter_months,
     missing_files as anti_join_landed,
     month_gaps,
@@ -332,14 +333,7 @@ def orphan_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_inventory_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every landing-area entry: ok, empty, partial or bad_name."""
-    path = F.col("rel_path")
-    kind = (
-        F.when(path.endswith(".part"), F.lit("partial"))
-        .when(~path.rlike(presets.LANDING_PATH_RE), F.lit("bad_name"))
-        .when(F.col("size_bytes") == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
-    return landed(spark, tables_dir).select("rel_path", "size_bytes", kind.alias("kind"))
+    return classify_landed(landed(spark, tables_dir), presets.LANDING_PATH_RE)
 
 
 def approx_distinct_hrefs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,20 @@ def test_fetch_pages_records_html_and_errors(spark, scratch):
     assert ok["http_status"] == 200 and ok["html"].startswith("<a href") and ok["error"] is None
     bad = rows["file://" + os.path.join(scratch, "gone.html")]
     assert bad["html"] is None and bad["error"]
+
+
+def test_classify_a_real_listing(spark, scratch):
+    from faregate.operators.manifest import classify_landed
+    from faregate.sources.landing import list_landing
+
+    root = os.path.join(scratch, "area")
+    for rel, size in (("yellow_tripdata/2020/01.parquet", 3), ("yellow_tripdata/2020/02.parquet", 0),
+                      ("green_tripdata/2020/3.parquet", 3), ("fhv_tripdata/2020/04.parquet.part", 3),
+                      ("fhvhv_tripdata/2020/13.parquet", 3)):
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(b"x" * size)
+    kinds = {r["rel_path"]: r["kind"] for r in classify_landed(list_landing(spark, root), presets.LANDING_PATH_RE).collect()}
+    assert kinds == {"yellow_tripdata/2020/01.parquet": "ok", "yellow_tripdata/2020/02.parquet": "empty",
+                     "green_tripdata/2020/3.parquet": "bad_name", "fhv_tripdata/2020/04.parquet.part": "partial",
+                     "fhvhv_tripdata/2020/13.parquet": "bad_name"}
