@@ -42,3 +42,32 @@ def test_file_month(spark):
     )
     got = [r[0] for r in df.select(file_month(df["p"])).collect()]
     assert got == [dt.date(2021, 3, 1), None, None]
+
+
+def _python_dmy(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", text):
+        return None
+    day, month, year = (int(p) for p in text.split("-"))
+    try:
+        return dt.date(year, month, day) if year > 0 else None
+    except ValueError:
+        return None
+
+
+def test_parse_dmy_matches_python_on_random_texts(spark):
+    import random
+
+    rng = random.Random(17)
+    texts = []
+    for _ in range(400):
+        day = str(rng.randint(0, 32)).zfill(rng.choice([1, 2]))
+        month = str(rng.randint(0, 13)).zfill(rng.choice([1, 2]))
+        year = rng.choice(["2020", "2021", "1900", "2000", "2023", "0000", "20", "02024"])
+        sep = rng.choice(["-", "-", "-", "/"])
+        pad = rng.choice(["", "", "", " "])
+        texts.append(f"{pad}{day}{sep}{month}{sep}{year}")
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    got = [r[0] for r in df.select(parse_dmy(df["raw"])).collect()]
+    assert got == [_python_dmy(t) for t in texts]
