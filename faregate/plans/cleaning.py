@@ -603,3 +603,32 @@ UNION ALL
 SELECT table_name, column_name, source_type, NULL AS target_type, 'extra' AS status
 FROM cols WHERE column_name NOT IN (SELECT column_name FROM target)
 """
+
+
+def _cast_loss_sql() -> str:
+    """DuckDB: per converted column, values the conversion empties (NaN or out-of-range to int)."""
+    parts = []
+    for table, columns in (("yellow_trips", YELLOW_RAW_COLUMNS), ("yellow_trips_early", YELLOW_EARLY_RAW_COLUMNS)):
+        for column in columns:
+            lost = (
+                f"count(*) FILTER (WHERE \"{column}\" IS NOT NULL AND "
+                f"(SELECT target_type FROM target WHERE column_name = '{column.lower()}') = 'int' AND "
+                f"TRY_CAST(trunc(TRY_CAST(\"{column}\" AS DOUBLE)) AS INTEGER) IS NULL)"
+            )
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column.lower()}' AS column_name, ({lost})::BIGINT AS n_lost, "
+                f"count(*)::BIGINT AS n_rows FROM {table}"
+            )
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH target AS (SELECT DISTINCT lower(field_name) AS column_name, field_type AS target_type
+                FROM target_fields WHERE schema_name = 'yellow_tripdata'),
+losses AS ({body}),
+report AS ({SCHEMA_CONFORMANCE_REPORT_SQL})
+SELECT l.table_name, l.column_name, l.n_lost, l.n_rows
+FROM losses l JOIN report r ON r.table_name = l.table_name AND r.column_name = l.column_name
+WHERE r.status = 'converted'
+"""
+
+
+CAST_LOSS_REPORT_SQL = _cast_loss_sql()
