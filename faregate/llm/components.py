@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,18 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         moved = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
     return moved.where("a != b").distinct()
+
+
+def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest reachable index of each of ``n`` items linked by the pairs ``a``, ``b``."""
+    low = np.arange(n)
+    while True:
+        new = low.copy()
+        reach = np.minimum(low[a], low[b])
+        for end in (a, b, low[a], low[b]):
+            np.minimum.at(new, end, reach)
+        while not np.array_equal(new, new[new]):
+            new = new[new]
+        if np.array_equal(new, low):
+            return low
+        low = new

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm.components import connected_components
+from faregate.llm.components import connected_components, smallest_reachable
 from faregate.llm.shared import stored, table
 
 SHINGLE_WORDS = 4
@@ -160,21 +160,6 @@ def _signatures(prints: DataFrame, parts: list[tuple[list[int], int]]) -> DataFr
     return prints.select("fingerprint", F.explode(F.concat(*rows)).alias("s")).select("fingerprint", "s.*")
 
 
-def _smallest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest reachable index of each of ``n`` items linked by the pairs ``a``, ``b``."""
-    low = np.arange(n)
-    while True:
-        new = low.copy()
-        reach = np.minimum(low[a], low[b])
-        for end in (a, b, low[a], low[b]):
-            np.minimum.at(new, end, reach)
-        while not np.array_equal(new, new[new]):
-            new = new[new]
-        if np.array_equal(new, low):
-            return low
-        low = new
-
-
 def _links_in_cell(cell: pd.DataFrame, max_distance: int) -> pd.DataFrame:
     """Compare the fingerprints of each list and link every one to the smallest it reaches there."""
     cell = cell.sort_values(["part", "value", "visits", "fingerprint"], ignore_index=True)
@@ -196,7 +181,7 @@ def _links_in_cell(cell: pd.DataFrame, max_distance: int) -> pd.DataFrame:
         near = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
         a, b = a[near], b[near]
         linked = np.flatnonzero(low != np.arange(len(cell)))
-        low = _smallest(len(cell), np.concatenate([a, linked]), np.concatenate([b, low[linked]]))
+        low = smallest_reachable(len(cell), np.concatenate([a, linked]), np.concatenate([b, low[linked]]))
         todo = todo[len(now):]
     moved = prints != prints[low]
     out = pd.DataFrame({"a": prints[moved].view(np.int64), "b": prints[low[moved]].view(np.int64)})
