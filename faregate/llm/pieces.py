@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import islice
+from itertools import chain, islice
 from math import log
 
 import numpy as np
@@ -31,7 +32,8 @@ UNIT = 1_000_000
 #: pieces: runs of letters and of other characters with the spaces before them, or cuts at spaces only.
 _CUTS = (re.compile(r" *[^\W\d_¹²³¼½¾]+| *(?:[^\w ]|[\d_¹²³¼½¾])+| +"), re.compile(" *[^ ]+| +"))
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
-#: Words whose segmentations a worker remembers.
+#: Texts whose words are looked up together, and words that a worker remembers.
+TEXTS_AT_ONCE = 500
 REMEMBERED_WORDS = 300_000
 
 _IDS = pa.list_(pa.int32())
@@ -75,7 +77,8 @@ class Lattice:
         self.words_of = fitting[0].findall
         #: Pieces by text, and an empty entry for every text that only ends a piece.
         self.endings = {p[i:]: () for p in self.pieces for i in range(len(p))} | self.pieces
-        self.word = lru_cache(maxsize=REMEMBERED_WORDS)(self._word)
+        self.known: dict[str, Word] = {}
+        self.passed, self.least, self.second, self.came = "", [0], [float("inf")], [(0, 0)]
         self.others = lru_cache(maxsize=REMEMBERED_WORDS // 10)(self._others)
 
     def _spelled(self, char: str) -> tuple[int, tuple[int, ...]]:
@@ -92,20 +95,32 @@ class Lattice:
         if text[end - 1] not in self.pieces:
             yield end - 1, *self._spelled(text[end - 1])
 
-    def forward(self, text: str) -> tuple[list[int], float, list[int]]:
-        """Viterbi pass: the least cost of every prefix, the second-least of all of ``text``, the best ids."""
-        get, pieces = self.endings.get, self.pieces
-        least, second, came = [0], [float("inf")], [(0, 0)]
-        for end in range(1, len(text) + 1):
+    def forward(self, text: str) -> tuple[int, float]:
+        """Viterbi pass: the least and the second-least cost of all of ``text``.
+
+        Leaves the least cost of every prefix in ``self.least`` and its last step in ``self.came``. What the
+        text before had in common with this one is not computed again, so sorted texts go fast.
+        """
+        get, pieces, before = self.endings.get, self.pieces, self.passed
+        least, second, came = self.least, self.second, self.came
+        same = 0
+        for x, y in zip(before, text):
+            if x != y:
+                break
+            same += 1
+        del least[same + 1:], second[same + 1:], came[same + 1:]
+        self.passed = text
+        for end in range(same + 1, len(text) + 1):
             low = next_low = float("inf")
             by = (0, 0)
             for start in range(end - 1, -1, -1):
                 if (found := get(text[start:end])) is None:
                     break
                 if found:
-                    cost = least[start] + found[0]
+                    more, piece = found
+                    cost = least[start] + more
                     if cost < low:
-                        next_low, low, by = min(low, second[start] + found[0]), cost, (start, found[1])
+                        next_low, low, by = min(low, second[start] + more), cost, (start, piece)
                     elif cost < next_low:
                         next_low = cost
             if text[end - 1] not in pieces:
@@ -118,16 +133,12 @@ class Lattice:
             least.append(low)
             second.append(next_low)
             came.append(by)
-        ids: list[int] = []
-        end = len(text)
-        while end:
-            end, piece = came[end]
-            ids += (piece,) if isinstance(piece, int) else piece[::-1]
-        return least, second[-1], ids[::-1]
+        return least[-1], second[-1]
 
     def best_first(self, text: str) -> Iterator[tuple[int, tuple[int, ...]]]:
         """A* from the end of ``text``: its segmentations ``(cost, ids)``, cheapest first."""
-        ahead = self.forward(text)[0]
+        self.forward(text)
+        ahead = list(self.least)
         heap, order, visits = [(ahead[-1], len(text), 0, 0, None)], 0, {}
         while heap:
             _, end, _, cost, tail = heappop(heap)
@@ -145,21 +156,39 @@ class Lattice:
                 order += 1
                 heappush(heap, (cost + more + ahead[start], start, order, cost + more, (ids_here, tail)))
 
-    def _word(self, text: str) -> Word:
-        costs, second, ids = self.forward(text)
-        return costs[-1], second - costs[-1], np.array(ids, np.int32).tobytes(), text
+    def learn(self, words: set[str]) -> None:
+        """Find the best segmentation of all ``words``; the others are forgotten once there are too many."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        for text in sorted(words.difference(self.known)):
+            cost, second = self.forward(text)
+            ids: list[int] = []
+            end = len(text)
+            while end:
+                end, piece = self.came[end]
+                ids += (piece,) if isinstance(piece, int) else piece[::-1]
+            ids.reverse()
+            self.known[text] = cost, second - cost, array("i", ids).tobytes(), text
 
     def _others(self, text: str) -> list[tuple[int, tuple[int, ...]]]:
         """The next-best segmentations of a word as (extra cost, ids)."""
-        least, _, best, _ = self.word(text)
+        least, _, best, _ = self.known[text]
         found = [(cost - least, ids) for cost, ids in islice(self.best_first(text), self.n_best)]
         return [x for x in found if np.array(x[1], np.int32).tobytes() != best][:self.n_best - 1]
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[dict]]:
-        """Ids of the best segmentation, and the ``n_best`` best ones as changes to it."""
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, list[dict]]]:
+        """For each text the ids of its best segmentation, and the ``n_best`` best ones as changes to it."""
+        out = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            cut = [self.words_of(" " + t) if t else [] for t in texts[start:start + TEXTS_AT_ONCE]]
+            self.learn(set(chain.from_iterable(cut)))
+            out += map(self._joined, cut)
+        return out
+
+    def _joined(self, text: list[str]) -> tuple[np.ndarray, list[dict]]:
         if not text:
             return np.empty(0, np.int32), [{"log_prob": 0.0, "changes": []}]
-        words = list(map(self.word, self.words_of(" " + text)))
+        words = list(map(self.known.__getitem__, text))
         costs, gaps, pieces, _ = zip(*words, strict=True)
         # Only the n - 1 words with the cheapest exchange can differ from the best in the n best texts.
         ranked: list[tuple[int, tuple[tuple[int, tuple[int, ...]], ...]]] = [(0, ())]
@@ -217,7 +246,7 @@ def encode(docs: DataFrame, *keep: str, text: str = "text", model_file: str | No
         lattice = _lattice(shared.value, n_best)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            done = [(None, None) if t is None else lattice.encode(t) for t in texts]
+            done = [(None, None) if t is None else d for t, d in zip(texts, lattice.encode(texts), strict=True)]
             equal = [None if t is None else lattice.decode(ids) == t for t, (ids, _) in zip(texts, done, strict=True)]
             results = [pa.array([d[0] for d in done], _IDS), pa.array([d[1] for d in done], _SEGMENTATIONS), pa.array(equal, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *results], names=schema.names)

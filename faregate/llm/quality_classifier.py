@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -27,12 +28,11 @@ ACCEPTED_SCORE = 0.7
 EVERY_TEXT, SAID_TWICE = 0, 1
 
 
-@lru_cache(maxsize=100_000)
-def word_features(word: bytes) -> np.ndarray:
-    """Features of one word: itself first, then its character n-grams of length 3 to 5."""
+def word_features(word: bytes) -> list[int]:
+    """Features of one word: itself first, then its character n-grams of length 3 and 4."""
     marked = b"<" + word[:100] + b">"
-    grams = {marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
-    return np.array([crc32(word), *map(crc32, sorted(grams))], np.int64) % (FEATURES - 2) + 2
+    grams = [marked[i:i + n] for n in (3, 4) for i in range(len(marked) - n + 1)]
+    return [h % (FEATURES - 2) + 2 for h in map(crc32, [word, *grams])]
 
 
 def pair_features(words: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Different features of a text and how often each occurs."""
     words = [word_features(w) for w in (text or "").encode("utf-8", "replace").split()]
     pairs = pair_features(np.array([w[0] for w in words], np.int64)) if words else np.empty(0, np.int64)
-    return np.unique(np.concatenate([[EVERY_TEXT], *words, pairs]).astype(np.int64), return_counts=True)
+    return np.unique(np.concatenate([[EVERY_TEXT], list(chain.from_iterable(words)), pairs]).astype(np.int64), return_counts=True)
 
 
 def fit(texts: list[str | None], labels: list[int], epochs: int = 5, rate: float = 20.0, seed: int = 1) -> np.ndarray:
@@ -73,12 +73,12 @@ class Scorer:
     """Scores texts with fitted feature weights; remembers frequent words."""
 
     def __init__(self, weights: np.ndarray) -> None:
-        self.weights = weights
+        self.weights, self.weight_of = weights, weights.tolist().__getitem__
         self.word = lru_cache(maxsize=200_000)(self._word)
 
     def _word(self, word: bytes) -> tuple[float, int, int]:
         features = word_features(word)
-        return float(self.weights[features].sum()), len(features), int(features[0])
+        return sum(map(self.weight_of, features)), len(features), features[0]
 
     def __call__(self, text: str | None) -> float:
         total, n = float(self.weights[EVERY_TEXT]), 1

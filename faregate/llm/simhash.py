@@ -9,14 +9,14 @@ look-ups, so the number of parts and the allowances follow from the counts of th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
-from math import ceil, comb
+from math import ceil, comb, inf
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm.components import connected_components, smallest_reachable
@@ -28,6 +28,8 @@ SEED = 42
 
 #: Relative cost of one signature row (shuffled and sorted) and of one compared pair.
 ROW_COST, PAIR_COST = 1000.0, 2.0
+#: Values of one part that a fingerprint is looked up under, at most.
+MOST_LOOKUPS = 3_000
 #: Signatures compared in one task, and the largest list compared pair by pair.
 CELL_ROWS = 50_000
 
@@ -112,7 +114,9 @@ def allot(n: int, share: np.ndarray, groups: list[list[int]], max_distance: int)
         chance = np.cumsum(apart)
         costs = {-1: 0.0}
         for t in range(min(max_distance, len(group)) + 1):
-            looked_up = 1 + sum(comb(len(group), k) for k in range(1, t + 1))
+            looked_up = sum(comb(len(group), k) for k in range(t + 1))
+            if looked_up > MOST_LOOKUPS:
+                break
             costs[t] = ROW_COST * n * looked_up + PAIR_COST * n * n / 2 * chance[t]
         options.append(costs)
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
@@ -123,12 +127,13 @@ def allot(n: int, share: np.ndarray, groups: list[list[int]], max_distance: int)
                 if total + t not in reached or cost + more < reached[total + t][0]:
                     reached[total + t] = (cost + more, [*chosen, t])
         best = reached
-    return best[max_distance - len(groups) + 1]
+    return best.get(max_distance - len(groups) + 1, (inf, [-1] * len(groups)))
 
 
 def plan_parts(n: int, together: np.ndarray, max_distance: int) -> list[tuple[list[int], int]]:
     """The cheapest split of the bits: ``(bits, allowance)`` of every part that is searched."""
-    share = np.diag(together) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(together) / n
     plans = []
     for parts in range(1, max_distance + 2):
         groups = group_bits(n, together, parts)
@@ -143,20 +148,23 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >= 1 << 63 else mask
 
 
-def _flips(bits: list[int], most: int) -> list[int]:
-    return [_signed(sum(1 << b for b in c)) for k in range(1, most + 1) for c in combinations(bits, k)]
+def _flips(bits: Iterable[int], least: int, most: int) -> list[int]:
+    """All masks of at least ``least`` and at most ``most`` of the bits."""
+    return [_signed(sum(1 << b for b in c)) for k in range(least, most + 1) for c in combinations(bits, k)]
 
 
 def _signatures(prints: DataFrame, parts: list[tuple[list[int], int]]) -> DataFrame:
     """Every fingerprint under its own value of each part, and as a visitor under the allowed others."""
+    def listed(part: int, value: Column, flips: list[int], visits: bool) -> Column:
+        return F.transform(F.array(*map(F.lit, flips)), lambda f: F.struct(
+            F.lit(part).alias("part"), value.bitwiseXOR(f.cast("long")).alias("value"), F.lit(visits).alias("visits")))
+
     rows = []
     for i, (bits, allowance) in enumerate(parts):
         value = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))))
-        rows.append(F.array(F.struct(F.lit(i).alias("part"), value.alias("value"), F.lit(False).alias("visits"))))
-        if flips := _flips(bits, allowance):
-            rows.append(F.transform(
-                F.array(*map(F.lit, flips)),
-                lambda f, i=i, value=value: F.struct(F.lit(i).alias("part"), value.bitwiseXOR(f).alias("value"), F.lit(True).alias("visits"))))
+        rows.append(listed(i, value, [0], visits=False))
+        if flips := _flips(bits, 1, allowance):
+            rows.append(listed(i, value, flips, visits=True))
     return prints.select("fingerprint", F.explode(F.concat(*rows)).alias("s")).select("fingerprint", "s.*")
 
 
@@ -194,12 +202,15 @@ def _links_by_midpoint(prints: DataFrame, max_distance: int) -> DataFrame:
     Two fingerprints within the distance have a point halfway. Each is listed under all points
     around it, and linked to the smallest one listed there from half the distance.
     """
-    near, far = max_distance // 2, max_distance - max_distance // 2
-    around = prints.select("fingerprint", F.explode(F.concat(
-        F.array(F.struct(F.lit(0).cast("long").alias("flip"), F.lit(True).alias("near"))),
-        *(F.transform(F.array(*map(F.lit, [_signed(sum(1 << b for b in c)) for c in combinations(range(64), k)])),
-                      lambda f, k=k: F.struct(f.alias("flip"), F.lit(k <= near).alias("near"))) for k in range(1, far + 1)),
-    )).alias("s")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("s.flip")).alias("point"), "s.near")
+    def points(flips: list[int], near: bool) -> Column:
+        return F.transform(F.array(*map(F.lit, flips)), lambda f: F.struct(
+            F.col("fingerprint").bitwiseXOR(f.cast("long")).alias("point"), F.lit(near).alias("near")))
+
+    half, rest = max_distance // 2, max_distance - max_distance // 2
+    every = [points(_flips(range(64), 0, half), near=True)]
+    if rest > half:
+        every.append(points(_flips(range(64), rest, rest), near=False))
+    around = prints.select("fingerprint", F.explode(F.concat(*every)).alias("s")).select("fingerprint", "s.*")
     centres = around.where("near").groupBy("point").agg(F.min("fingerprint").alias("low"))
     return around.join(centres, "point").where("fingerprint != low").select(
         F.col("fingerprint").alias("a"), F.col("low").alias("b")).distinct()
