@@ -1,5 +1,6 @@
 """Streams resume without losing or doubling rows; monthly tables replace months, never double them."""
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -64,3 +65,32 @@ def test_stream_jobs_resume_to_the_same_result(spark, small_dir):
     ids = [r["request_id"] for r in intake.collect()]
     assert len(ids) == len(set(ids))
     assert sorted(ids) == sorted(r["request_id"] for r in stream_request_intake(spark, small_dir).collect())
+
+
+def test_streams_read_folders_and_files_added_between_runs(spark, scratch):
+    from faregate.streaming.jobs import stream_dedup_trips, stream_hourly_pickups_watermark
+
+    folder = os.path.join(scratch, "yellow_trips.parquet")
+
+    def arrive(rows):
+        spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, source_path string, fee double").coalesce(1).write.mode(
+            "append").parquet(folder)
+
+    path, day = "yellow_tripdata/2020/01.parquet", dt.datetime(2020, 1, 3, 5)
+    arrive([(day, path, 0.0), (dt.datetime(2038, 1, 1), path, 1.0)])
+    state = os.path.join(scratch, "state")
+    assert stream_dedup_trips(spark, scratch, state).count() == 2
+    assert stream_hourly_pickups_watermark(spark, scratch, state_dir=state).count() == 0
+    arrive([(day, path, -0.0), (day + dt.timedelta(hours=30), path, float("nan"))])
+    assert stream_dedup_trips(spark, scratch, state).count() == 3
+    hours = stream_hourly_pickups_watermark(spark, scratch, state_dir=state).collect()
+    assert [(r.hour_start, r.n_pickups) for r in hours] == [(day, 2)]
+
+
+def test_null_counts_include_files_without_the_column(spark, scratch):
+    from faregate.operators.quality import metadata_null_counts
+
+    paths = [os.path.join(scratch, "a.parquet"), os.path.join(scratch, "b.parquet")]
+    pq.write_table(pa.table({"id": [1, 2], "fee": [1.0, None]}), paths[0])
+    pq.write_table(pa.table({"id": [3, 4, 5]}), paths[1])
+    assert dict((c, (n, rows)) for c, n, rows in metadata_null_counts(spark, paths)) == {"id": (0, 5), "fee": (4, 5)}
