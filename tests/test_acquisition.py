@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 
 from faregate import presets
@@ -79,7 +80,7 @@ def test_landing_copies_bytes_atomically_and_reruns_nothing(spark, small_dir, sc
             ("green_tripdata/2020/02.parquet", "file://" + src[1]),
             ("fhv_tripdata/2020/03.parquet", "file://" + os.path.join(scratch, "missing.parquet"))]
     manifest = spark.createDataFrame(rows, "rel_path string, source_url string")
-    out = {r["rel_path"]: r["status"] for r in land_and_record(manifest, root, os.path.join(scratch, "o1")).collect()}
+    out = {r["rel_path"]: r["status"] for r in land_and_record(manifest, root, os.path.join(scratch, "o1"), schemes=("file",)).collect()}
     assert out == {"yellow_tripdata/2020/01.parquet": "landed", "green_tripdata/2020/02.parquet": "landed",
                    "fhv_tripdata/2020/03.parquet": "failed"}
     for (rel, url) in rows[:2]:
@@ -87,12 +88,12 @@ def test_landing_copies_bytes_atomically_and_reruns_nothing(spark, small_dir, sc
             assert a.read() == b.read()
     leftovers = [f for _, _, files in os.walk(root) for f in files if ".part" in f]
     assert leftovers == [] and not os.path.exists(os.path.join(root, rows[2][0]))
-    again = {r["rel_path"]: r["status"] for r in land_and_record(manifest, root, os.path.join(scratch, "o2")).collect()}
+    again = {r["rel_path"]: r["status"] for r in land_and_record(manifest, root, os.path.join(scratch, "o2"), schemes=("file",)).collect()}
     assert again["yellow_tripdata/2020/01.parquet"] == "present" and again["fhv_tripdata/2020/03.parquet"] == "failed"
     open(os.path.join(root, rows[0][0]), "wb").close()
-    third = {r["rel_path"]: r["status"] for r in land_and_record(manifest, root, os.path.join(scratch, "o3")).collect()}
+    third = {r["rel_path"]: r["status"] for r in land_and_record(manifest, root, os.path.join(scratch, "o3"), schemes=("file",)).collect()}
     assert third["yellow_tripdata/2020/01.parquet"] == "landed"
-    rounds = retry_landing(manifest, root, os.path.join(scratch, "rounds"), max_rounds=2).collect()
+    rounds = retry_landing(manifest, root, os.path.join(scratch, "rounds"), max_rounds=2, schemes=("file",)).collect()
     assert {r["rel_path"]: (r["status"], r["rounds"]) for r in rounds}["fhv_tripdata/2020/03.parquet"] == ("failed", 2)
 
 
@@ -123,7 +124,7 @@ def test_second_ingest_moves_nothing(spark, small_dir, scratch):
     pages = spark.createDataFrame([(1, "file://" + source + "/index.html", html)], "page_id long, url string, html string")
     root = os.path.join(scratch, "landing")
     first = ingest_dataset(pages, None, presets.YELLOW_PATTERN, "01-01-2020", "01-03-2020",
-                           root, os.path.join(scratch, "run1"), raise_on_failure=False)
+                           root, os.path.join(scratch, "run1"), raise_on_failure=False, schemes=("file",))
     assert {r["rel_path"]: r["status"] for r in first.plan.collect()} == {
         "yellow_tripdata/2020/01.parquet": "missing", "yellow_tripdata/2020/02.parquet": "missing",
         "yellow_tripdata/2020/03.parquet": "missing", "yellow_tripdata/2020/04.parquet": "out_of_range"}
@@ -170,3 +171,21 @@ def test_classify_a_real_listing(spark, scratch):
     assert kinds == {"yellow_tripdata/2020/01.parquet": "ok", "yellow_tripdata/2020/02.parquet": "empty",
                      "green_tripdata/2020/3.parquet": "bad_name", "fhv_tripdata/2020/04.parquet.part": "partial",
                      "fhvhv_tripdata/2020/13.parquet": "bad_name"}
+
+
+def test_short_bodies_and_other_schemes_are_not_landed(spark, scratch, monkeypatch):
+    import io
+    import urllib.request
+
+    from faregate.operators.transfer import _land_batches
+
+    class Answer(io.BytesIO):
+        status = 200
+        headers = {"Content-Length": "1000"}
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Answer(b"only a part"))
+    rows = pd.DataFrame({"rel_path": ["a.parquet", "b.parquet"], "source_url": ["https://host/a.parquet", "file:///etc/hostname"]})
+    (out,) = _land_batches(scratch, 1.0, True, ("http", "https"))([rows])
+    assert list(out["status"]) == ["failed", "failed"] and os.listdir(scratch) == []
+    with pytest.raises(ValueError):
+        land_and_record(spark.createDataFrame(rows), "hdfs://namenode/landing", os.path.join(scratch, "o"))
