@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from faregate.functions.dates import first_of_month
 from faregate.functions.html import anchor_hrefs
 from faregate.operators.schema import col
-from faregate.operators.spread import spread_if_narrow
 
 
 def _patterns(patterns: str | Sequence[str]) -> list[str]:
@@ -33,10 +32,10 @@ def extract_links(
 
     Pages with NULL html give no rows; repeated links stay; values are neither trimmed
     nor resolved against the page URL.  Scanning HTML is CPU-bound while a table of
-    pages is small on disk, so a batch input read as fewer partitions than the cluster's
-    parallelism (or ``partitions``) is first spread by a hash of the kept columns.
+    pages is small on disk; ``partitions`` first spreads it by a hash of the kept columns.
     """
-    pages = spread_if_narrow(pages, partitions, tuple(keep))
+    if partitions:
+        pages = pages.repartition(partitions, *[col(k) for k in keep])
     return pages.select(*[col(k) for k in keep], F.posexplode(anchor_hrefs(col(html))).alias("pos", "href"))
 
 

@@ -144,7 +144,7 @@ def metadata_null_counts(
         footers = footers.withColumn("column_name", F.lower("column_name"))
     meta = footers.groupBy("column_name").agg(
         F.sum("null_count").alias("null_count"),
-        F.sum("row_count").alias("row_count"),
+        F.sum("row_count").alias("row_count"),  # of the files that have the column; elsewhere it is NULL
         F.min(F.col("exact").cast("int")).alias("exact"),
     )
     meta_rows = {r["column_name"]: r for r in meta.collect()}
@@ -155,7 +155,7 @@ def metadata_null_counts(
                 targets[item["column_name"]] = item
     scan = [c for c in raw.columns if c in targets or c not in meta_rows or not meta_rows[c]["exact"]]
     scanned = {}
-    total = None
+    total = footers.groupBy("path").agg(F.max("row_count").alias("n")).agg(F.sum("n")).first()[0] or 0
     if scan:
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for i, c in enumerate(scan):
@@ -165,10 +165,10 @@ def metadata_null_counts(
             aggs.append((F.count(F.lit(1)) - F.count(value)).alias(f"__n{i}"))
         first = raw.select(*[col(c) for c in scan]).agg(*aggs).first()
         scanned = {c: first[f"__n{i}"] for i, c in enumerate(scan)}
-        total = first["__rows"]
-    if total is None:
-        total = next(iter(meta_rows.values()))["row_count"] if meta_rows else 0
-    return [(c, int(scanned[c] if c in scanned else meta_rows[c]["null_count"]), int(total)) for c in raw.columns]
+    absent = {c: total - r["row_count"] for c, r in meta_rows.items()}
+    return [
+        (c, int(scanned[c] if c in scanned else meta_rows[c]["null_count"] + absent[c]), int(total)) for c in raw.columns
+    ]
 
 
 def counts_frame(spark: SparkSession, counts: Sequence[tuple[str, int, int]]) -> DataFrame:

@@ -7,7 +7,6 @@ import random
 from pyspark.sql import functions as F
 
 from faregate.operators.schema import cast_columns
-from faregate.operators.spread import spread_if_narrow
 from faregate.operators.trips import month_side
 
 
@@ -41,11 +40,3 @@ def test_month_boundaries(spark):
     df = spark.createDataFrame(rows, "ts timestamp_ntz, source_path string")
     got = [r[0] for r in df.select(month_side(F.col("ts"), F.col("source_path"))).collect()]
     assert got == [None, "before", None, "after", None, "after", None]
-
-
-def test_spread_only_narrow_inputs(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert spread_if_narrow(narrow, partitions=4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread_if_narrow(wide, partitions=4) is wide
-    assert sorted(r[0] for r in spread_if_narrow(narrow, partitions=4).collect()) == list(range(100))
