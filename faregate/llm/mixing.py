@@ -143,4 +143,5 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document the mix takes, in training order; documents it leaves out come last."""
     plan = plan_mix(table(spark, tables_dir, "documents"), "doc_id")
-    return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    # All documents left out share the position null; the id deals them to many tasks.
+    return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
