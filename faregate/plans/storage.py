@@ -1,26 +1,28 @@
 """Storing cleaned trips as tables that can be rewritten one month at a time.
 
-Both tables are partitioned by month and written with *dynamic* partition overwrite:
-a write replaces exactly the partitions (months) present in the data written and
-leaves every other month as it was, so re-running a job, or delivering a month again,
-never doubles or loses a month.  Rows are shuffled by month with a rebalance, so one
-very large month is written by several tasks and small months are not split into many
-small files.
+A table is a folder of numbered deliveries, each partitioned by month.  A delivery is
+written aside and becomes visible by one rename, and readers take every month from the
+newest delivery that holds it.  So a month delivered again replaces the old one, other
+months stay as they were, and a job that dies leaves each month either old or new.
+Rows are shuffled by month with a rebalance, so one very large month is written by
+several tasks and small months are not split into many small files.
 
 Each public function taking ``(spark, tables_dir)`` is one job over the Parquet tables
-in ``tables_dir``; tables are written below the shared ``spark.checkpoint.dir``.
+in ``tables_dir``.  It merges into the table at ``path``, or into a new one below the
+shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faregate import presets
 from faregate.functions.dates import file_month_number, file_year_number
 from faregate.operators.schema import col
+from faregate.operators.totals import replace_column, row_sum
 from faregate.plans.cleaning import (
     clean_trips,
     conform_yellow_all_months,
@@ -28,29 +30,43 @@ from faregate.plans.cleaning import (
     yellow_counts,
     yellow_schema,
 )
-from faregate.sources.tables import load
+from faregate.sources.publish import publish_folder, subfolders
 from faregate.workspace import run_dir
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+def deliver(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Merge ``df`` into the table at ``path``: each partition it holds replaces the stored one.
 
     The ``rebalance`` hint shuffles rows by the partition columns and lets adaptive
     execution split a very large partition (one month holding a third of the rows) into
-    several files and merge small ones, so file sizes follow the data.
+    several files and merge small ones, so file sizes follow the data.  Returns the
+    folder of the delivery; replaced ones stay until their owner removes them.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    written = f"{path}/_written-{uuid.uuid4().hex}"
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(written)
+    number = 1 + max((int(name.partition("=")[2]) for name in _deliveries(spark, path)), default=0)
+    while not publish_folder(spark, written, f"{path}/delivery={number:08d}"):
+        number += 1  # another job took this number
+    return f"{path}/delivery={number:08d}"
+
+
+def _deliveries(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in subfolders(spark, path) if name.startswith("delivery=")]
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a partitioned table back with its columns in the given order."""
-    return spark.read.parquet(path).select(*[col(c) for c in columns])
+def read_delivered(spark: SparkSession, path: str, partition_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The table at ``path`` with ``columns``: every partition from its newest delivery.
+
+    Only folder names are compared, one per delivered month, and only current folders are scanned.
+    """
+    newest: dict[str, str] = {}
+    for delivery in _deliveries(spark, path):
+        folders = [""]
+        for _ in partition_by:
+            folders = [f"{f}/{name}" for f in folders for name in subfolders(spark, f"{path}/{delivery}{f}")]
+        newest |= {f: f"{path}/{delivery}{f}" for f in folders}
+    return spark.read.option("basePath", path).parquet(*newest.values()).select(*[col(c) for c in columns])
 
 
 def with_file_month(df: DataFrame, path_col: str = "source_path") -> DataFrame:
@@ -60,13 +76,11 @@ def with_file_month(df: DataFrame, path_col: str = "source_path") -> DataFrame:
     )
 
 
-def clean_and_write_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_and_write_months(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Clean yellow trips and store them partitioned by file year and month; returns the stored table.
 
     Dropped columns are decided once over the whole input, so every month has the same
-    columns.  The table is written into a new folder and then every month is written a
-    second time, as a re-run would: the second write replaces each month, so the table
-    holds the same rows.
+    columns.  Running the job again on the same ``path`` replaces each month by equal rows.
     """
     schema = yellow_schema(spark, tables_dir)
     cleaned = clean_trips(
@@ -75,41 +89,24 @@ def clean_and_write_months(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts=yellow_counts(spark, tables_dir, schema=schema),
     ).table
     table = with_file_month(cleaned)
-    path = run_dir(spark, "clean_and_write_months", "trips", scope=tables_dir)
-    write_partitions(table, path, ["file_year", "file_month"])
-    write_partitions(table, path, ["file_year", "file_month"])
-    return read_partitioned(spark, path, table.columns)
+    path = path or run_dir(spark, "clean_and_write_months", "trips", scope=tables_dir)
+    deliver(table, path, ["file_year", "file_month"])
+    return read_delivered(spark, path, ["file_year", "file_month"], table.columns)
 
 
-def upsert_months(months: DataFrame, path: str, key: str = "source_path") -> None:
-    """Merge monthly deliveries into the table at ``path``: each delivered month replaces that month's rows.
-
-    The month key is the partition column, so the merge is a dynamic partition
-    overwrite: months not delivered are untouched and a month delivered twice is
-    replaced, never doubled.
-    """
-    write_partitions(months, path, [key])
-
-
-def monthly_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_clean_upsert(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Keep one cleaned yellow table current by merging monthly deliveries.
 
-    Every month of both yellow generations is merged into a new table, then the older
-    generation's months are delivered again; the stored table holds one copy of each
-    month.
+    Every month of both yellow generations in ``tables_dir`` replaces that month of the
+    table at ``path``; months that were not delivered stay.
     """
-    from faregate.operators.totals import replace_column, row_sum
-
     conformed = conform_yellow_all_months(spark, tables_dir)
     cleaned = replace_column(
         row_sum(conformed, presets.TOTAL_TERMS, presets.COMPUTED_TOTAL), presets.STORED_TOTAL, presets.COMPUTED_TOTAL
     )
-    path = run_dir(spark, "monthly_clean_upsert", "trips", scope=tables_dir)
-    upsert_months(cleaned, path)
-    early_months = load(spark, tables_dir, "yellow_trips_early").select("source_path").distinct()
-    redelivered = cleaned.join(early_months, "source_path", "left_semi")
-    upsert_months(redelivered, path)
-    return read_partitioned(spark, path, cleaned.columns)
+    path = path or run_dir(spark, "monthly_clean_upsert", "trips", scope=tables_dir)
+    deliver(cleaned, path, ["source_path"])
+    return read_delivered(spark, path, ["source_path"], cleaned.columns)
 
 
 # --------------------------------------------------------------------------- reference SQL

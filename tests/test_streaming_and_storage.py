@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from faregate.plans.storage import read_partitioned, upsert_months
+from faregate.plans.storage import clean_and_write_months, deliver, read_delivered
 from faregate.streaming.jobs import read_stream, run_append, run_complete
 
 
@@ -43,16 +43,31 @@ def test_read_stream_of_one_table(spark, small_dir, scratch):
     assert rows.count() == spark.read.parquet(os.path.join(small_dir, "landed_files.parquet")).count()
 
 
-def test_upsert_replaces_months(spark, scratch):
+def test_delivered_months_replace_stored_ones(spark, scratch):
     path = os.path.join(scratch, "table")
-    rows = [(f"m{m}", i) for m in range(3) for i in range(m + 2)]
+    rows = [(f"m/{m}", i) for m in range(3) for i in range(m + 2)]
     df = spark.createDataFrame(rows, "source_path string, x long")
-    upsert_months(df, path)
-    upsert_months(df, path)
-    upsert_months(df.filter("source_path = 'm1'").withColumn("x", F.col("x") + 100), path)
-    got = sorted(tuple(r) for r in read_partitioned(spark, path, ["source_path", "x"]).collect())
-    want = sorted([r for r in rows if r[0] != "m1"] + [("m1", i + 100) for i in range(3)])
-    assert got == want
+    revised = df.filter("source_path = 'm/1'").withColumn("x", F.col("x") + 100)
+
+    def stored():
+        return sorted(tuple(r) for r in read_delivered(spark, path, ["source_path"], ["source_path", "x"]).collect())
+
+    deliver(df, path, ["source_path"])
+    deliver(df, path, ["source_path"])
+    assert stored() == rows
+    # A job that dies before its delivery is published leaves a written folder behind.
+    revised.write.partitionBy("source_path").parquet(f"{path}/_written-unfinished")
+    assert stored() == rows
+    deliver(revised, path, ["source_path"])
+    assert stored() == sorted([r for r in rows if r[0] != "m/1"] + [("m/1", i + 100) for i in range(3)])
+
+
+def test_cleaning_again_leaves_the_stored_months_unchanged(spark, small_dir, scratch):
+    path = os.path.join(scratch, "trips")
+    first = clean_and_write_months(spark, small_dir, path)
+    before = sorted(map(repr, first.collect()))
+    assert before == sorted(map(repr, clean_and_write_months(spark, small_dir, path).collect()))
+    assert len(before) == spark.read.parquet(os.path.join(small_dir, "yellow_trips.parquet")).count()
 
 
 def test_stream_jobs_resume_to_the_same_result(spark, small_dir):
