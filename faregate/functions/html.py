@@ -19,6 +19,9 @@ The rules follow what an HTML parser reports for anchors:
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,14 +34,18 @@ ATTRIBUTE_RE = r"""(?s)\s([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*
 
 # One anchor start tag that has an href: attributes before it are skipped whole (so an
 # 'href=' inside another attribute's quoted value does not count) and group 1 is the raw
-# value of the first attribute named exactly 'href'.  The tag must be closed by '>'.
+# value of the first attribute named exactly 'href', empty if it has none.  White space may
+# be missing after a quoted value.  The tag must be closed by '>'.
 ANCHOR_HREF_RE = (
-    r"""(?is)<a(?:\s++(?!href\s*+=)[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?)*+"""
-    r"""\s++href\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)(?:[^>"']|"[^"]*+"|'[^']*+')*+>"""
+    r"""(?is)<a(?=\s)(?:(?:\s++|(?<=["']))(?!href[\s=>/])[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?)*+"""
+    r"""(?:\s++|(?<=["']))href(?=[\s=>/])(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?+(?:[^>"']|"[^"]*+"|'[^']*+')*+>"""
 )
 
-# Named character references decoded in attribute values, with their characters.
-NAMED_REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " "}
+# A character reference, or the text up to the next one.
+REFERENCE_OR_TEXT_RE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);|&|[^&]+"
+
+# The standard named references, written as '&name;', with their characters.
+NAMED_REFERENCES = {f"&{name}": char for name, char in html5.items() if name.endswith(";")}
 
 
 def _lit(value: str) -> Column:
@@ -46,45 +53,30 @@ def _lit(value: str) -> Column:
 
 
 def decode_references(value: Column) -> Column:
-    """Decode character references in attribute text.
+    """Decode the character references in attribute text, each once, so ``&amp;lt;`` gives ``&lt;``.
 
-    Decimal and hexadecimal references of the Basic Multilingual Plane and the common
-    named ones are decoded; ``&amp;`` is decoded last so ``&amp;lt;`` stays ``&lt;``.
-    Text without ``&`` is returned as it is.
+    All numeric references of Unicode characters and the standard named ones are decoded; others
+    stay as they are.  Text without ``&``, or with no reference but ``&amp;``, takes a short way.
     """
-    return F.when(F.contains(value, F.lit("&")), _decode(value)).otherwise(value)
-
-
-def _decode(value: Column) -> Column:
-    decoded = value
-    for ref, char in NAMED_REFERENCES.items():
-        decoded = F.replace(decoded, _lit(ref), _lit(char))
-    return F.replace(F.when(F.contains(decoded, F.lit("&#")), _decode_numeric(decoded)).otherwise(decoded),
-                     _lit("&amp;"), _lit("&"))
-
-
-def _decode_numeric(decoded: Column) -> Column:
-    decimal = F.regexp_extract_all(decoded, _lit(r"&#([0-9]{1,5});"), 1)
-    decoded = F.aggregate(
-        decimal,
-        decoded,
-        lambda acc, n: F.replace(
-            acc,
-            F.concat(_lit("&#"), n, _lit(";")),
-            F.decode(F.unhex(F.lpad(F.hex(n.cast("int")), 4, "0")), "UTF-16BE"),
-        ),
+    return (
+        F.when(~F.contains(value, _lit("&")), value)
+        .when(~value.rlike("&(?!amp;)"), F.replace(value, _lit("&amp;"), _lit("&")))
+        .otherwise(F.array_join(F.transform(F.regexp_extract_all(value, _lit(REFERENCE_OR_TEXT_RE), 0), _decoded), ""))
     )
-    hexadecimal = F.regexp_extract_all(decoded, _lit(r"&#[xX]([0-9a-fA-F]{1,4});"), 1)
-    decoded = F.aggregate(
-        hexadecimal,
-        decoded,
-        lambda acc, h: F.replace(
-            F.replace(acc, F.concat(_lit("&#x"), h, _lit(";")), F.decode(F.unhex(F.lpad(h, 4, "0")), "UTF-16BE")),
-            F.concat(_lit("&#X"), h, _lit(";")),
-            F.decode(F.unhex(F.lpad(h, 4, "0")), "UTF-16BE"),
-        ),
+
+
+def _decoded(part: Column) -> Column:
+    named = F.from_json(_lit(json.dumps(NAMED_REFERENCES)), "map<string,string>")
+    digits = F.regexp_extract(part, "^&#[xX]?([0-9a-fA-F]+);$", 1)
+    code = F.conv(digits, 10, 10).cast("int")
+    code = F.when(part.rlike("^&#[xX]"), F.conv(digits, 16, 10).cast("int")).otherwise(code)
+    char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    known = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return (
+        F.when(~part.rlike("^&.+;$"), part)
+        .when(F.startswith(part, _lit("&#")), F.when(known, char).otherwise(part))
+        .otherwise(F.coalesce(F.try_element_at(named, part), part))
     )
-    return decoded
 
 
 def unquote(value: Column) -> Column:

@@ -19,6 +19,10 @@ AWKWARD = [
     ("<style>a{}</style><a href='i'>1</a><a name=x>2</a><a\nhref = \"j\">3</a>", ["i", "j"]),
     ('<abbr href="k">no</abbr><a href="&#65;&#x42;&lt;">ok</a>', ["AB<"]),
     ('<a title=" href=zz" href="real">x</a>', ["real"]),
+    ('<a href="&eacute;&copy;&ndash;&#128512;&#x1F600;&nosuch;&">x</a>', ["é©–😀😀&nosuch;&"]),
+    ('<a href="&#38;amp;&amp;lt;&lt;">x</a>', ["&amp;&lt;<"]),
+    ("<a href>x</a><a href class=c>y</a><a hreflang=de>z</a>", ["", ""]),
+    ('<a class="c"href="y">x</a>', ["y"]),
 ]
 
 
@@ -59,6 +63,11 @@ def _reference(html):
     return parser.hrefs
 
 
+def test_awkward_anchors_are_what_an_html_parser_reports():
+    for html, expected in AWKWARD:
+        assert _reference(html) == expected, html
+
+
 def test_matches_python_html_parser_on_index_pages(spark, small_dir):
     pages = load(spark, small_dir, "index_pages")
     got = {}
