@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 # Comments, scripts and styles: their text is not markup.
 NON_MARKUP_RE = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
 
+# The same, or a whole tag (group 1), whose quoted values may hold '<!--' without starting a comment.
+NON_MARKUP_OR_TAG_RE = NON_MARKUP_RE + r"""|(<[a-z](?:[^>=]|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>)"""
+
 # One attribute inside a tag: group 1 is the name, group 2 the raw value (quotes kept).
 # Used by the reference statement that restates link extraction attribute by attribute.
 ATTRIBUTE_RE = r"""(?s)\s([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?"""
@@ -91,6 +94,6 @@ def anchor_hrefs(html: Column) -> Column:
     One pass finds every anchor tag with an ``href`` and captures its raw value; values
     are then unquoted and decoded element by element.
     """
-    markup = F.regexp_replace(html, NON_MARKUP_RE, " ")
+    markup = F.regexp_replace(html, NON_MARKUP_OR_TAG_RE, "$1 ")
     raw = F.regexp_extract_all(markup, _lit(ANCHOR_HREF_RE), 1)
     return F.transform(raw, lambda v: decode_references(unquote(v)))

@@ -153,9 +153,9 @@ def metadata_null_counts(
         for item in conform_plan(raw.schema, schema):
             if item["status"] == "converted" and _may_become_null(item["source_type"], item["target_type"]):
                 targets[item["column_name"]] = item
-    scan = [c for c in raw.columns if c in targets or c not in meta_rows or not meta_rows[c]["exact"]]
+    unread = None in meta_rows  # some footers lie where tasks cannot read them
+    scan = [c for c in raw.columns if unread or c in targets or c not in meta_rows or not meta_rows[c]["exact"]]
     scanned = {}
-    total = footers.groupBy("path").agg(F.max("row_count").alias("n")).agg(F.sum("n")).first()[0] or 0
     if scan:
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for i, c in enumerate(scan):
@@ -165,7 +165,10 @@ def metadata_null_counts(
             aggs.append((F.count(F.lit(1)) - F.count(value)).alias(f"__n{i}"))
         first = raw.select(*[col(c) for c in scan]).agg(*aggs).first()
         scanned = {c: first[f"__n{i}"] for i, c in enumerate(scan)}
-    absent = {c: total - r["row_count"] for c, r in meta_rows.items()}
+        total = first["__rows"]
+    else:
+        total = footers.groupBy("path").agg(F.max("row_count").alias("n")).agg(F.sum("n")).first()[0] or 0
+    absent = {c: total - r["row_count"] for c, r in meta_rows.items() if c not in scanned and c is not None}
     return [
         (c, int(scanned[c] if c in scanned else meta_rows[c]["null_count"] + absent[c]), int(total)) for c in raw.columns
     ]

@@ -107,6 +107,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def store_cleaned(cleaned: Cleaned, out_dir: str) -> DataFrame:
+    """Write a cleaned table and, beside it, the NULL profile it was decided on; returns the table read back.
+
+    ``out_dir/null_profile`` has one row per column of the conformed table, with ``dropped``
+    telling which columns went; ``out_dir/cleaned`` is the table.  Neither may exist yet.
+    """
+    profile = counts_frame(cleaned.table.sparkSession, cleaned.null_counts)
+    profile.select(
+        "*", ratio_percent(F.col("null_count"), F.col("row_count")).alias("null_pct"),
+        F.col("column_name").isin(cleaned.dropped).alias("dropped"),
+    ).coalesce(1).write.parquet(f"{out_dir}/null_profile")
+    return write_table(cleaned.table, f"{out_dir}/cleaned")
+
+
 # --------------------------------------------------------------------------- inputs
 
 
@@ -347,14 +361,14 @@ def revenue_by_month_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole cleaning job for yellow trips; the cleaned table is written and read back."""
+    """The whole cleaning job for yellow trips; the cleaned table and its NULL profile are stored."""
     schema = yellow_schema(spark, tables_dir)
     cleaned = clean_trips(
         conformed_yellow(spark, tables_dir, schema=schema),
         presets.CLEANING_MAX_NULL_PCT,
         counts=yellow_counts(spark, tables_dir, schema=schema),
     )
-    return write_table(cleaned.table, run_dir(spark, "clean_yellow_trips", "cleaned", scope=tables_dir))
+    return store_cleaned(cleaned, run_dir(spark, "clean_yellow_trips", scope=tables_dir))
 
 
 def _clean_without_schema(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

@@ -32,7 +32,11 @@ def failed_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_index_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per URL, the latest successful fetch (ties to the larger page id) and the URL's fetch count."""
-    pages = load(spark, tables_dir, "index_pages")
+    return latest_fetches(load(spark, tables_dir, "index_pages"))
+
+
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """The latest successful fetch of each URL in ``pages``: ``(url, page_id, fetched_at, n_fetches)``."""
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
     return (
         pages.groupBy("url")
@@ -86,19 +90,34 @@ def current_index_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest of validly dated monthly files linked from the latest successful fetch of each index URL.
 
     Older fetches of a page may link files the page no longer lists; planning from the
-    current version only keeps withdrawn links from driving transfers.  The latest fetch
-    per URL is a partial aggregate and the join back to the pages is on the unique
-    page id.
+    current version only keeps withdrawn links from driving transfers.
     """
+    return current_manifest(load(spark, tables_dir, "index_pages")).select(
+        "rel_path", "dataset", "file_month", "source_url", "page_url", "n_links")
+
+
+def dated_refs(pages: DataFrame) -> DataFrame:
+    """Links of ``pages`` to monthly files of all families, without months that do not exist."""
     from faregate.operators.links import extract_links, parse_file_refs
-    from faregate.operators.manifest import build_manifest
     from faregate.plans.acquisition import ALL_PATTERNS
 
-    pages = load(spark, tables_dir, "index_pages")
-    latest = latest_index_snapshot(spark, tables_dir).select("page_id")
-    current = pages.join(latest, "page_id", "left_semi")
-    refs = parse_file_refs(extract_links(current), ALL_PATTERNS).filter(F.col("file_month").isNotNull())
-    return build_manifest(refs).select("rel_path", "dataset", "file_month", "source_url", "page_url", "n_links")
+    return parse_file_refs(extract_links(pages), ALL_PATTERNS).filter(F.col("file_month").isNotNull())
+
+
+def current_manifest(pages: DataFrame, refs: DataFrame | None = None) -> DataFrame:
+    """Manifest of the validly dated files linked from the latest successful fetch of each URL in ``pages``.
+
+    The latest fetch per URL is a partial aggregate and the join back to the pages is on the
+    unique page id.  Pass ``refs``, the stored :func:`dated_refs`, to read no page twice.
+    """
+    from faregate.operators.manifest import build_manifest
+
+    latest = latest_fetches(pages).select("page_id")
+    if refs is None:
+        refs = dated_refs(pages.join(latest, "page_id", "left_semi"))
+    else:
+        refs = refs.join(latest, "page_id", "left_semi")
+    return build_manifest(refs)
 
 
 # --------------------------------------------------------------------------- reference SQL

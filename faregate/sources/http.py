@@ -34,7 +34,7 @@ def _fetch_batches(timeout: float):
                 out["http_status"].append(status)
                 out["html"].append(html if status == 200 else None)
                 out["error"].append(error)
-                out["fetched_at"].append(dt.datetime.now())
+                out["fetched_at"].append(dt.datetime.now(dt.timezone.utc))
             yield pd.DataFrame(out).astype({"http_status": "Int32"})
 
     return fetch

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,24 +60,40 @@ def target_schema(fields: DataFrame, schema_name: str) -> T.StructType:
     )
 
 
+def data_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The data files at ``paths``, each a file or a folder, as Spark lists them (hidden files left out)."""
+    return [unquote(f) for f in spark.read.format("binaryFile").load(list(paths)).inputFiles()]
+
+
+def _open_footer(path: str):
+    """Footer of one Parquet file, or ``None`` if it lies in a store that only Spark can reach."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyarrow import fs as pafs
+
+    try:
+        filesystem, local = None, path.removeprefix("file://") if path.startswith("file:///") else path.removeprefix("file:")
+        if "://" in local:
+            filesystem, local = pafs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/"))
+        return pq.read_metadata(local, filesystem=filesystem)
+    except (pa.ArrowException, OSError, ImportError):
+        return None
+
+
 def footer_schemas(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per Parquet file with its footer schema as a DDL-like string.
 
     Footers are read by executor tasks, so listing the schemas of many monthly files
-    does not serialise through the driver.
+    does not serialise through the driver.  The schema is NULL where a task cannot read it.
     """
     import pandas as pd
 
     def read_footers(batches):
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-
         for batch in batches:
             out = []
             for path in batch["path"]:
-                filesystem, local = pafs.FileSystem.from_uri(path) if "://" in path else (None, path)
-                schema = pq.read_schema(local, filesystem=filesystem)
-                out.append(", ".join(f"{f.name}:{f.type}" for f in schema))
+                meta = _open_footer(path)
+                out.append(None if meta is None else ", ".join(f"{f.name}:{f.type}" for f in meta.schema.to_arrow_schema()))
             yield pd.DataFrame({"path": list(batch["path"]), "footer": out})
 
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
@@ -94,15 +111,18 @@ def read_by_footer_schema(
     Reading all files at once fails when one column has different physical types in
     different files; reading each group with its own schema and then converting to a
     common target works.  The plan grows with the number of distinct schemas, not files.
-    The column order of the result is that of the group holding the first path.
+    The column order of the result is that of the group holding the first path.  ``paths``
+    may name files or folders.
     """
     if not paths:
         raise ValueError("no files to read")
-    footers = {r["path"]: r["footer"] for r in footer_schemas(spark, paths).collect()}
+    first = data_files(spark, paths[:1])
+    files = first + sorted(set(data_files(spark, paths)).difference(first))
+    footers = {r["path"]: r["footer"] for r in footer_schemas(spark, files).collect()}
     groups: dict[str, list[str]] = {}
-    for path in paths:
-        groups.setdefault(footers[path], []).append(path)
-    log.info("reading %d files in %d schema groups", len(paths), len(groups))
+    for file in files:
+        groups.setdefault(footers[file] or spark.read.parquet(file).schema.simpleString(), []).append(file)
+    log.info("reading %d files in %d schema groups", len(files), len(groups))
     frames = [conform(spark.read.parquet(*group)) for group in groups.values()]
     return stack_by_name(frames)
 
@@ -119,20 +139,20 @@ def footer_null_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """NULL and row counts of every top-level column, read from Parquet footers only.
 
     One row per file and column; ``exact`` is false when some row group carries no NULL
-    count (or the column is nested), in which case the data must be scanned for it.
+    count (or the column is nested), in which case the data must be scanned for it.  A file
+    whose footer cannot be read by a task gives one row without a column name.
     Footers are read by executor tasks, one file at a time.
     """
     import pandas as pd
 
     def read(batches):
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-
         for batch in batches:
             out = {"path": [], "column_name": [], "null_count": [], "row_count": [], "exact": []}
             for path in batch["path"]:
-                filesystem, local = pafs.FileSystem.from_uri(path) if "://" in path else (None, path)
-                meta = pq.ParquetFile(local, filesystem=filesystem).metadata
+                if (meta := _open_footer(unquote(path))) is None:
+                    for key, value in zip(out, (path, None, None, None, False), strict=True):
+                        out[key].append(value)
+                    continue
                 names = meta.schema.to_arrow_schema().names
                 leaves = {meta.schema.column(i).path: i for i in range(meta.num_columns)}
                 for name in names:

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "yellow_trips", "yellow_trips_early", "green_trips", "fhv_trips", "index_pages", "landed_files",
-    "ingest_requests", "target_fields", "pages",
+    "ingest_requests", "target_fields", "pages", "source_answers",
 ]
 
 
