@@ -23,6 +23,8 @@ AWKWARD = [
     ('<a href="&#38;amp;&amp;lt;&lt;">x</a>', ["&amp;&lt;<"]),
     ("<a href>x</a><a href class=c>y</a><a hreflang=de>z</a>", ["", ""]),
     ('<a class="c"href="y">x</a>', ["y"]),
+    ('<a title="<!--" href="l">x</a><p title="<!--">y</p><a href="m">z</a><!-- end -->', ["l", "m"]),
+    ("<p title=it's>x</p><!-- it's <a href=n>y</a> --><a href=o>z</a>", ["o"]),
 ]
 
 

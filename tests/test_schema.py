@@ -44,3 +44,13 @@ def test_drifting_files_are_read_by_schema_group(spark, scratch):
     table = read_by_footer_schema(spark, [first, second], lambda df: conform_schema(df, schema))
     assert table.dtypes == [("vendorid", "int"), ("passenger_count", "int"), ("airport_fee", "float")]
     assert sorted(tuple(r) for r in table.collect()) == [(1, 1, None), (2, None, None), (3, 4, 1.25)]
+
+
+def test_files_of_one_folder_may_drift(spark, scratch):
+    folder = os.path.join(scratch, "table of parts.parquet")
+    os.makedirs(folder)
+    pq.write_table(pa.table({"Id": pa.array([1], pa.int64()), "fee": pa.array([None], pa.int32())}), f"{folder}/a.parquet")
+    pq.write_table(pa.table({"id": pa.array([2], pa.int32()), "Fee": pa.array([1.5], pa.float64())}), f"{folder}/b.parquet")
+    schema = T.StructType([T.StructField("ID", T.IntegerType()), T.StructField("Fee", T.FloatType())])
+    table = read_by_footer_schema(spark, [folder], lambda df: conform_schema(df, schema))
+    assert sorted(map(tuple, table.collect())) == [(1, None), (2, 1.5)]
