@@ -7,7 +7,6 @@ occurrence stays and the sentences of all others go.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,53 +16,92 @@ from pyspark.sql import functions as F
 
 from faregate.llm.shared import stored, table
 
-#: Sentences in a run, and the fewest words that make a run worth comparing.
+#: Fewest sentences and words in a run; further sentences join a run until it has both.
 RUN_SENTENCES = 3
 RUN_WORDS = 10
 #: A longer sentence counts as several, cut after every so many words.
 SENTENCE_WORDS = 12
+#: Longer words, like encoded data, are read by the character.
+WORD_CHARS = 200
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])[ \t-\r]+|\n[ \t-\r]*")
+# Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+_UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_SPACES = " \t\n\v\f\r"
 _WORD = re.compile(r"[^ \t-\r]+[ \t-\r]*")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}][ \t-\r]*|[^ \t-\r{_UNSPACED}]+[ \t-\r]*")
+_SENTENCE_END = re.compile(r"(?<=[.!?])[ \t-\r]+|\n[ \t-\r]*|[\u3002\uff01\uff1f\uff61][\u300d\u300f\uff09]*[ \t-\r]*")
 
 
-def sentences(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every sentence, white space after it included.
+def _words(text: str) -> tuple[list[str], np.ndarray]:
+    """The words of a text, white space after them included, and what each counts for.
 
-    Sentences end at a full stop, question or exclamation mark before white space, or at a line end.
+    Where there are no spaces every character is listed, and two of them count as a word.
     """
-    start = 0
-    for end in (*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)):
-        if len(text[start:end].split(None, SENTENCE_WORDS)) <= SENTENCE_WORDS:
-            if end > start:
-                yield start, end
-        else:
-            ends = [m.end() for m in _WORD.finditer(text, start, end)][SENTENCE_WORDS - 1::SENTENCE_WORDS]
-            for stop in (*ends, end):
-                if stop > start:
-                    yield start, stop
-                start = stop
-        start = end
-
-
-def run_hashes(text: str) -> list[int | None]:
-    """Hash of the run that starts at each sentence; None for a run of too few words.
+    unspaced = not text.isascii() and _UNSPACED_CHARACTER.search(text) is not None
+    words = (_WORD_OR_CHARACTER if unspaced else _WORD).findall(text)
+    counts = np.ones(len(words))
+    if unspaced:
+        counts[[_UNSPACED_CHARACTER.match(w) is not None for w in words]] = 0.5
+    if max(map(len, words), default=0) > WORD_CHARS:
+        parts = [re.findall(r"[^ \t-\r][ \t-\r]*", w) if len(w.rstrip(_SPACES)) > WORD_CHARS else [w] for w in words]
+        counts = np.concatenate([np.full(len(p), 0.5 if len(p) > 1 else n) for p, n in zip(parts, counts, strict=True)])
+        words = [w for p in parts for w in p]
+    return words, counts
+
+
+def sentences(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Start and end of every sentence, white space after it included, and its number of words.
+
+    Sentences end at a full stop, question or exclamation mark before white space, at a line end, or at the
+    marks of Chinese and Japanese. White space at the start of the text belongs to the first one.
+    """
+    words, counts = _words(text)
+    if not words:
+        return [(0, len(text))] if text else [], np.zeros(min(1, len(text)))
+    ends = np.cumsum([len(w) for w in words])
+    ends += len(text) - ends[-1]
+    total = np.cumsum(counts)
+    last = np.isin(ends, [m.end() for m in _SENTENCE_END.finditer(text)])
+    last[-1] = True
+    stops = np.flatnonzero(last)
+    long = np.diff(total[stops], prepend=0) > SENTENCE_WORDS
+    if long.any():
+        sizes = np.diff(stops, prepend=-1)
+        place = np.arange(1, len(words) + 1) - np.repeat(stops + 1 - sizes, sizes)
+        last |= np.repeat(long, sizes) & (place % SENTENCE_WORDS == 0)
+        stops = np.flatnonzero(last)
+    bounds = [0, *ends[stops].tolist()]
+    return list(zip(bounds, bounds[1:], strict=False)), np.diff(total[stops], prepend=0)
+
+
+def run_ends(lengths: np.ndarray) -> list[int]:
+    """For each sentence that starts a run, the number of the sentence after the run.
+
+    Sentences too near the end of the text to start one are left out.
+    """
+    total = np.cumsum(lengths)
+    enough = np.searchsorted(total, total - lengths + RUN_WORDS) + 1
+    ends = np.maximum(enough, np.arange(len(lengths)) + RUN_SENTENCES)
+    return ends[ends <= len(lengths)].tolist()
+
+
+def run_hashes(text: str) -> list[int]:
+    """Hash of the run that starts at each sentence.
 
     Letter case of A-Z and the amount of white space don't matter.
     """
-    units = [text[start:end].encode("utf-8", "replace").lower().split() for start, end in sentences(text)]
-    joined, lengths = [b" ".join(u) for u in units], [len(u) for u in units]
-    return [
-        int(np.uint64(xxhash.xxh64_intdigest(b" ".join(joined[i:i + RUN_SENTENCES]))).view(np.int64))
-        if sum(lengths[i:i + RUN_SENTENCES]) >= RUN_WORDS else None
-        for i in range(len(units) - RUN_SENTENCES + 1)
-    ]
+    spans, lengths = sentences(text)
+    joined = [b" ".join(text[start:end].encode("utf-8", "replace").lower().split()) for start, end in spans]
+    hashes = [xxhash.xxh64_intdigest(b" ".join(joined[i:end])) for i, end in enumerate(run_ends(lengths))]
+    return np.array(hashes, np.uint64).view(np.int64).tolist()
 
 
 def _without(text: str, run_starts: np.ndarray) -> tuple[str, int, int, list[int]]:
     """The text without the given runs, its sentences, how many went, and where they were."""
-    spans = list(sentences(text))
-    gone = {int(i) + k for i in run_starts for k in range(RUN_SENTENCES)}
+    spans, lengths = sentences(text)
+    ends = run_ends(lengths) if len(run_starts) else []
+    gone = {k for i in run_starts for k in range(int(i), ends[i])}
     kept = "".join(text[start:end] for i, (start, end) in enumerate(spans) if i not in gone)
     return kept, len(spans), len(gone), sorted(gone)
 
@@ -89,7 +127,7 @@ def remove_repeated_passages(docs: DataFrame, *keep: str, doc_id: str = "doc_id"
     rows = docs.select(*(F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)), F.col(f"`{doc_id}`").alias("id"), body.alias("text"),
                        F.xxhash64(body).alias("key"))
     hashed = stored(rows.select("id", "key", hashes("text").alias("hashes")), "passages")
-    runs = hashed.select("id", "key", F.posexplode("hashes").alias("at", "hash")).where("hash is not null")
+    runs = hashed.select("id", "key", F.posexplode("hashes").alias("at", "hash"))
     place = F.struct("id", "key", "at")
     repeated = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash", "first")
     later = (

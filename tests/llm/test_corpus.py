@@ -74,7 +74,23 @@ def test_repeated_passages_leave_the_first(spark, odd_docs, no_docs):
 
 def test_sentences_cover_the_text():
     for text in ("", " ", "One. Two!\n\nThree" + " word" * 50 + ".", "no end", "x\n" * 5):
-        assert "".join(text[a:b] for a, b in repeated_passages.sentences(text)) == text
+        assert "".join(text[a:b] for a, b in repeated_passages.sentences(text)[0]) == text
+
+
+def left_of_second(spark, first, second):
+    docs = spark.createDataFrame([(1, first), (2, second)], "doc_id int, text string")
+    got = {r.doc_id: r.clean_text for r in repeated_passages.remove_repeated_passages(docs, "doc_id").collect()}
+    assert got[1] == first
+    return got[2]
+
+
+def test_repeated_short_lines_and_unspaced_text_are_found(spark):
+    rng = np.random.default_rng(6)
+    menu = "".join(f"{a} with {b}\n" for a, b in rng.permutation([f"dish{i}" for i in range(40)]).reshape(20, 2))
+    assert left_of_second(spark, "Monday\n" + menu, menu + "Closed on Sunday\n") == "Closed on Sunday\n"
+    signs = ["".join(map(chr, rng.integers(0x4E00, 0x9000, n))) for n in (300, 40, 50)]  # random characters, not real text
+    verse = "".join(signs[0][i:i + 7] + "\n" for i in range(0, 140, 7))
+    assert left_of_second(spark, verse, verse + signs[1]) == signs[1]
 
 
 @pytest.mark.parametrize("block_rows", [4096, 40])
