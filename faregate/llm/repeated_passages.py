@@ -7,6 +7,7 @@ occurrence stays and the sentences of all others go.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,8 +20,9 @@ from faregate.llm.shared import stored, table
 #: Fewest sentences and words in a run; further sentences join a run until it has both.
 RUN_SENTENCES = 3
 RUN_WORDS = 10
-#: A longer sentence counts as several, cut after every so many words.
+#: A longer sentence counts as several, cut after each word whose hash is the lowest among so many words on either side.
 SENTENCE_WORDS = 12
+CUT_REACH = 3
 #: Longer words, like encoded data, are read by the character.
 WORD_CHARS = 200
 
@@ -50,6 +52,13 @@ def _words(text: str) -> tuple[list[str], np.ndarray]:
     return words, counts
 
 
+def _cuts(words: list[str]) -> np.ndarray:
+    """Which words a long sentence is cut after; only the words around decide, so equal passages are cut alike."""
+    hashes = np.array([crc32(w.rstrip(_SPACES).lower().encode("utf-8", "replace")) for w in words], np.int64)
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, CUT_REACH, constant_values=1 << 32), 2 * CUT_REACH + 1)
+    return hashes == around.min(1)
+
+
 def sentences(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Start and end of every sentence, white space after it included, and its number of words.
 
@@ -67,9 +76,7 @@ def sentences(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
     stops = np.flatnonzero(last)
     long = np.diff(total[stops], prepend=0) > SENTENCE_WORDS
     if long.any():
-        sizes = np.diff(stops, prepend=-1)
-        place = np.arange(1, len(words) + 1) - np.repeat(stops + 1 - sizes, sizes)
-        last |= np.repeat(long, sizes) & (place % SENTENCE_WORDS == 0)
+        last |= np.repeat(long, np.diff(stops, prepend=-1)) & _cuts(words)
         stops = np.flatnonzero(last)
     bounds = [0, *ends[stops].tolist()]
     return list(zip(bounds, bounds[1:], strict=False)), np.diff(total[stops], prepend=0)

@@ -89,8 +89,21 @@ def test_repeated_short_lines_and_unspaced_text_are_found(spark):
     menu = "".join(f"{a} with {b}\n" for a, b in rng.permutation([f"dish{i}" for i in range(40)]).reshape(20, 2))
     assert left_of_second(spark, "Monday\n" + menu, menu + "Closed on Sunday\n") == "Closed on Sunday\n"
     signs = ["".join(map(chr, rng.integers(0x4E00, 0x9000, n))) for n in (300, 40, 50)]  # random characters, not real text
+    left = left_of_second(spark, signs[1] + signs[0], signs[2] + signs[0])
+    assert left.startswith(signs[2]) and len(left) < 50 + 20
     verse = "".join(signs[0][i:i + 7] + "\n" for i in range(0, 140, 7))
     assert left_of_second(spark, verse, verse + signs[1]) == signs[1]
+    data = "".join(rng.choice(list("0123456789abcdef"), 900))
+    assert len(left_of_second(spark, data, "Data: " + data)) < 30
+
+
+def test_repeated_passages_are_found_wherever_they_start(spark):
+    rng = np.random.default_rng(7)
+    words = [f"w{i}" for i in rng.permutation(1000)]
+    passage = " ".join(words[:80])
+    for before in range(1, 13):
+        left = left_of_second(spark, passage, " ".join(words[100:100 + before]) + " " + passage)
+        assert left.startswith(" ".join(words[100:100 + before])) and len(left.split()) < before + 20
 
 
 @pytest.mark.parametrize("block_rows", [4096, 40])
