@@ -26,11 +26,13 @@ TRAINING_DOCUMENTS = 4_000
 ACCEPTED_SCORE = 0.7
 #: Feature 0 is in every text, so that empty ones get a learned score too; 1 is a word said twice in a row.
 EVERY_TEXT, SAID_TWICE = 0, 1
+#: Longer words, like a line of Chinese or encoded data, are rarely met again and not remembered.
+REMEMBERED_BYTES = 100
 
 
 def word_features(word: bytes) -> list[int]:
     """Features of one word: itself first, then its character n-grams of length 3 and 4."""
-    marked = b"<" + word[:100] + b">"
+    marked = b"<" + word + b">"
     grams = [marked[i:i + n] for n in (3, 4) for i in range(len(marked) - n + 1)]
     return [h % (FEATURES - 2) + 2 for h in map(crc32, [word, *grams])]
 
@@ -82,8 +84,12 @@ class Scorer:
 
     def __call__(self, text: str | None) -> float:
         total, n = float(self.weights[EVERY_TEXT]), 1
-        if words := list(map(self.word, (text or "").encode("utf-8", "replace").split())):
-            sums, counts, own = zip(*words, strict=True)
+        if words := (text or "").encode("utf-8", "replace").split():
+            if max(map(len, words)) <= REMEMBERED_BYTES:
+                scored = map(self.word, words)
+            else:
+                scored = (self.word(w) if len(w) <= REMEMBERED_BYTES else self._word(w) for w in words)
+            sums, counts, own = zip(*scored, strict=True)
             pairs = pair_features(np.array(own, np.int64))
             total, n = total + sum(sums) + float(self.weights[pairs].sum(dtype=np.float64)), n + sum(counts) + len(pairs)
         return float(1 / (1 + np.exp(-np.clip(total / n, -50, 50))))
