@@ -79,7 +79,7 @@ _GENERATORS = {
     "email": re.compile(r"[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]| at ) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[\w-]{2,63}){1,4}"),
     "card": re.compile(r"(?<![\w.-])[0-9]{4}(?:[ .-]?[0-9]{4}){2}[ .-]?[0-9]{1,7}(?![\w-])"),
     "phone": re.compile(r"(?<![\w.-])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,5}){2,4}(?![\w-])"),
-    "secret": re.compile(r"(?i)\b(?:token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key)\"? ?[:=] ?\"?[^\s\"]{6,200}\"?"),
+    "secret": re.compile(r"(?i)\b(?:token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key)\"? ?[:=] ?\"?[^\s\"]{6,}+\"?"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "national_id": re.compile(r"(?<![\w.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
 }
@@ -182,15 +182,23 @@ def trained_model(n: int = 3600, seed: int = 7, precision: float = 0.97) -> tupl
 
 
 def find_spans(text: str | None, model: tuple[list, dict[str, float]]) -> tuple[list[Span], list[Span]]:
-    """The exact spans of a text, and all spans: these and the accepted candidates between them."""
+    """The exact spans of a text, and all spans: these and the accepted candidates between them.
+
+    A secret may hold exact spans, as a long key can hold the digits of a card: its parts around them count too,
+    if they are most of it.
+    """
     base = base_spans(text or "")
     taken = list(base)
     if proposed := candidates(text or ""):
         trees, thresholds = model
         scores = boosted_trees.predict(trees, np.array([_features(text, s) for s in proposed]))
-        free = _outside(proposed, sorted((start, end) for start, end, _ in base))
-        best_first = sorted(np.flatnonzero(free), key=lambda i: (-scores[i], proposed[i]))
-        taken += _best_apart([proposed[i] for i in best_first if scores[i] >= thresholds[proposed[i][2]]])
+        exact = _merged(base)
+        free = _outside(proposed, exact)
+        parts = {proposed[i]: _around(proposed[i], exact) for i in np.flatnonzero(~free) if proposed[i][2] == "secret"}
+        mostly = {s for s, around in parts.items() if 2 * sum(end - start for start, end, _ in around) > s[1] - s[0]}
+        best_first = sorted((i for i, s in enumerate(proposed) if free[i] or s in mostly), key=lambda i: (-scores[i], proposed[i]))
+        for span in _best_apart([proposed[i] for i in best_first if scores[i] >= thresholds[proposed[i][2]]]):
+            taken += parts.get(span, [span])
     return base, sorted(taken, key=_order)
 
 
@@ -204,6 +212,30 @@ def _outside(spans: list[Span], taken: list[tuple[int, int]]) -> np.ndarray:
     return np.array([k == 0 or ends[k - 1] <= s for k, (s, _, _) in zip(before, spans, strict=True)])
 
 
+def _merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """The places that spans sorted by their start cover, as intervals that lie apart."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in spans:
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _around(span: Span, taken: list[tuple[int, int]]) -> list[Span]:
+    """The parts of a span outside ``taken``, sorted intervals that lie apart."""
+    at, end, kind = span
+    parts = []
+    for start, stop in taken[bisect.bisect_left(taken, at, key=lambda t: t[1]):]:
+        if start >= end:
+            break
+        if start > at:
+            parts.append((at, start, kind))
+        at = max(at, stop)
+    return [*parts, (at, end, kind)] if at < end else parts
+
+
 def _best_apart(ranked: list[Span]) -> list[Span]:
     """Of spans listed best first, those that overlap no better one."""
     starts: list[int] = []
