@@ -102,6 +102,17 @@ def test_streams_read_folders_and_files_added_between_runs(spark, scratch):
     assert [(r.hour_start, r.n_pickups) for r in hours] == [(day, 2)]
 
 
+def test_hourly_pickups_count_all_files_of_a_run_in_any_order(spark, scratch):
+    from faregate.streaming.jobs import stream_hourly_pickups_watermark
+
+    path, day = "yellow_tripdata/2020/01.parquet", dt.datetime(2020, 1, 3)
+    for i in range(12):  # the latest pickups are in the first files
+        spark.createDataFrame([(day + dt.timedelta(hours=5 * (11 - i)), path)], "tpep_pickup_datetime timestamp_ntz, source_path string").coalesce(
+            1).write.mode("append").parquet(os.path.join(scratch, "yellow_trips.parquet"))
+    hours = stream_hourly_pickups_watermark(spark, scratch).collect()
+    assert sorted((r.hour_start, r.n_pickups) for r in hours) == [(day + dt.timedelta(hours=5 * i), 1) for i in range(11)]
+
+
 def test_null_counts_include_files_without_the_column(spark, scratch):
     from faregate.operators.quality import metadata_null_counts
 
