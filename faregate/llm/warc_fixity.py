@@ -1,9 +1,9 @@
 """Audit copies of WARC files with hash trees: compare roots, then look only where they differ.
 
-Records are laid out one after another in numbered files. The hashes of the records that start in the same
-stretch of a file are hashed together in their order, then neighbouring stretches, up to one root per
-file. Two copies with equal roots are equal; otherwise only unequal branches are followed down to the
-records.
+Records are laid out one after another in numbered files. The records of a file are dealt to the leaves of a
+tree by id and content, not by offset, so a lost or shortened record leaves those after it where they were. The
+hashes of a leaf are hashed together, then neighbouring leaves, up to one root per file. Two copies with equal
+roots hold equal records; otherwise only unequal branches are followed down to the records.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faregate.llm.shared import stored
 
-#: Bytes of a WARC file, of one stretch at the bottom of the tree, and branches of each node above.
+#: Bytes of a WARC file, of the records in one leaf of the tree on average, and branches of each node above.
 FILE_BYTES = 64 << 20
 RANGE_BYTES = 256 << 10
 BRANCHES = 8
@@ -49,23 +49,25 @@ def lay_out(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", con
         "file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "id", "sha256"), "warc-layout")
 
 
-def _height(*copies: DataFrame) -> int:
-    """Levels of the tree above the longest file of all copies."""
-    longest = max((c.agg(F.max("offset")).first()[0] or 0) for c in copies)
-    levels, nodes = 1, longest // RANGE_BYTES + 1
-    while nodes > 1:
-        levels, nodes = levels + 1, ceil(nodes / BRANCHES)
-    return levels
+def _leaves(*copies: DataFrame) -> int:
+    """Leaves for the longest file of all copies."""
+    return max((c.agg(F.max("offset")).first()[0] or 0) for c in copies) // RANGE_BYTES + 1
+
+
+def _leaf(leaves: int) -> Column:
+    return F.pmod(F.xxhash64("id", "sha256"), F.lit(leaves)).alias("node")
 
 
-def hash_tree(records: DataFrame, height: int) -> list[DataFrame]:
-    """Node hashes ``(file, node, hash)`` of each level, from the stretches of a file up to its root."""
-    def joined(at: str, value: str) -> Column:
-        parts = F.array_sort(F.collect_list(F.struct(F.col(at).alias("at"), F.col(value).alias("hash"))))
-        return F.sha2(F.array_join(F.transform(parts, lambda p: F.concat_ws(":", p["at"], p["hash"])), ","), 256).alias("hash")
+def hash_tree(records: DataFrame, leaves: int) -> list[DataFrame]:
+    """Node hashes ``(file, node, hash)`` of each level, from the leaves of a file up to its root."""
+    def joined(first: str, *others: str) -> Column:
+        parts = F.array_sort(F.collect_list(F.concat_ws(":", first, *others)))
+        return F.sha2(F.array_join(parts, ","), 256).alias("hash")
 
-    levels = [stored(records.groupBy("file", F.floor(F.col("offset") / RANGE_BYTES).alias("node")).agg(joined("offset", "sha256")), "warc-tree")]
-    while len(levels) < height:
+    repeats = records.groupBy("file", "id", "sha256").agg(F.count("*").alias("n")).select("file", _leaf(leaves), "id", "sha256", "n")
+    levels = [stored(repeats.groupBy("file", "node").agg(joined("sha256", "n", "id")), "warc-tree")]
+    while leaves > 1:
+        leaves = ceil(leaves / BRANCHES)
         above = levels[-1].groupBy("file", F.floor(F.col("node") / BRANCHES).alias("parent")).agg(joined("node", "hash"))
         levels.append(above.withColumnRenamed("parent", "node"))
     return levels
@@ -76,14 +78,19 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str], value: str) -
     return left.join(other, keys, "full_outer").where(~F.col(value).eqNullSafe(F.col("theirs")))
 
 
+def _numbered(records: DataFrame, *keys: str) -> DataFrame:
+    return records.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
+
+
 def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
     """Records of ``copy`` that differ from ``original``: ``(file, offset, length, id, fault)``.
 
     Both come from ``lay_out`` with the same number of files. ``fault`` is ``changed``, ``missing`` or ``unexpected``.
-    Equal copies, also two empty ones, give no rows.
+    Records are matched by file and id wherever they start; place and length are those of the original, for unexpected
+    records those of the copy. Equal copies, also two empty ones, give no rows.
     """
-    height = _height(original, copy)
-    trees = hash_tree(original, height), hash_tree(copy, height)
+    leaves = _leaves(original, copy)
+    trees = hash_tree(original, leaves), hash_tree(copy, leaves)
     open_nodes = None
     for ours, theirs in zip(*(reversed(t) for t in trees), strict=True):
         if open_nodes is not None:
@@ -92,12 +99,18 @@ def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
                 t.withColumn("parent", F.floor(F.col("node") / BRANCHES)).join(parents, ["file", "parent"], "left_semi").drop("parent")
                 for t in (ours, theirs))
         open_nodes = stored(_differing(ours, theirs, ["file", "node"], "hash").select("file", "node"), "warc-differences")
+    # A missing id can't be joined on, so each id is compared with a mark of whether there is one.
     inside = [
-        r.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(open_nodes, ["file", "node"], "left_semi")
-        .select("file", "offset", F.struct("length", "id", "sha256").alias("record"))
+        _numbered(r.select("*", _leaf(leaves)).join(open_nodes, ["file", "node"], "left_semi"), "file", "id", "sha256")
+        .select("file", F.col("id").isNull().alias("no_id"), F.coalesce("id", F.lit(0).cast(r.schema["id"].dataType)).alias("key"),
+                "sha256", "nth", "offset", F.struct("offset", "length", "id").alias("record"))
         for r in (original, copy)
     ]
+    same = ["file", "no_id", "key", "sha256", "nth"]
+    ours, theirs = (
+        _numbered(a.join(b.select(same), same, "left_anti").drop("nth"), "file", "no_id", "key").select("file", "no_id", "key", "nth", "record")
+        for a, b in (inside, inside[::-1]))
     found = F.coalesce("record", "theirs")
-    return _differing(*inside, ["file", "offset"], "record").select(
-        "file", "offset", found["length"].alias("length"), found["id"].alias("id"),
+    return ours.join(theirs.withColumnRenamed("record", "theirs"), ["file", "no_id", "key", "nth"], "full_outer").select(
+        "file", found["offset"].alias("offset"), found["length"].alias("length"), found["id"].alias("id"),
         F.when(F.col("theirs").isNull(), "missing").when(F.col("record").isNull(), "unexpected").otherwise("changed").alias("fault"))

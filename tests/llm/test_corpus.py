@@ -166,6 +166,14 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert warc_fixity.damaged_records(warc_fixity.lay_out(pages.limit(0)), warc_fixity.lay_out(pages.limit(0))).count() == 0
 
 
+def test_audit_locates_lost_added_and_shortened_records(spark):
+    pages = spark.createDataFrame([(i, f"http://host/{i}", "page " * 900 + str(i)) for i in range(400)] + [(None, None, None)] * 2, "page_id long, url string, html string")
+    copy = pages.where("NOT page_id <=> 9").withColumn("html", F.expr("if(page_id = 20, left(html, 50), html)")).unionByName(
+        spark.createDataFrame([(900, "http://host/900", "new"), (30, "http://host/30", "again")], pages.schema))
+    found = warc_fixity.damaged_records(warc_fixity.lay_out(pages, files=2), warc_fixity.lay_out(copy, files=2)).collect()
+    assert sorted((r.id, r.fault) for r in found) == [(9, "missing"), (20, "changed"), (30, "unexpected"), (900, "unexpected")]
+
+
 def test_pipeline_runs_on_the_small_tables(spark, small_dir):
     result = corpus_pipeline.run(spark, small_dir)
     assert result.count() > 0 and result.where("NOT decoded_equal").count() == 0
