@@ -248,27 +248,32 @@ def near_duplicates(docs: DataFrame, *keep: str, doc_id: str = "doc_id", text: s
     is null if no member has an id. Repeated rows stay repeated; an empty table gives no rows.
     """
     columns = list(dict.fromkeys([doc_id, *keep]))
+    return _grouped(docs, columns, doc_id, text, shingle_words, max_distance).drop("__group")
+
+
+def _grouped(docs: DataFrame, columns: list[str], doc_id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """``near_duplicates`` with the group itself as ``__group``: groups may share their smallest id, or have none."""
     by_doc = stored(fingerprints(docs, *columns, text=text, shingle_words=shingle_words), "simhash")
     prints = stored(by_doc.groupBy("fingerprint").agg(F.min(f"`{doc_id}`").alias("smallest")), "simhash-distinct")
     groups = connected_components(link_fingerprints(prints.select("fingerprint"), max_distance))
     of_print = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
     lowest = of_print.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = of_print.join(lowest, "component").select("fingerprint", "component_id")
-    return by_doc.join(named, "fingerprint").select(*(F.col(f"`{c}`") for c in columns), "fingerprint", "component_id")
+    named = of_print.join(lowest, "component").select("fingerprint", "component_id", F.col("component").alias("__group"))
+    return by_doc.join(named, "fingerprint").select(*(F.col(f"`{c}`") for c in columns), "fingerprint", "component_id", "__group")
 
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
 
-    Rows that repeat both id and text count as one. Rows without an id stay only in groups where no
-    document has one, as a single row for each text.
+    Of different texts with that id the one with the smallest hash stays. Rows that repeat both id and text count as
+    one. A row without an id stays only in a group where no document has one.
     """
     names = docs.columns
     keyed = docs.withColumn("__text", F.xxhash64(F.col(f"`{text}`")))
-    groups = near_duplicates(keyed, "__text", doc_id=doc_id, text=text)
-    chosen = groups.where(F.col(f"`{doc_id}`").eqNullSafe(F.col("component_id"))).select(
-        F.col(f"`{doc_id}`").alias("__id"), F.col("__text").alias("__key"))
+    groups = _grouped(keyed, [doc_id, "__text"], doc_id, text, SHINGLE_WORDS, MAX_DISTANCE)
+    first = F.min(F.struct(F.col(f"`{doc_id}`").isNull().alias("no_id"), F.col(f"`{doc_id}`").alias("id"), F.col("__text").alias("key")))
+    chosen = groups.groupBy("__group").agg(first.alias("first")).select(F.col("first.id").alias("__id"), F.col("first.key").alias("__key"))
     rows = keyed.join(chosen.distinct(), keyed[doc_id].eqNullSafe(F.col("__id")) & (keyed["__text"] == F.col("__key")), "left_semi")
     return rows.dropDuplicates([doc_id, "__text"]).select(*(F.col(f"`{c}`") for c in names))
 

@@ -59,6 +59,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and len(ids) == len(set(ids)) and {1, 3} <= set(ids) and not {2, 4, 5} & set(ids)
 
 
+def test_one_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    rng = np.random.default_rng(9)
+    a, b, c = (" ".join(f"w{i}" for i in rng.integers(0, 10**6, 400)) for _ in range(3))
+    rows = [(1, a), (1, a.upper()), (1, a + " "), (None, b), (None, b + " "), (None, b + "\n"), (1, c)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = [(r.doc_id, r.text.strip().lower()) for r in kept]
+    assert len(groups) == len(set(groups)) and set(groups) >= {(1, a), (None, b), (1, c)}
+
+
 def test_repeated_passages_leave_the_first(spark, odd_docs, no_docs):
     shared = "A long road leads over the hills. It ends at the sea. Nobody walks it in the winter months. "
     docs = spark.createDataFrame(
