@@ -108,23 +108,22 @@ def source_divergence(docs: DataFrame, *, text: str = "text", lang: str = "lang"
     only pairs of value 0; a lone source has no pairs, and an empty table no rows.
     """
     counts = stored(count_terms(docs, text, lang, source), "term-counts")
-    whole = counts.where("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n_lang")).where(
-        F.col("docs") >= min_documents)
-    of_lang = whole.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n_lang").alias("total_lang"))
-    term_block = F.pmod(F.xxhash64("term"), F.ceil(F.col("n_terms") / terms_in_block))
-    kept = stored(whole.join(of_lang, "lang").withColumn("term_block", term_block).select(
-        "lang", "term", "term_block", (F.row_number().over(Window.partitionBy("lang", "term_block").orderBy("term")) - 1).alias("at"),
-        _share("n_lang", "total_lang").alias("q")), "kept-terms")
+    common = stored(counts.where("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n_lang")).where(
+        F.col("docs") >= min_documents), "common-terms")
+    term_block = F.pmod(F.xxhash64("term"), F.lit(common.count() // terms_in_block + 1))
+    place = F.row_number().over(Window.partitionBy("lang", "term_block").orderBy("term")) - 1
+    kept = common.withColumn("term_block", term_block).select("lang", "term", "n_lang", "term_block", place.alias("at"))
+    of_lang = common.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n_lang").alias("total_lang"))
 
     used = counts.select("lang", "source", "term", "n").join(kept, ["lang", "term"])
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     n_groups = counts.where("term IS NULL").groupBy("lang").agg(F.count("*").alias("n_groups"))
     groups = stored(
         counts.where("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left").join(of_lang, "lang", "left").join(n_groups, "lang")
-        .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("n_terms", F.lit(0)).alias("n_terms"),
+        .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("n_terms", F.lit(0)).alias("n_terms"), "total_lang",
                 F.pmod(F.xxhash64("source"), F.ceil(F.col("n_groups") / groups_in_block)).alias("own"),
                 F.ceil(F.col("n_groups") / groups_in_block).alias("n_blocks")), "divergence-groups")
-    shares = used.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total"))
+    shares = used.join(groups, ["lang", "source"]).withColumns({"p": _share("n", "total"), "q": _share("n_lang", "total_lang")})
 
     # A slice is a group's shares of the terms of one block. Terms that it lacks share one value, and are not listed.
     listed = shares.groupBy("lang", "source", "term_block").agg(F.collect_list(F.struct("at", "p")).alias("listed"))
