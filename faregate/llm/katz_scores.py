@@ -29,8 +29,8 @@ from faregate.llm.shared import stored, table
 
 #: Tokens in a block, unless its last document has more, and keys that a task adds up. As every document
 #: has a token, a block's number plus a document's place in it can number the documents.
-BLOCK_TOKENS = 1 << 22
-KEYS_AT_ONCE = 2_000_000
+BLOCK_TOKENS = 1 << 21
+KEYS_AT_ONCE = 1_000_000
 #: Counts up to this one are discounted by Turing's estimate, larger ones by as much as this one.
 TURING_COUNTS = 5
 #: Local number of the end of a text, which also stands before its first word.
