@@ -34,8 +34,9 @@ from faregate.operators.manifest import (
     transfer_plan,
 )
 from faregate.operators.transfer import land_and_record
+from faregate.sources.landing import list_landing
 from faregate.sources.tables import load
-from faregate.workspace import run_dir
+from faregate.workspace import landing_root, run_dir
 
 ALL_PATTERNS = list(presets.FAMILY_PATTERNS.values())
 
@@ -97,8 +98,6 @@ def ingest_dataset(
     """
     spark = pages.sparkSession
     if existing is None:
-        from faregate.sources.landing import list_landing
-
         existing = list_landing(spark, root)
     plan = plan_ingest(pages, existing, patterns, start, end)
     plan_path = outcomes_path.rstrip("/") + "_plan"
@@ -255,44 +254,50 @@ def all_families_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _ingest(spark: SparkSession, tables_dir: str, job: str, patterns) -> DataFrame:
-    work = run_dir(spark, job, scope=tables_dir)
+def known_landed(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """What is landed: the files found below ``root``, and those that only the stored listing knows."""
+    here = list_landing(spark, root).select("rel_path", "size_bytes")
+    return here.unionByName(landed(spark, tables_dir).select("rel_path", "size_bytes").join(here, "rel_path", "left_anti"))
+
+
+def _ingest(spark: SparkSession, tables_dir: str, job: str, patterns, root: str | None, options: dict) -> DataFrame:
+    work, root = run_dir(spark, job, scope=tables_dir), root or landing_root(spark)
     run = ingest_dataset(
         load(spark, tables_dir, "index_pages"),
-        landed(spark, tables_dir),
+        known_landed(spark, tables_dir, root),
         patterns,
         presets.RANGE_START,
         presets.RANGE_END,
-        root=f"{work}/landing",
+        root=root,
         outcomes_path=f"{work}/outcomes",
         raise_on_failure=False,
-        timeout=TRANSFER_TIMEOUT,
+        **{"timeout": TRANSFER_TIMEOUT} | options,
     )
-    _log_failures(run.outcomes, work)
+    log_failures(run.outcomes, work)
     return run.plan
 
 
-def _log_failures(outcomes: DataFrame, work: str) -> None:
+def log_failures(outcomes: DataFrame, work: str) -> None:
     n_failed = outcomes.filter(F.col("status") == "failed").count()
     if n_failed:
         log.warning("%d transfers failed; outcomes are in %s/outcomes", n_failed, work)
 
 
-def ingest_family_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_family_months(spark: SparkSession, tables_dir: str, root: str | None = None, **transfer_options) -> DataFrame:
     """Incremental acquisition of yellow files over the standard month range; returns the plan.
 
-    Every ``missing`` file is landed once in this call's landing folder; failed
-    transfers are recorded with the outcomes and the others finish.
+    Every ``missing`` file is landed below ``root``, by default the shared landing area, where the next run
+    finds it ``present``; failed transfers are recorded with the outcomes and the others finish.
     """
-    return _ingest(spark, tables_dir, "ingest_family_months", presets.YELLOW_PATTERN)
+    return _ingest(spark, tables_dir, "ingest_family_months", presets.YELLOW_PATTERN, root, transfer_options)
 
 
-def ingest_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_all_families(spark: SparkSession, tables_dir: str, root: str | None = None, **transfer_options) -> DataFrame:
     """Incremental acquisition of all four families at once; returns the plan.
 
-    One transfer per landing path, however many pages link to it.
+    One transfer per landing path, however many pages link to it; files land as in :func:`ingest_family_months`.
     """
-    return _ingest(spark, tables_dir, "ingest_all_families", ALL_PATTERNS)
+    return _ingest(spark, tables_dir, "ingest_all_families", ALL_PATTERNS, root, transfer_options)
 
 
 def transfer_plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,19 +307,18 @@ def transfer_plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_restart_after_stop(spark: SparkSession, tables_dir: str, root: str | None = None, **transfer_options) -> DataFrame:
     """Yellow files of the range a restart must still fetch (missing or landed empty), fetched again.
 
-    The restart plan is written first, then its files are landed (an empty file is
-    replaced by the complete copy; partial leftovers never count as landed).
+    The restart plan is written first, then its files are landed below ``root``, by default the shared landing area.
+    A complete copy takes the place of an empty file and of what dead runs left unfinished; another restart lists only what failed.
     """
-    work = run_dir(spark, "ingest_restart_after_stop", scope=tables_dir)
+    work, root = run_dir(spark, "ingest_restart_after_stop", scope=tables_dir), root or landing_root(spark)
     manifest = build_manifest(yellow_in_range(spark, tables_dir))
-    restart = restart_plan(manifest, landed(spark, tables_dir))
-    restart.write.parquet(f"{work}/plan")
+    restart_plan(manifest, known_landed(spark, tables_dir, root)).write.parquet(f"{work}/plan")
     restart = spark.read.parquet(f"{work}/plan")
-    outcomes = land_and_record(restart, f"{work}/landing", f"{work}/outcomes", timeout=TRANSFER_TIMEOUT)
-    _log_failures(outcomes, work)
+    outcomes = land_and_record(restart, root, f"{work}/outcomes", **{"timeout": TRANSFER_TIMEOUT} | transfer_options)
+    log_failures(outcomes, work)
     return restart.select("rel_path", "source_url", "reason")
 
 

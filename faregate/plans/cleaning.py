@@ -73,7 +73,8 @@ def clean_trips(
 
     One aggregate action over the whole input gives both the NULL profile (logged) and
     the drop decision; pass ``counts`` (e.g. from file metadata) to skip that scan.
-    Terms already dropped are skipped in the sum.
+    Terms already dropped are skipped in the sum. The recomputed total is the last column, also
+    where the stored one was too sparse to stay.
     """
     if counts is None:
         counts = collect_null_counts(conformed)
@@ -86,9 +87,8 @@ def clean_trips(
     table = conformed.drop(*dropped) if dropped else conformed
     if replace_total:
         wanted = [t for t in (terms or presets.TOTAL_TERMS) if t in table.columns]
-        if wanted and presets.STORED_TOTAL in table.columns:
-            table = row_sum(table, wanted, presets.COMPUTED_TOTAL)
-            table = replace_column(table, presets.STORED_TOTAL, presets.COMPUTED_TOTAL)
+        if wanted:
+            table = row_sum(table.drop(presets.STORED_TOTAL), wanted, presets.STORED_TOTAL)
     log.info("cleaned %d rows; dropped %s", rows, dropped)
     return Cleaned(table, list(counts), dropped)
 
@@ -99,10 +99,7 @@ def recompute_total(conformed: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and return the table read back.
-
-    A narrow input is spread over the cluster first, so encoding runs on every core.
-    """
+    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and return the table read back."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -9,21 +9,16 @@ decision and the total formula are the same for every month.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate import presets
 from faregate.operators.schema import conform_schema
-from faregate.operators.transfer import land_and_record
-from faregate.plans.acquisition import family_months_plan
+from faregate.plans.acquisition import ingest_family_months
 from faregate.plans.cleaning import YELLOW, YELLOW_EARLY, clean_trips, write_table, yellow_schema
 from faregate.sources.tables import load, stack_by_name
 from faregate.workspace import run_dir
 
-log = logging.getLogger(__name__)
-
 
 def clean_range(frames: list[DataFrame], paths: list[str], schema, max_null_pct: float) -> DataFrame:
     """Rows of ``frames`` whose ``source_path`` is one of ``paths``, conformed, stacked and cleaned."""
@@ -31,23 +26,14 @@ def clean_range(frames: list[DataFrame], paths: list[str], schema, max_null_pct:
     return clean_trips(stack_by_name(selected), max_null_pct).table
 
 
-def ingest_then_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_then_clean(spark: SparkSession, tables_dir: str, root: str | None = None, **transfer_options) -> DataFrame:
     """Land the range's missing yellow files, then read exactly the range's months and clean them.
 
-    The landing folder is below the shared checkpoint folder; transfers that fail are
+    Files land below ``root``, by default the shared landing area; transfers that fail are
     recorded and logged, and cleaning goes on over the range's rows.
     """
-    work = run_dir(spark, "ingest_then_clean", scope=tables_dir)
-    plan = family_months_plan(spark, tables_dir)
-    plan_path = f"{work}/plan"
-    plan.write.parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    outcomes = land_and_record(plan.filter(F.col("status") == "missing"), f"{work}/landing", f"{work}/outcomes",
-                               timeout=10.0)
-    n_failed = outcomes.filter(F.col("status") == "failed").count()
-    if n_failed:
-        log.warning("%d transfers failed; see %s/outcomes", n_failed, work)
+    plan = ingest_family_months(spark, tables_dir, root, **{"timeout": 10.0} | transfer_options)
     paths = [r["rel_path"] for r in plan.filter(F.col("status").isin("present", "missing")).select("rel_path").collect()]
     frames = [load(spark, tables_dir, YELLOW_EARLY), load(spark, tables_dir, YELLOW)]
     cleaned = clean_range(frames, paths, yellow_schema(spark, tables_dir), presets.CLEANING_MAX_NULL_PCT)
-    return write_table(cleaned, f"{work}/cleaned")
+    return write_table(cleaned, run_dir(spark, "ingest_then_clean", "cleaned", scope=tables_dir))

@@ -51,6 +51,11 @@ def run_dir(spark: SparkSession, job: str, *parts: str, scope: str | None = None
     return job_dir(spark, job, f"run-{uuid.uuid4().hex[:16]}", *parts, scope=scope)
 
 
+def landing_root(spark: SparkSession) -> str:
+    """The landing area of jobs whose caller names none: one folder that all runs and applications share."""
+    return f"{shared_root(spark)}/faregate/landing"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open the path."""
     if path.startswith("file://"):

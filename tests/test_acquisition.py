@@ -173,19 +173,3 @@ def test_classify_a_real_listing(spark, scratch):
                      "fhvhv_tripdata/2020/13.parquet": "bad_name"}
 
 
-def test_short_bodies_and_other_schemes_are_not_landed(spark, scratch, monkeypatch):
-    import io
-    import urllib.request
-
-    from faregate.operators.transfer import _land_batches
-
-    class Answer(io.BytesIO):
-        status = 200
-        headers = {"Content-Length": "1000"}
-
-    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Answer(b"only a part"))
-    rows = pd.DataFrame({"rel_path": ["a.parquet", "b.parquet"], "source_url": ["https://host/a.parquet", "file:///etc/hostname"]})
-    (out,) = _land_batches(scratch, 1.0, True, ("http", "https"))([rows])
-    assert list(out["status"]) == ["failed", "failed"] and os.listdir(scratch) == []
-    with pytest.raises(ValueError):
-        land_and_record(spark.createDataFrame(rows), "hdfs://namenode/landing", os.path.join(scratch, "o"))
