@@ -55,8 +55,8 @@ def _deliveries(spark: SparkSession, path: str) -> list[str]:
     return [name for name in subfolders(spark, path) if name.startswith("delivery=")]
 
 
-def read_delivered(spark: SparkSession, path: str, partition_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The table at ``path`` with ``columns``: every partition from its newest delivery.
+def read_delivered(spark: SparkSession, path: str, partition_by: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The table at ``path`` with ``columns`` (by default all): every partition from its newest delivery.
 
     Only folder names are compared, one per delivered month, and only current folders are scanned.
     """
@@ -66,7 +66,8 @@ def read_delivered(spark: SparkSession, path: str, partition_by: Sequence[str],
         for _ in partition_by:
             folders = [f"{f}/{name}" for f in folders for name in subfolders(spark, f"{path}/{delivery}{f}")]
         newest |= {f: f"{path}/{delivery}{f}" for f in folders}
-    return spark.read.option("basePath", path).parquet(*newest.values()).select(*[col(c) for c in columns])
+    table = spark.read.option("basePath", path).parquet(*newest.values()).drop("delivery")
+    return table.select(*[col(c) for c in columns or table.columns])
 
 
 def with_file_month(df: DataFrame, path_col: str = "source_path") -> DataFrame:

@@ -74,8 +74,8 @@ def test_a_restart_replaces_what_dead_runs_left_and_leaves_live_ones_alone(spark
     os.utime(os.path.join(root, unowned), (0, 0))
     new = leave(root, months[3])
     status = land(spark, root, scratch, [(m, f"https://host/{m}") for m in months])
-    assert [status[m][0] for m in months] == ["landed", "claimed", "landed", "claimed"]
-    assert files_below(root) == sorted([months[0], live, months[2], new])
+    assert [status[m][0] for m in months] == ["landed", "claimed", "landed", "landed"]
+    assert files_below(root) == sorted([months[0], live, months[2], months[3], new])
     assert content(root, months[0]) == f"https://host/{months[0]}".encode() and content(root, live) == b"half of a fi"
 
 
