@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregate import presets
-from faregate.functions.dates import file_month
 from faregate.functions.numbers import cents, exceeds_share, ratio_percent, share_percent
+from faregate.operators.manifest import in_file_months
 from faregate.operators.quality import (
     collect_null_counts,
     counts_frame,
@@ -196,13 +196,7 @@ def cast_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_yellow_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow trips of the files of the standard month range, selected by file, not pickup time."""
-    from faregate.functions.dates import parse_dmy_value
-
-    start = parse_dmy_value(presets.RANGE_START)
-    end = parse_dmy_value(presets.RANGE_END)
-    trips = load(spark, tables_dir, YELLOW)
-    month = file_month(F.col("source_path"))
-    return trips.filter(month.between(F.lit(start), F.lit(end)))
+    return in_file_months(load(spark, tables_dir, YELLOW), presets.FAMILY_DATASETS["yellow"], presets.RANGE_START, presets.RANGE_END)
 
 
 # --------------------------------------------------------------------------- NULL jobs

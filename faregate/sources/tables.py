@@ -26,19 +26,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_table(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
-    """Scan Parquet files as one table, with the schema their footers carry (or ``schema``).
-
-    Filters and column selections applied later are pushed into the scan by Catalyst.
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*paths)
-
-
 def target_schema(fields: DataFrame, schema_name: str) -> T.StructType:
     """Build a target schema from a fields table (schema_name, ordinal, field_name, field_type, nullable).
 
@@ -101,30 +88,63 @@ def footer_schemas(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return listing.repartition(n).mapInPandas(read_footers, "path string, footer string")
 
 
+#: Types that a scan can read as a wider one without loss.
+_WIDER = {"tinyint": {"smallint", "int", "bigint", "double"}, "smallint": {"int", "bigint", "double"}, "int": {"bigint", "double"},
+          "float": {"double"}, "date": {"timestamp_ntz"}}
+
+
+def common_schema(one: T.StructType, other: T.StructType) -> T.StructType | None:
+    """The schema that reads files of both schemas in one scan, or ``None`` if there is none.
+
+    A column takes the wider of its two types. Names are compared as Spark compares them, without regard to case; a column
+    that only one schema has is NULL in the other's files.
+    """
+    fields = {f.name.lower(): f for f in one}
+    added = {f.name.lower(): f for f in other}
+    if len(fields) < len(one) or len(added) < len(other):
+        return None
+    for name, field in added.items():
+        known = fields.setdefault(name, field)
+        types = known.dataType.simpleString(), field.dataType.simpleString()
+        if types[1] in _WIDER.get(types[0], ()):
+            fields[name] = T.StructField(known.name, field.dataType)
+        elif types[0] != types[1] and types[0] not in _WIDER.get(types[1], ()):
+            return None
+    return T.StructType(list(fields.values()))
+
+
 def read_by_footer_schema(
     spark: SparkSession,
     paths: Sequence[str],
     conform: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Read files whose schemas drift: group them by footer schema, conform each group, stack by name.
+    """Read files whose schemas drift: scan together what fits together, conform each scan, stack by name.
 
     Reading all files at once fails when one column has different physical types in
-    different files; reading each group with its own schema and then converting to a
-    common target works.  The plan grows with the number of distinct schemas, not files.
-    The column order of the result is that of the group holding the first path.  ``paths``
-    may name files or folders.
+    different files.  Files share a scan if a common wider type exists for every column (see
+    :func:`common_schema`); only the others are read apart, so the plan grows with the number of
+    irreconcilable schemas, not of files.  The column order of the result is that of the scan
+    holding the first path.  ``paths`` may name files or folders.
     """
     if not paths:
         raise ValueError("no files to read")
     first = data_files(spark, paths[:1])
     files = first + sorted(set(data_files(spark, paths)).difference(first))
     footers = {r["path"]: r["footer"] for r in footer_schemas(spark, files).collect()}
-    groups: dict[str, list[str]] = {}
+    alike: dict[str, list[str]] = {}
     for file in files:
-        groups.setdefault(footers[file] or spark.read.parquet(file).schema.simpleString(), []).append(file)
-    log.info("reading %d files in %d schema groups", len(files), len(groups))
-    frames = [conform(spark.read.parquet(*group)) for group in groups.values()]
-    return stack_by_name(frames)
+        alike.setdefault(footers[file] or spark.read.parquet(file).schema.simpleString(), []).append(file)
+    scans: list[tuple[T.StructType, list[str]]] = []
+    for group in alike.values():
+        schema = spark.read.parquet(group[0]).schema
+        for i, (known, members) in enumerate(scans):
+            if common := common_schema(known, schema):
+                scans[i] = common, members + group
+                break
+        else:
+            scans.append((schema, group))
+    log.info("reading %d files of %d schemas in %d scans", len(files), len(alike), len(scans))
+    return stack_by_name([conform(spark.read.schema(schema).parquet(*members)) for schema, members in scans])
 
 
 def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
