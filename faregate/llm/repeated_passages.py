@@ -136,9 +136,10 @@ def remove_repeated_passages(docs: DataFrame, *keep: str, doc_id: str = "doc_id"
     hashed = stored(rows.select("id", "key", hashes("text").alias("hashes")), "passages")
     runs = hashed.select("id", "key", F.posexplode("hashes").alias("at", "hash"))
     place = F.struct("id", "key", "at")
-    repeated = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash", "first")
+    # Most runs are unique. Only those whose hash came up again, a small table, are looked up among all runs.
+    repeated = stored(runs.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"), "passages-repeated")
     later = (
-        runs.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
+        runs.join(repeated.hint("merge"), "hash").where(~place.eqNullSafe(F.col("first")))
         .groupBy(F.col("id").alias("of_id"), F.col("key").alias("of_key")).agg(F.collect_set("at").alias("starts"))
     )
     joined = rows.join(later, (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of_id")), "left")

@@ -186,3 +186,19 @@ def test_audit_locates_lost_added_and_shortened_records(spark):
 def test_pipeline_runs_on_the_small_tables(spark, small_dir):
     result = corpus_pipeline.run(spark, small_dir)
     assert result.count() > 0 and result.where("NOT decoded_equal").count() == 0
+
+
+def test_repeated_passages_equal_comparing_all_runs(spark):
+    """Random texts of few sentences, so that many runs repeat, within a text and across texts."""
+    rng = np.random.default_rng(12)
+    said = [" ".join(f"w{int(k)}" for k in rng.integers(0, 50, 6)) + "." for _ in range(12)]
+    rows = [(int(i), " ".join(rng.choice(said, int(rng.integers(0, 14))))) for i in rng.permutation(60)]
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string"), "doc_id").collect()}
+    seen = set()
+    for doc_id, text in sorted(rows):
+        parts, gone = text.replace(". ", ".|").split("|") if text else [], set()
+        for i in range(len(parts) - 2):
+            run = tuple(parts[i:i + 3])
+            gone |= set(range(i, i + 3)) if run in seen else set()
+            seen.add(run)
+        assert got[doc_id].removed == sorted(gone) and got[doc_id].clean_text.split() == " ".join(p for i, p in enumerate(parts) if i not in gone).split()
