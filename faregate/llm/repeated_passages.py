@@ -68,7 +68,7 @@ def sentences(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
     words, counts = _words(text)
     if not words:
         return [(0, len(text))] if text else [], np.zeros(min(1, len(text)))
-    ends = np.cumsum([len(w) for w in words])
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
     ends += len(text) - ends[-1]
     total = np.cumsum(counts)
     last = np.isin(ends, [m.end() for m in _SENTENCE_END.finditer(text)])
@@ -93,24 +93,23 @@ def run_ends(lengths: np.ndarray) -> list[int]:
     return ends[ends <= len(lengths)].tolist()
 
 
-def run_hashes(text: str) -> list[int]:
-    """Hash of the run that starts at each sentence.
+def run_hashes(text: str) -> tuple[int, list[int]]:
+    """Number of sentences, and the hash of the run that starts at each of them.
 
     Letter case of A-Z and the amount of white space don't matter.
     """
     spans, lengths = sentences(text)
     joined = [b" ".join(text[start:end].encode("utf-8", "replace").lower().split()) for start, end in spans]
     hashes = [xxhash.xxh64_intdigest(b" ".join(joined[i:end])) for i, end in enumerate(run_ends(lengths))]
-    return np.array(hashes, np.uint64).view(np.int64).tolist()
+    return len(spans), np.array(hashes, np.uint64).view(np.int64).tolist()
 
 
-def _without(text: str, run_starts: np.ndarray) -> tuple[str, int, int, list[int]]:
-    """The text without the given runs, its sentences, how many went, and where they were."""
+def _without(text: str, run_starts: np.ndarray) -> tuple[str, list[int]]:
+    """The text without the given runs, and which sentences went."""
     spans, lengths = sentences(text)
-    ends = run_ends(lengths) if len(run_starts) else []
+    ends = run_ends(lengths)
     gone = {k for i in run_starts for k in range(int(i), ends[i])}
-    kept = "".join(text[start:end] for i, (start, end) in enumerate(spans) if i not in gone)
-    return kept, len(spans), len(gone), sorted(gone)
+    return "".join(text[start:end] for i, (start, end) in enumerate(spans) if i not in gone), sorted(gone)
 
 
 def remove_repeated_passages(docs: DataFrame, *keep: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,29 +120,29 @@ def remove_repeated_passages(docs: DataFrame, *keep: str, doc_id: str = "doc_id"
     missing id comes first. Rows that repeat both id and text are one document and are cleaned alike. A null text stays null and
     has no sentences; a document may end up empty. Documents with fewer sentences than a run are unchanged.
     """
-    @F.pandas_udf("array<long>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: run_hashes(t or ""))
+    @F.pandas_udf("n int, hashes array<long>")
+    def hashes(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([run_hashes(t or "") for t in texts], columns=["n", "hashes"])
 
-    @F.pandas_udf("clean_text string, n_sentences int, n_removed int, removed array<int>")
+    @F.pandas_udf("clean_text string, removed array<int>")
     def cleaned(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = [(None, 0, 0, []) if t is None else _without(t, s if s is not None else ()) for t, s in zip(texts, starts, strict=True)]
-        return pd.DataFrame(rows, columns=["clean_text", "n_sentences", "n_removed", "removed"])
+        rows = [_without(t, s) if t and len(s) else (t, []) for t, s in zip(texts, starts, strict=True)]
+        return pd.DataFrame(rows, columns=["clean_text", "removed"])
 
     body = F.col(f"`{text}`")
     rows = docs.select(*(F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)), F.col(f"`{doc_id}`").alias("id"), body.alias("text"),
                        F.xxhash64(body).alias("key"))
-    hashed = stored(rows.select("id", "key", hashes("text").alias("hashes")), "passages")
+    hashed = stored(rows.select("id", "key", hashes("text").alias("h")).select("id", "key", "h.*"), "passages")
     runs = hashed.select("id", "key", F.posexplode("hashes").alias("at", "hash"))
     place = F.struct("id", "key", "at")
     # Most runs are unique. Only those whose hash came up again, a small table, are looked up among all runs.
     repeated = stored(runs.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"), "passages-repeated")
-    later = (
-        runs.join(repeated.hint("merge"), "hash").where(~place.eqNullSafe(F.col("first")))
-        .groupBy(F.col("id").alias("of_id"), F.col("key").alias("of_key")).agg(F.collect_set("at").alias("starts"))
-    )
-    joined = rows.join(later, (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of_id")), "left")
-    return joined.select(*(F.col(f"k{i}").alias(c) for i, c in enumerate(keep)), cleaned("text", "starts").alias("c")).select(*keep, "c.*")
+    later = runs.join(repeated.hint("merge"), "hash").where(~place.eqNullSafe(F.col("first"))).select("id", "key", "at", F.lit(0).alias("n"))
+    found = hashed.select("id", "key", F.lit(None).cast("int").alias("at"), "n").unionByName(later).groupBy(
+        F.col("id").alias("of_id"), F.col("key").alias("of_key")).agg(F.max("n").alias("n_sentences"), F.collect_set("at").alias("starts"))
+    joined = rows.join(found, (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of_id")))
+    return joined.select(*(F.col(f"k{i}").alias(c) for i, c in enumerate(keep)), "n_sentences", cleaned("text", "starts").alias("c")).select(
+        *keep, "c.clean_text", "n_sentences", F.size("c.removed").alias("n_removed"), "c.removed")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
