@@ -81,3 +81,11 @@ TOTAL_TOLERANCE = 0.005
 # Default NULL-share threshold for dropping a column, and the one the cleaning job uses.
 DEFAULT_MAX_NULL_PCT = 25
 CLEANING_MAX_NULL_PCT = 30
+
+# Codes that the data dictionary explains, by conformed column.
+DOCUMENTED_CODES: dict[str, list[str]] = {
+    "vendorid": ["1", "2"],
+    "ratecodeid": ["1", "2", "3", "4", "5", "6"],
+    "store_and_fwd_flag": ["Y", "N"],
+    "payment_type": ["1", "2", "3", "4", "5", "6"],
+}
