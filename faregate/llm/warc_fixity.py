@@ -1,9 +1,9 @@
 """Audit copies of WARC files with hash trees: compare roots, then look only where they differ.
 
-Records are laid out one after another in numbered files. The records of a file are dealt to the leaves of a
-tree by id and content, not by offset, so a lost or shortened record leaves those after it where they were. The
-hashes of a leaf are hashed together, then neighbouring leaves, up to one root per file. Two copies with equal
-roots hold equal records; otherwise only unequal branches are followed down to the records.
+Records are laid out one after another in numbered files. Each file is cut into ranges of offsets; the records of a
+range are hashed in their order, then neighbouring ranges together, up to one root per file. A copy is cut before the same records as
+the original, not at the same offsets, so a lost or shortened record leaves the ranges after it as they were. Copies with equal
+roots hold equal records in equal order; otherwise only unequal branches are followed down to the records.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faregate.llm.shared import stored
 
-#: Bytes of a WARC file, of the records in one leaf of the tree on average, and branches of each node above.
+#: Bytes of a WARC file, of the range of offsets in one leaf of its tree, and branches of each node above.
 FILE_BYTES = 64 << 20
 RANGE_BYTES = 256 << 10
 BRANCHES = 8
@@ -49,26 +49,35 @@ def lay_out(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", con
         "file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "id", "sha256"), "warc-layout")
 
 
-def _leaves(*copies: DataFrame) -> int:
-    """Leaves for the longest file of all copies."""
-    return max((c.agg(F.max("offset")).first()[0] or 0) for c in copies) // RANGE_BYTES + 1
+def _numbered(records: DataFrame, *keys: str) -> DataFrame:
+    return records.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
 
 
-def _leaf(leaves: int) -> Column:
-    return F.pmod(F.xxhash64("id", "sha256"), F.lit(leaves)).alias("node")
+def cut_alike(original: DataFrame, copy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both copies with ``node``, the range that each record lies in.
+
+    A range starts with the same record in both. If the copy lacks that record, its range goes on from the one before.
+    """
+    order = Window.partitionBy("file").orderBy("offset")
+    ours = _numbered(original, "file", "id").withColumn("node", F.floor(F.col("offset") / RANGE_BYTES))
+    starts = ours.withColumn("last", F.lag("node").over(order)).where("last IS NULL OR last != node").select(
+        F.col("file").alias("of_file"), F.col("id").alias("of_id"), F.col("nth").alias("of_nth"), "node")
+    begins = (F.col("file") == F.col("of_file")) & F.col("id").eqNullSafe(F.col("of_id")) & (F.col("nth") == F.col("of_nth"))
+    latest = F.last("node", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    theirs = _numbered(copy, "file", "id").join(starts, begins, "left").withColumn("node", F.coalesce(latest, F.lit(0)))
+    return tuple(stored(r.select(*original.columns, "node"), "warc-ranges") for r in (ours, theirs))
 
 
 def hash_tree(records: DataFrame, leaves: int) -> list[DataFrame]:
-    """Node hashes ``(file, node, hash)`` of each level, from the leaves of a file up to its root."""
-    def joined(first: str, *others: str) -> Column:
-        parts = F.array_sort(F.collect_list(F.concat_ws(":", first, *others)))
-        return F.sha2(F.array_join(parts, ","), 256).alias("hash")
+    """Node hashes ``(file, node, hash)`` of each level, from the ranges of a file up to its root."""
+    def joined(place: str, *parts: str) -> Column:
+        in_order = F.array_sort(F.collect_list(F.struct(place, F.concat_ws(":", *parts).alias("part"))))
+        return F.sha2(F.array_join(in_order["part"], ","), 256).alias("hash")
 
-    repeats = records.groupBy("file", "id", "sha256").agg(F.count("*").alias("n")).select("file", _leaf(leaves), "id", "sha256", "n")
-    levels = [stored(repeats.groupBy("file", "node").agg(joined("sha256", "n", "id")), "warc-tree")]
+    levels = [stored(records.groupBy("file", "node").agg(joined("offset", "sha256", "id")), "warc-tree")]
     while leaves > 1:
         leaves = ceil(leaves / BRANCHES)
-        above = levels[-1].groupBy("file", F.floor(F.col("node") / BRANCHES).alias("parent")).agg(joined("node", "hash"))
+        above = levels[-1].groupBy("file", F.floor(F.col("node") / BRANCHES).alias("parent")).agg(joined("node", "node", "hash"))
         levels.append(above.withColumnRenamed("parent", "node"))
     return levels
 
@@ -78,18 +87,16 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str], value: str) -
     return left.join(other, keys, "full_outer").where(~F.col(value).eqNullSafe(F.col("theirs")))
 
 
-def _numbered(records: DataFrame, *keys: str) -> DataFrame:
-    return records.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
-
-
 def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
     """Records of ``copy`` that differ from ``original``: ``(file, offset, length, id, fault)``.
 
-    Both come from ``lay_out`` with the same number of files. ``fault`` is ``changed``, ``missing`` or ``unexpected``.
+    Both come from ``lay_out`` with the same number of files. ``fault`` is ``changed``, ``missing``, ``unexpected`` or ``moved``.
     Records are matched by file and id wherever they start; place and length are those of the original, for unexpected
-    records those of the copy. Equal copies, also two empty ones, give no rows.
+    records those of the copy. Sound records are ``moved`` if they stand in another order than the original's. Equal copies, also two
+    empty ones, give no rows.
     """
-    leaves = _leaves(original, copy)
+    leaves = int(original.agg(F.max("offset")).first()[0] or 0) // RANGE_BYTES + 1
+    original, copy = cut_alike(original, copy)
     trees = hash_tree(original, leaves), hash_tree(copy, leaves)
     open_nodes = None
     for ours, theirs in zip(*(reversed(t) for t in trees), strict=True):
@@ -101,7 +108,7 @@ def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
         open_nodes = stored(_differing(ours, theirs, ["file", "node"], "hash").select("file", "node"), "warc-differences")
     # A missing id can't be joined on, so each id is compared with a mark of whether there is one.
     inside = [
-        _numbered(r.select("*", _leaf(leaves)).join(open_nodes, ["file", "node"], "left_semi"), "file", "id", "sha256")
+        _numbered(r.join(open_nodes, ["file", "node"], "left_semi"), "file", "id", "sha256")
         .select("file", F.col("id").isNull().alias("no_id"), F.coalesce("id", F.lit(0).cast(r.schema["id"].dataType)).alias("key"),
                 "sha256", "nth", "offset", F.struct("offset", "length", "id").alias("record"))
         for r in (original, copy)
@@ -110,7 +117,11 @@ def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
     ours, theirs = (
         _numbered(a.join(b.select(same), same, "left_anti").drop("nth"), "file", "no_id", "key").select("file", "no_id", "key", "nth", "record")
         for a, b in (inside, inside[::-1]))
+    sound = inside[0].join(inside[1].select(*same, F.col("offset").alias("their_offset")), same)
+    places = [F.row_number().over(Window.partitionBy("file").orderBy(c)) for c in ("offset", "their_offset")]
+    moved = sound.select("file", "record", places[0].alias("place"), places[1].alias("their_place")).where("place != their_place").select(
+        "file", "record.*", F.lit("moved").alias("fault"))
     found = F.coalesce("record", "theirs")
-    return ours.join(theirs.withColumnRenamed("record", "theirs"), ["file", "no_id", "key", "nth"], "full_outer").select(
+    return moved.unionByName(ours.join(theirs.withColumnRenamed("record", "theirs"), ["file", "no_id", "key", "nth"], "full_outer").select(
         "file", found["offset"].alias("offset"), found["length"].alias("length"), found["id"].alias("id"),
-        F.when(F.col("theirs").isNull(), "missing").when(F.col("record").isNull(), "unexpected").otherwise("changed").alias("fault"))
+        F.when(F.col("theirs").isNull(), "missing").when(F.col("record").isNull(), "unexpected").otherwise("changed").alias("fault")))

@@ -183,6 +183,20 @@ def test_audit_locates_lost_added_and_shortened_records(spark):
     assert sorted((r.id, r.fault) for r in found) == [(9, "missing"), (20, "changed"), (30, "unexpected"), (900, "unexpected")]
 
 
+def test_audit_finds_records_in_another_order(spark):
+    pages = spark.createDataFrame([(i, f"http://host/{i}", "page " * 9000 + str(i)) for i in range(60)], "page_id long, url string, html string")
+    original = warc_fixity.lay_out(pages, files=1)
+    rows = sorted(original.collect(), key=lambda r: r.offset)
+    assert rows[-1].offset > 5 * warc_fixity.RANGE_BYTES
+    for k in (20, 0, len(rows) - 2):  # neighbours change places; all records are about as long
+        swapped = [*rows[:k], rows[k + 1], rows[k], *rows[k + 2:]]
+        copy = spark.createDataFrame([(r.file, 50_000 * i, r.length, r.id, r.sha256) for i, r in enumerate(swapped)], original.schema)
+        assert {(r.id, r.fault) for r in warc_fixity.damaged_records(original, copy).collect()} == {(rows[k].id, "moved"), (rows[k + 1].id, "moved")}
+    for k in range(0, len(rows), 7):  # also the first records of ranges
+        found = warc_fixity.damaged_records(original, original.where(F.col("id") != rows[k].id)).collect()
+        assert [(r.id, r.fault) for r in found] == [(rows[k].id, "missing")]
+
+
 def test_pipeline_runs_on_the_small_tables(spark, small_dir):
     result = corpus_pipeline.run(spark, small_dir)
     assert result.count() > 0 and result.where("NOT decoded_equal").count() == 0
