@@ -131,13 +131,13 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     A document that the mix uses twice comes twice; one that it does not use is left out. Texts stay
     whole, also where a source's target ends within one.
     """
-    names = docs.columns
-    keyed = docs.withColumn("__key", F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")))
+    given = {"id": doc_id, "text": text, "source": source}
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *(F.col(f"`{c}`").alias(name) for name, c in given.items()),
+                        F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("key"))
     # Rows that repeat id and text share a key: one of them stands for all, and their uses are joined to it.
-    plan = plan_mix(keyed, "__key", doc_id=doc_id, text=text, source=source, **options)
-    uses = plan.select(F.col("__key").alias("__of"), F.explode("positions").alias("__position"))
-    rows = keyed.dropDuplicates(["__key"]).join(uses, F.col("__key") == F.col("__of"))
-    return rows.repartitionByRange("__position").sortWithinPartitions("__position").select(*(F.col(f"`{c}`") for c in names))
+    uses = plan_mix(keyed, "key", doc_id="id", **options).select(F.col("key").alias("of_key"), F.explode("positions").alias("position"))
+    rows = keyed.select("row", "key").dropDuplicates(["key"]).join(uses, F.col("key") == F.col("of_key"))
+    return rows.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +27,8 @@ ACCEPTED_SCORE = 0.7
 EVERY_TEXT, SAID_TWICE = 0, 1
 #: Longer words, like a line of Chinese or encoded data, are rarely met again and not remembered.
 REMEMBERED_BYTES = 100
+#: Bytes of such a word whose features are listed at a time.
+LISTED_BYTES = 100_000
 
 
 def word_features(word: bytes) -> list[int]:
@@ -37,6 +38,15 @@ def word_features(word: bytes) -> list[int]:
     return [h % (FEATURES - 2) + 2 for h in map(crc32, [word, *grams])]
 
 
+def long_word_features(word: bytes) -> Iterator[list[int]]:
+    """The same features in lists of limited length, so that a word of any size fits into memory."""
+    marked, own = b"<" + word + b">", [word]
+    for start in range(0, len(marked), LISTED_BYTES):
+        grams = [marked[i:i + n] for n in (3, 4) for i in range(start, min(start + LISTED_BYTES, len(marked) - n + 1))]
+        yield [h % (FEATURES - 2) + 2 for h in map(crc32, own + grams)]
+        own = []
+
+
 def pair_features(words: np.ndarray) -> np.ndarray:
     """Features of neighbouring words, from the words' own features."""
     first, second = words[:-1], words[1:]
@@ -45,9 +55,16 @@ def pair_features(words: np.ndarray) -> np.ndarray:
 
 def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Different features of a text and how often each occurs."""
-    words = [word_features(w) for w in (text or "").encode("utf-8", "replace").split()]
-    pairs = pair_features(np.array([w[0] for w in words], np.int64)) if words else np.empty(0, np.int64)
-    return np.unique(np.concatenate([[EVERY_TEXT], list(chain.from_iterable(words)), pairs]).astype(np.int64), return_counts=True)
+    counts, own = np.zeros(FEATURES, np.int64), []
+    counts[EVERY_TEXT] = 1
+    for word in (text or "").encode("utf-8", "replace").split():
+        for i, features in enumerate([word_features(word)] if len(word) <= REMEMBERED_BYTES else long_word_features(word)):
+            np.add.at(counts, features, 1)
+            if i == 0:
+                own.append(features[0])
+    np.add.at(counts, pair_features(np.array(own, np.int64)), 1)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
 
 
 def fit(texts: list[str | None], labels: list[int], epochs: int = 5, rate: float = 20.0, seed: int = 1) -> np.ndarray:
@@ -79,8 +96,14 @@ class Scorer:
         self.word = lru_cache(maxsize=200_000)(self._word)
 
     def _word(self, word: bytes) -> tuple[float, int, int]:
-        features = word_features(word)
-        return sum(map(self.weight_of, features)), len(features), features[0]
+        if len(word) <= REMEMBERED_BYTES:
+            features = word_features(word)
+            return sum(map(self.weight_of, features)), len(features), features[0]
+        total, n, own = 0.0, 0, None
+        for features in long_word_features(word):
+            total, n = total + sum(map(self.weight_of, features)), n + len(features)
+            own = features[0] if own is None else own
+        return total, n, own
 
     def __call__(self, text: str | None) -> float:
         total, n = float(self.weights[EVERY_TEXT]), 1

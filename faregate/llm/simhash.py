@@ -269,13 +269,13 @@ def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Of different texts with that id the one with the smallest hash stays. Rows that repeat both id and text count as
     one. A row without an id stays only in a group where no document has one.
     """
-    names = docs.columns
-    keyed = docs.withColumn("__text", F.xxhash64(F.col(f"`{text}`")))
-    groups = _grouped(keyed, [doc_id, "__text"], doc_id, text, SHINGLE_WORDS, MAX_DISTANCE)
-    first = F.min(F.struct(F.col(f"`{doc_id}`").isNull().alias("no_id"), F.col(f"`{doc_id}`").alias("id"), F.col("__text").alias("key")))
-    chosen = groups.groupBy("__group").agg(first.alias("first")).select(F.col("first.id").alias("__id"), F.col("first.key").alias("__key"))
-    rows = keyed.join(chosen.distinct(), keyed[doc_id].eqNullSafe(F.col("__id")) & (keyed["__text"] == F.col("__key")), "left_semi")
-    return rows.dropDuplicates([doc_id, "__text"]).select(*(F.col(f"`{c}`") for c in names))
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{doc_id}`").alias("id"),
+                        F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("key"))
+    groups = _grouped(keyed, ["id", "key"], "id", "text", SHINGLE_WORDS, MAX_DISTANCE)
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key"))
+    chosen = groups.groupBy("__group").agg(first.alias("first")).select(F.col("first.id").alias("first_id"), F.col("first.key").alias("first_key")).distinct()
+    rows = keyed.drop("text").join(chosen, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("first_key")), "left_semi")
+    return rows.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
