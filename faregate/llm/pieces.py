@@ -227,7 +227,8 @@ def _lattice(vocabulary: tuple[str, ...], n_best: int) -> Lattice:
 def encode(docs: DataFrame, *keep: str, text: str = "text", model_file: str | None = None, n_best: int = 3) -> DataFrame:
     """Columns ``keep`` of every document with its ``n_best`` best segmentations.
 
-    ``ids`` is the best one. ``segmentations`` lists all, best first, as log-probability and ``changes``
+    ``ids`` is the most probable one, with probabilities from the ranks of the pieces; the model's own encoder merges
+    pieces step by step and often ends with other ids for the same text. ``segmentations`` lists all, best first, as log-probability and ``changes``
     to ``ids``: at piece ``at``, ``removed`` pieces give way to others. ``decoded_equal`` tells whether the ids
     decode to the exact text. An empty text has no ids; a null text has null results. Whole texts are
     encoded, whatever their length. The model file, by default one in ``TOKENIZER_DIR``, is read on the driver.
