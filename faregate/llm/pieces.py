@@ -1,6 +1,7 @@
-"""The best segmentations of texts into the pieces of a SentencePiece vocabulary, and back.
+"""Texts as the pieces of a SentencePiece model, with the most probable other segmentations, and back.
 
-All segmentations of a text form a lattice. A forward Viterbi pass gives the cheapest way to every
+A text gets the ids that the model's own encoder gives, so they suit models trained with it. Other
+segmentations, as used to vary the input during training, come from a search. All segmentations of a text form a lattice. A forward Viterbi pass gives the cheapest way to every
 position; used as the estimate of a backward A* search, it is exact, so the search yields the
 segmentations from best to worst and looks at little else. No piece reaches from one word into the
 next, so the lattice of a text falls apart into those of its words: the forward pass runs once for each
@@ -12,14 +13,16 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, islice
 from math import log
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,22 +40,25 @@ TEXTS_AT_ONCE = 500
 REMEMBERED_WORDS = 300_000
 
 _IDS = pa.list_(pa.int32())
-_CHANGE = pa.struct({"at": pa.int32(), "removed": pa.int32(), "ids": _IDS})
-_SEGMENTATIONS = pa.list_(pa.struct({"log_prob": pa.float64(), "changes": pa.list_(_CHANGE)}))
+_CHANGES = pa.list_(pa.struct({"at": pa.int32(), "removed": pa.int32(), "ids": _IDS}))
+_SEGMENTATIONS = pa.list_(pa.struct({"log_prob": pa.float64(), "changes": _CHANGES}))
 
-#: Least cost of a word, what its second-best segmentation costs more, its best ids as bytes, the word.
-Word = tuple[int, float, bytes, str]
+#: Least cost of a word, what its second-best segmentation costs more, its cheapest ids and those of the
+#: model's own encoder as bytes (one object where they agree), the word.
+Word = tuple[int, float, bytes, bytes, str]
 
 
 class Lattice:
-    """Piece costs of one vocabulary, with the searches over them.
+    """The pieces of a serialized model with their costs, and the searches over them.
 
     A merge vocabulary lists its pieces by frequency but has no probabilities; by Zipf's law the
     piece of rank r gets probability 1 / (r * H). Characters outside the vocabulary become bytes.
     """
 
-    def __init__(self, vocabulary: tuple[str, ...], n_best: int) -> None:
+    def __init__(self, model: bytes, n_best: int) -> None:
         self.n_best = n_best
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        vocabulary = _vocabulary(self.model)
         self.as_bytes: list[bytes] = []
         self.pieces: dict[str, tuple[int, int]] = {}
         byte_ids: dict[int, int] = {}
@@ -75,6 +81,9 @@ class Lattice:
         if not fitting:
             raise ValueError("pieces that reach from one word into the next are not supported")
         self.words_of = fitting[0].findall
+        #: A character that no piece holds: what follows it is encoded as in the middle of a text.
+        self.apart = next(c for c in map(chr, range(10, 0x110000)) if not any(c in p for p in self.pieces))
+        self.apart_ids = len(self.model.encode(self.apart))
         #: Pieces by text, and an empty entry for every text that only ends a piece.
         self.endings = {p[i:]: () for p in self.pieces for i in range(len(p))} | self.pieces
         self.known: dict[str, Word] = {}
@@ -157,10 +166,11 @@ class Lattice:
                 heappush(heap, (cost + more + ahead[start], start, order, cost + more, (ids_here, tail)))
 
     def learn(self, words: set[str]) -> None:
-        """Find the best segmentation of all ``words``; the others are forgotten once there are too many."""
+        """Find the segmentations of all ``words``; the others are forgotten once there are too many."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for text in sorted(words.difference(self.known)):
+        new = sorted(words.difference(self.known))
+        for text, own in zip(new, self.model.encode([self.apart + w for w in new], num_threads=1), strict=True):
             cost, second = self.forward(text)
             ids: list[int] = []
             end = len(text)
@@ -168,16 +178,20 @@ class Lattice:
                 end, piece = self.came[end]
                 ids += (piece,) if isinstance(piece, int) else piece[::-1]
             ids.reverse()
-            self.known[text] = cost, second - cost, array("i", ids).tobytes(), text
+            cheapest, own = array("i", ids).tobytes(), own[self.apart_ids:]
+            # The encoder reads some characters as others (a "▁" as a space); such words keep their exact spelling.
+            same = own == ids or b"".join(map(self.as_bytes.__getitem__, own)) != text.encode("utf-8", "replace")
+            self.known[text] = cost, second - cost, cheapest, cheapest if same else array("i", own).tobytes(), text
 
     def _others(self, text: str) -> list[tuple[int, tuple[int, ...]]]:
         """The next-best segmentations of a word as (extra cost, ids)."""
-        least, _, best, _ = self.known[text]
+        least, _, best, _, _ = self.known[text]
         found = [(cost - least, ids) for cost, ids in islice(self.best_first(text), self.n_best)]
         return [x for x in found if np.array(x[1], np.int32).tobytes() != best][:self.n_best - 1]
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, list[dict]]]:
-        """For each text the ids of its best segmentation, and the ``n_best`` best ones as changes to it."""
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, list[dict], list[dict]]]:
+        """For each text the model's own ids, the changes that make them the most probable segmentation, and the
+        ``n_best`` most probable ones as changes to that."""
         out = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             cut = [self.words_of(" " + t) if t else [] for t in texts[start:start + TEXTS_AT_ONCE]]
@@ -185,60 +199,77 @@ class Lattice:
             out += map(self._joined, cut)
         return out
 
-    def _joined(self, text: list[str]) -> tuple[np.ndarray, list[dict]]:
+    def _joined(self, text: list[str]) -> tuple[np.ndarray, list[dict], list[dict]]:
         if not text:
-            return np.empty(0, np.int32), [{"log_prob": 0.0, "changes": []}]
-        words = list(map(self.known.__getitem__, text))
-        costs, gaps, pieces, _ = zip(*words, strict=True)
+            return np.empty(0, np.int32), [], [{"log_prob": 0.0, "changes": []}]
+        costs, gaps, cheapest, own, texts = zip(*map(self.known.__getitem__, text), strict=True)
         # Only the n - 1 words with the cheapest exchange can differ from the best in the n best texts.
         ranked: list[tuple[int, tuple[tuple[int, tuple[int, ...]], ...]]] = [(0, ())]
-        for i in nsmallest(self.n_best - 1, range(len(words)), key=gaps.__getitem__):
-            others = self.others(words[i][3])
+        for i in nsmallest(self.n_best - 1, range(len(gaps)), key=gaps.__getitem__):
+            others = self.others(texts[i])
             ranked = nsmallest(self.n_best, [*ranked, *((extra + more, (*chosen, (i, ids))) for extra, chosen in ranked for more, ids in others)])
         cost = sum(costs)
-        return np.frombuffer(b"".join(pieces), np.int32), [{
-            "log_prob": -(cost + extra) / UNIT,
-            "changes": [{"at": sum(map(len, pieces[:i])) // 4, "removed": len(pieces[i]) // 4, "ids": list(ids)} for i, ids in sorted(chosen)],
-        } for extra, chosen in ranked]
+        unlike = [(i, array("i", ids).tolist()) for i, (ids, its_own) in enumerate(zip(cheapest, own, strict=True)) if ids is not its_own]
+        return np.frombuffer(b"".join(own), np.int32), _changes(own, unlike), [
+            {"log_prob": -(cost + extra) / UNIT, "changes": _changes(cheapest, sorted(chosen))} for extra, chosen in ranked]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts before the first word."""
         return b"".join(map(self.as_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-def read_vocabulary(model_file: str) -> tuple[str, ...]:
-    """Pieces of a SentencePiece model by id; control pieces as empty texts."""
-    import sentencepiece
+def _changes(words: tuple[bytes, ...], others: list[tuple[int, Sequence[int]]]) -> list[dict]:
+    """The changes that give some words other ids; ``words`` holds the present ids of all."""
+    out, at, done = [], 0, 0
+    for i, ids in others:
+        at += sum(map(len, words[done:i])) // 4
+        done = i
+        out.append({"at": at, "removed": len(words[i]) // 4, "ids": list(ids)})
+    return out
 
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+def change(ids: Sequence[int], changes: Sequence) -> list[int]:
+    """``ids`` after ``changes``, as dictionaries or rows: at piece ``at``, ``removed`` pieces give way to others."""
+    out, done = [], 0
+    for c in changes:
+        out += [*ids[done:c["at"]], *c["ids"]]
+        done = c["at"] + c["removed"]
+    return [*out, *ids[done:]]
+
+
+def _vocabulary(model: sentencepiece.SentencePieceProcessor) -> tuple[str, ...]:
+    """The pieces by id; control pieces as empty texts."""
     return tuple("" if model.is_control(i) or model.is_unknown(i) or model.is_unused(i) else model.id_to_piece(i)
                  for i in range(model.get_piece_size()))
 
 
-def _model_path(model_file: str | None) -> str:
-    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+def read_model(model_file: str | None = None) -> bytes:
+    """A SentencePiece model file, by default the one in ``TOKENIZER_DIR``."""
+    return Path(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
 
 
 @lru_cache(maxsize=2)
-def _lattice(vocabulary: tuple[str, ...], n_best: int) -> Lattice:
-    return Lattice(vocabulary, n_best)
+def _lattice(model: bytes, n_best: int) -> Lattice:
+    return Lattice(model, n_best)
 
 
 def encode(docs: DataFrame, *keep: str, text: str = "text", model_file: str | None = None, n_best: int = 3) -> DataFrame:
-    """Columns ``keep`` of every document with its ``n_best`` best segmentations.
+    """Columns ``keep`` of every document with its pieces.
+
+    ``ids`` are those of the model's own encoder, to train or prompt a model with. Only a character that the encoder would
+    change is spelled out in bytes instead, so that ``ids`` decode to the exact text; ``decoded_equal`` tells whether they do.
+    ``likeliest`` holds the changes that turn ``ids`` into the most probable segmentation, with probabilities from the ranks of
+    the pieces. ``segmentations`` lists the ``n_best`` most probable ones, best first: each has its log-probability and its
+    ``changes`` to the most probable one. The function ``change`` applies either.
 
-    ``ids`` is the most probable one, with probabilities from the ranks of the pieces; the model's own encoder merges
-    pieces step by step and often ends with other ids for the same text. ``segmentations`` lists all, best first, as log-probability and ``changes``
-    to ``ids``: at piece ``at``, ``removed`` pieces give way to others. ``decoded_equal`` tells whether the ids
-    decode to the exact text. An empty text has no ids; a null text has null results. Whole texts are
-    encoded, whatever their length. The model file, by default one in ``TOKENIZER_DIR``, is read on the driver.
+    An empty text has no ids; a null text has null results. Whole texts are encoded, whatever their length. The model file, by
+    default one in ``TOKENIZER_DIR``, is read on the driver.
     """
-    vocabulary = read_vocabulary(_model_path(model_file))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(read_model(model_file))
     source = docs.select(*(F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)), F.col(f"`{text}`").cast("string").alias("text"))
-    added = ("ids array<int>, segmentations array<struct<log_prob: double, changes: array<struct<at: int, removed: int, ids: array<int>>>>>, "
-             "decoded_equal boolean")
+    changes = "array<struct<at: int, removed: int, ids: array<int>>>"
+    added = f"ids array<int>, likeliest {changes}, segmentations array<struct<log_prob: double, changes: {changes}>>, decoded_equal boolean"
     schema = source.drop("text").schema
     for field in spark.createDataFrame([], added).schema:
         schema = schema.add(field)
@@ -247,9 +278,9 @@ def encode(docs: DataFrame, *keep: str, text: str = "text", model_file: str | No
         lattice = _lattice(shared.value, n_best)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            done = [(None, None) if t is None else d for t, d in zip(texts, lattice.encode(texts), strict=True)]
-            equal = [None if t is None else lattice.decode(ids) == t for t, (ids, _) in zip(texts, done, strict=True)]
-            results = [pa.array([d[0] for d in done], _IDS), pa.array([d[1] for d in done], _SEGMENTATIONS), pa.array(equal, pa.bool_())]
+            done = [(None, None, None) if t is None else d for t, d in zip(texts, lattice.encode(texts), strict=True)]
+            equal = [None if t is None else lattice.decode(ids) == t for t, (ids, _, _) in zip(texts, done, strict=True)]
+            results = [*(pa.array([d[k] for d in done], kind) for k, kind in enumerate((_IDS, _CHANGES, _SEGMENTATIONS))), pa.array(equal, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *results], names=schema.names)
 
     return source.mapInArrow(run, schema).withColumnsRenamed({f"k{i}": c for i, c in enumerate(keep)})
@@ -257,7 +288,7 @@ def encode(docs: DataFrame, *keep: str, text: str = "text", model_file: str | No
 
 def decode(encoded: DataFrame, ids: str = "ids", into: str = "text", model_file: str | None = None) -> DataFrame:
     """``encoded`` with the column ``into`` made from the piece ids; null ids give a null text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(_model_path(model_file)))
+    shared = encoded.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     @F.pandas_udf("string")
     def text_of(column):
@@ -268,5 +299,5 @@ def decode(encoded: DataFrame, ids: str = "ids", into: str = "text", model_file:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three best segmentations of every document of the corpus."""
+    """The pieces of every document of the corpus, with its three most probable segmentations."""
     return encode(table(spark, tables_dir, "documents"), "doc_id")
