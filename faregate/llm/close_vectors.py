@@ -1,12 +1,14 @@
 """Near-duplicate vectors, found through the reference points that they lie next to.
 
-A vector is described by its nearest pivots in order. Each pivot has a list of the vectors that name it;
-two vectors of a list that share enough pivots are candidates, and their exact cosine decides.
+A vector is described by its nearest pivots in order. Two vectors that share enough pivots are candidates,
+and their exact cosine decides. The inverted lists are kept by sets of that many pivots: each holds only
+vectors that share them all, so lists stay far shorter than those of single pivots.
 """
 
 from __future__ import annotations
 
-from math import acos, ceil, cos, isqrt
+from itertools import combinations
+from math import acos, ceil, comb, cos, isqrt
 
 import numpy as np
 import pandas as pd
@@ -20,8 +22,9 @@ MIN_COSINE = 0.95
 #: Pivots that describe a vector, and how many of them two candidates share.
 NEAREST_PIVOTS = 5
 SHARED_PIVOTS = 2
-#: Rows that pivots are picked from, and the cosine that two pivots stay under.
-SAMPLE_ROWS = 4_096
+#: The most pivots, the rows that they are picked from, and the cosine that two pivots stay under.
+MOST_PIVOTS = 2_048
+SAMPLE_ROWS = 8_192
 PIVOT_COSINE = 0.7
 #: Longer lists are compared in blocks of about so many vectors, each pair of blocks in its own task.
 BLOCK_ROWS = 4_096
@@ -59,33 +62,50 @@ def _bits(pivots: pd.Series, n: int) -> np.ndarray:
 
 
 def _compare(rows: pd.DataFrame, n_pivots: int, min_cosine: float, shared: int) -> pd.DataFrame:
-    """Links between the two blocks of a task (or within its one block) that no earlier list has.
+    """Links within many short lists, or between two blocks of a long one (or within one block).
 
-    Returns each linked row with its number of links here and the smallest row that it reaches.
+    Returns each linked row of a list with its number of links here and the smallest row that it reaches.
     """
-    pivot, first, second = (int(rows[c].iloc[0]) for c in ("pivot", "first", "second"))
-    rows = rows.sort_values(["block", "row"], ignore_index=True)
+    rows = rows.sort_values(["list", "block", "row"], ignore_index=True)
     units, _ = unit_vectors(rows["vector"])
     bits, core = _bits(rows["pivots"], n_pivots), rows["core"].to_numpy()
-    below = np.packbits(np.arange(bits.shape[1] * 64) < pivot, bitorder="little").view(np.uint64)
-    a = np.flatnonzero(rows["block"] == first)
-    b = np.flatnonzero(rows["block"] == second)
-    counts, low = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for part in np.array_split(a, ceil(len(a) / 256)) if len(a) else ():
-        both = bits[part, None, :] & bits[None, b, :]
-        near = (np.bitwise_count(both).sum(2) >= shared) & ~(both & below).any(2) & (units[part] @ units[b].T >= min_cosine)
-        near &= (core[part, None] != core[None, b]) | (core[part, None] < 0)
-        if first == second:
-            near &= part[:, None] < b[None, :]
-        x, y = np.nonzero(near)
+    lists, block, ids = (rows[c].to_numpy() for c in ("list", "block", "row"))
+    between = rows["first"].iloc[0] != rows["second"].iloc[0]
+    starts = np.flatnonzero(np.diff(lists, prepend=-1))
+    found = []
+    for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+        if end - start > 1:
+            middle = start + int(np.searchsorted(block[start:end], block[start], "right")) if between else start
+            named = [int(lists[start]) // n_pivots**i % n_pivots for i in range(shared)]
+            counts, low = _links(units[start:end], bits[start:end], core[start:end], named, middle - start, min_cosine)
+            linked = np.flatnonzero(counts)
+            found.append((ids[start + linked], counts[linked], ids[start + low[linked]]))
+    parts = zip(*found, strict=True) if found else ([ids[:0]],) * 3
+    return pd.DataFrame(dict(zip(("row", "links", "reaches"), map(np.concatenate, parts), strict=True)))
+
+
+def _links(units: np.ndarray, bits: np.ndarray, core: np.ndarray, named: list[int], middle: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Number of links of each vector, and the lowest place it reaches: before with after ``middle``, or all if that is 0.
+
+    A link belongs to the list ``named`` by the lowest pivots that its vectors share, so only one list counts it.
+    Members of one core are linked already.
+    """
+    a, b = np.arange(middle or len(units)), np.arange(middle, len(units))
+    counts, low = np.zeros(len(units), np.int64), np.arange(len(units))
+    for part in np.array_split(a, ceil(len(a) / 256)):
+        x, y = np.nonzero(units[part] @ units[b].T >= min_cosine)
+        x, y = part[x], b[y]
+        new = ((core[x] != core[y]) | (core[x] < 0)) & (x < y)
+        x, y = x[new], y[new]
+        for word in range(max(named) // 64 + 1 if len(x) else 0):
+            lower = sum(1 << p for p in range(64) if word * 64 + p < max(named) and word * 64 + p not in named)
+            new = bits[x, word] & bits[y, word] & np.uint64(lower) == 0
+            x, y = x[new], y[new]
         if len(x):
-            counts[part] += near.sum(1)
-            counts[b] += near.sum(0)
+            counts += np.bincount(x, minlength=len(units)) + np.bincount(y, minlength=len(units))
             moved = np.flatnonzero(low != np.arange(len(low)))
-            low = smallest_reachable(len(rows), np.concatenate([part[x], moved]), np.concatenate([b[y], low[moved]]))
-    found = counts > 0
-    ids = rows["row"].to_numpy()
-    return pd.DataFrame({"row": ids[found], "links": counts[found], "reaches": ids[low[found]]})
+            low = smallest_reachable(len(units), np.concatenate([x, moved]), np.concatenate([y, low[moved]]))
+    return counts, low
 
 
 def group_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", min_cosine: float = MIN_COSINE,
@@ -96,15 +116,18 @@ def group_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "
     ``component_id`` is the smallest id that links reach, and ``kept`` marks the one vector that has it. Unusable
     vectors (see ``unit_vectors``) have no links and are their own component. Each row is a vector, also when it repeats an id.
 
-    Pivots come from a bounded sample, about as many as the root of the number of vectors. Vectors within half the allowed angle of one
+    Two vectors are compared if ``shared`` of their ``nearest`` pivots are the same. Pivots come from a bounded sample, about as
+    many as the root of the number of vectors, up to ``MOST_PIVOTS``. Vectors within half the allowed angle of one
     pivot are all linked to each other: they are counted, not compared, so a dense cluster costs no more than its size.
     """
     spark = vectors.sparkSession
     rows = stored(vectors.select(F.col(f"`{vec_id}`").alias("id"), F.col(f"`{vector}`").alias("vector"),
                                  F.monotonically_increasing_id().alias("row")), "vectors")
     sample = rows.where("vector is not null").orderBy(F.xxhash64("id"), "row").limit(SAMPLE_ROWS).select("vector").collect()
-    pivots = pick_pivots(pd.Series([r["vector"] for r in sample], dtype=object), min(1024, max(16, isqrt(rows.count()))))
-    nearest, shared = min(nearest, len(pivots)), min(shared, len(pivots))
+    n_rows = rows.count()
+    pivots = pick_pivots(pd.Series([r["vector"] for r in sample], dtype=object), min(MOST_PIVOTS, max(16, isqrt(n_rows))))
+    n_pivots = max(1, len(pivots))
+    nearest, shared = min(nearest, n_pivots), min(shared, n_pivots)
     half_angle = cos(acos(min_cosine) / 2) + 1e-9
     points = spark.sparkContext.broadcast(pivots)
 
@@ -120,22 +143,32 @@ def group_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "
         return out
 
     described = stored(rows.select("id", "row", "vector", describe("vector").alias("d")).select("id", "row", "vector", "d.*"), "vectors-described")
-    listed = described.where("pivots is not null").select("row", "vector", "pivots", "core", F.explode("pivots").alias("pivot"))
-    in_core = F.col("core") == F.col("pivot")
-    sizes = listed.groupBy("pivot").agg(F.count(F.when(in_core, 1)).alias("n_core"), F.count(F.when(~in_core, 1)).alias("n_other"))
+    # A list is named by a number made of its pivots, lowest first.
+    lists = F.array(*(sum((F.col("sorted")[p].cast("long") * n_pivots**i for i, p in enumerate(chosen)), F.lit(0))
+                      for chosen in combinations(range(nearest), shared)))
+    listed = described.where("pivots is not null").withColumn("sorted", F.array_sort("pivots")).select(
+        "row", "vector", "pivots", "core", F.explode(lists).alias("list"))
+
+    # Most lists are short, and a task takes many of them. Long ones are cut into blocks; the largest cluster in such a list is
+    # its core: its members are linked already and meet only the others.
+    sizes = listed.groupBy("list", "core").agg(F.count("*").alias("n")).groupBy("list").agg(
+        F.sum("n").alias("n"), F.max(F.when(F.col("core") >= 0, F.struct("n", "core"))).alias("largest"))
+    n_core = F.coalesce("largest.n", F.lit(0))
+    long_lists = sizes.where(F.col("n") > block_rows).select(
+        "list", F.col("largest.core").alias("own"), F.ceil((F.col("n") - n_core) / block_rows).alias("others"), F.ceil(n_core / block_rows).alias("cores"))
+    bundles = ceil(comb(nearest, shared) * n_rows / block_rows) or 1
 
     # Blocks 0, 1, ... hold the other vectors of a list, the blocks after them its core. Core blocks meet only other blocks.
-    others, cores = F.ceil(F.col("n_other") / block_rows), F.ceil(F.col("n_core") / block_rows)
+    others, cores, in_core = F.coalesce("others", F.lit(1)), F.coalesce("cores", F.lit(0)), F.coalesce(F.col("core") == F.col("own"), F.lit(False))
     block = F.when(in_core, others + F.pmod(F.xxhash64("row"), F.greatest(cores, F.lit(1)))).otherwise(F.pmod(F.xxhash64("row"), F.greatest(others, F.lit(1))))
     partners = F.when(others == 0, F.array().cast("array<bigint>")).when(
         in_core, F.sequence(F.lit(0).cast("bigint"), others - 1)).otherwise(F.sequence(F.lit(0).cast("bigint"), others + cores - 1))
     tasks = (
-        listed.join(F.broadcast(sizes), "pivot").withColumn("block", block).withColumn("partner", F.explode(partners))
-        .select("pivot", F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"),
-                "block", "row", "vector", "pivots", "core")
+        listed.join(F.broadcast(long_lists), "list", "left").withColumn("block", block).withColumn("partner", F.explode(partners))
+        .select(F.when(F.col("others").isNull(), -1 - F.pmod(F.xxhash64("list"), F.lit(bundles))).otherwise(F.col("list")).alias("task"), "list",
+                F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"), "block", "row", "vector", "pivots", "core")
     )
-    n_pivots = len(pivots)
-    found = stored(tasks.groupBy("pivot", "first", "second").applyInPandas(
+    found = stored(tasks.groupBy("task", "first", "second").applyInPandas(
         lambda t: _compare(t, n_pivots, min_cosine, shared), "row long, links long, reaches long"), "vectors-links")
 
     clusters = described.where("core >= 0").groupBy("core").agg(F.count("*").alias("size"), F.min("row").alias("lowest"))
