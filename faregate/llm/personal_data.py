@@ -2,8 +2,8 @@
 
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are always taken. Beyond
 them, generators with high recall propose spans that may overlap; boosted trees score each by its
-format and the words before it, and a threshold per kind, set for precision on held-back examples,
-decides what is redacted as well.
+format and the words before it, and a threshold per kind decides what is redacted as well. Thresholds are
+set for precision on ways of writing that the judging trees were not fitted on.
 """
 
 from __future__ import annotations
@@ -79,18 +79,29 @@ _GENERATORS = {
     "email": re.compile(r"[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]| at ) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[\w-]{2,63}){1,4}"),
     "card": re.compile(r"(?<![\w.-])[0-9]{4}(?:[ .-]?[0-9]{4}){2}[ .-]?[0-9]{1,7}(?![\w-])"),
     "phone": re.compile(r"(?<![\w.-])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,5}){2,4}(?![\w-])"),
-    "secret": re.compile(r"(?i)\b(?:token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key)\"? ?[:=] ?\"?[^\s\"]{6,}+\"?"),
+    # After a label that ends in = or :, or any long run of letters and digits.
+    "secret": re.compile(r"\b(?i:token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key)\"? ?[:=] ?\"?[^\s\"]{6,}+\"?"
+                         r"|(?<![\w+/=.-])(?=[A-Za-z_+/.-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/.-]{14,}+(?<![.-])=*"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "national_id": re.compile(r"(?<![\w.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
 }
 #: Words before a span that speak for or against each kind.
 _HINTS = {
     "email": ("mail", "contact", "write", "schreib", "correo", "courriel"), "card": ("card", "visa", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "call", "mobile", "fax", "anruf", "llam", "appel"), "secret": ("token", "secret", "password", "key"),
+    "phone": ("phone", "tel", "call", "mobile", "fax", "anruf", "llam", "appel"), "secret": ("token", "secret", "password", "key", "bearer", "credential", "login"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"), "national_id": ("ssn", "social", "security", "id"),
 }
-_AGAINST = ("order", "invoice", "version", "isbn", "total", "page", "serial", "part", "year", "figure", "item", "article", "ref")
+_AGAINST = ("order", "invoice", "version", "isbn", "total", "page", "serial", "part", "year", "figure", "item", "article", "ref", "checksum", "commit", "file", "hash")
 _CONTEXT_CHARS = 30
+#: How well-known services start their keys, and signed web tokens.
+_KEY_START = re.compile(r"AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|sk[-_]|pk_|xox[abp]-")
+_CLASS_CHANGE = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
+
+
+def iban_valid(found: str) -> bool:
+    """Whether the check digits of an account number fit: moved to the end, letters as 10 to 35, it leaves 1 by 97."""
+    plain = found.replace(" ", "")
+    return len(plain) <= 34 and plain.isascii() and plain.isalnum() and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
 def _features(text: str, span: Span) -> list[float]:
@@ -104,6 +115,8 @@ def _features(text: str, span: Span) -> list[float]:
         float("@" in found), float("(" in found or "[" in found), float(digits[:1] in ("3", "4", "5", "6")),
         float(any(h in before for h in _HINTS[kind])), float(any(h in before for h in _AGAINST)),
         float(found[:1].isupper()), float("." in found),
+        float(kind == "iban" and iban_valid(found)), float(kind == "secret" and _KEY_START.match(found) is not None),
+        len(_CLASS_CHANGE.findall(found)) / n, float("=" in found or ":" in found), found.count(" at "),
     ]
 
 
@@ -112,73 +125,93 @@ def candidates(text: str) -> list[Span]:
     digits = _DIGITS.search(text) is not None
     runs = {
         "email": "@" in text or "(at)" in text or "[at]" in text or " dot " in text,
-        "secret": "=" in text or ":" in text,
+        "secret": digits or "=" in text or ":" in text,
     }
     return [(*m.span(), kind) for kind, pattern in _GENERATORS.items() if runs.get(kind, digits) for m in pattern.finditer(text)]
 
 
-def training_examples(n: int, seed: int) -> tuple[list[tuple[str, Span]], np.ndarray]:
-    """Invented snippets around one candidate each, and whether it is personal data.
+#: Ways to write personal data, and what looks like it, with the item in ⟨⟩. {w} is a word, {d4} four digits, {h8} hex digits,
+#: {A4} capitals, {M4} capitals and digits, {k9} letters and digits, {u9} these and - and _, {c} a card number in dotted groups.
+_WRITTEN = {
+    ("email", 1): ("mail me: ⟨{w}(at){w}.com⟩", "contact ⟨{w}.{w} (at) {w} dot org⟩", "⟨{w}[at]{w}[dot]net⟩ for more", "⟨{w}{d2} [at] {w} [dot] io⟩",
+                   "e-mail ⟨{w}_{w}(at){w}.co.uk⟩", "{w} ⟨{w}(at){w}(dot)de⟩"),
+    ("email", 0): ("sold ⟨{w} at {w}.com⟩", "a ⟨{w} at {w} dot {w}⟩", "she was ⟨{w} at {w}. The⟩ {w}", "read it ⟨{w} at {w}.org⟩", "⟨{w} at {w}. And⟩ {w}",
+                   "the {w} ⟨{w} at {w}. {w}⟩"),
+    ("card", 1): ("card ⟨{c}⟩", "visa ⟨{c}⟩ until {d2}/{d2}", "{w} karte: ⟨{c}⟩", "paid with ⟨{c}⟩", "tarjeta ⟨{c}⟩", "{w} ⟨{c}⟩"),
+    ("card", 0): ("order ⟨{d16}⟩", "{w} ⟨{d16}⟩", "serial ⟨{d4}.{d4}.{d4}.{d4}⟩", "{w} ⟨{d4} {d4} {d4} {d4}⟩", "ref ⟨{d4}-{d4}-{d4}-{d4}⟩", "{w} ⟨4{d15}⟩ {w}"),
+    ("phone", 1): ("phone ⟨({d3}) {d3}-{d4}⟩", "call ⟨{d3}-{d3}-{d4}⟩", "tel. ⟨0{d3} {d4} {d3}⟩", "fax ⟨0{d2}/{d7}⟩", "mobile: ⟨0{d4} {d6}⟩", "phone: ⟨{d3}.{d3}.{d4}⟩"),
+    ("phone", 0): ("order ⟨{d3} {d3} {d3}⟩", "on ⟨20{d2}-{d2}-{d2}⟩", "total ⟨{d12}⟩", "{w} ⟨{d9}⟩", "since ⟨{d2}.{d2}.20{d2}⟩", "{w} ⟨{d16}⟩", "isbn ⟨978-{d2}-{d5}-{d2}⟩",
+                   "in ⟨19{d2} 19{d2} 20{d2}⟩", "{w} ⟨{d4} {d4} {d4}⟩"),
+    ("secret", 1): ("⟨token = \"{h32}\"⟩", "⟨password: {k12}⟩", "⟨api_key={u40}⟩", "Authorization: Bearer ⟨eyJ{u30}.eyJ{u60}.{u43}⟩", "my key is ⟨AKIA{M16}⟩",
+                    "push with ⟨ghp_{k36}⟩", "{w} ⟨sk_live_{k24}⟩", "the access key ⟨{k40}⟩", "⟨secret={u300}⟩", "login with ⟨{u32}⟩", "bearer ⟨{u64}⟩", "{w} ⟨AIza{u35}⟩"),
+    ("secret", 0): ("⟨token: {w}{w}{w}⟩", "⟨password: required⟩", "checksum ⟨{h64}⟩", "commit ⟨{h40}⟩", "file ⟨{w}-{w}-20{d2}-{d2}.csv⟩", "see ⟨www.{w}.com/{w}/{d6}⟩",
+                    "id ⟨{h8}-{h4}-{h4}-{h4}-{h12}⟩", "part ⟨{A3}-{d6}-{A2}-{d4}⟩", "{w} ⟨{d20}⟩", "⟨{w}_{w}_{w}_{w}_{d2}⟩", "{w} ⟨{w}{w}{w}{d1}⟩", "⟨secret: {w}{w}⟩",
+                    "{w} ⟨{d16}⟩", "at ⟨20{d2}-{d2}-{d2}T{d2}.{d2}.{d2}⟩"),
+    ("iban", 1): ("iban ⟨DE{d20}⟩", "account ⟨FR{d2} {d4} {d4} {d4} {d4} {d4} {d3}⟩", "konto ⟨ES{d22}⟩", "pay to ⟨GB{d2} {A4} {d4} {d4} {d4} {d2}⟩", "{w} ⟨NL{d2}{A4}{d10}⟩"),
+    ("iban", 0): ("part ⟨AB{d2}ABCD{d4}⟩", "serial ⟨SN{d14}⟩", "{w} ⟨XK{d2} TYPE {d4}⟩", "ref ⟨{A2}{d18}⟩", "{w} ⟨{A2}{d2} {d4} {d4} {d4}⟩"),
+    ("national_id", 1): ("ssn ⟨{d3}-{d2}-{d4}⟩", "social security number ⟨{d3} {d2} {d4}⟩", "ssn: ⟨{d3} {d2} {d4}⟩", "social security: ⟨{d3}-{d2}-{d4}⟩"),
+    ("national_id", 0): ("part ⟨{d3}-{d2}-{d4}⟩", "{w} ⟨{d3} {d2} {d4}⟩", "order ⟨{d3}-{d2}-{d4}⟩", "{w} ⟨{d3}-{d2}-{d4}⟩"),
+}
+_LETTERS = {"d": "0123456789", "h": "0123456789abcdef", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "w": "abdeilmnorstu"}
+_LETTERS["M"] = _LETTERS["A"] + _LETTERS["d"]
+_LETTERS["k"] = _LETTERS["M"] + _LETTERS["A"].lower()
+_LETTERS["u"] = _LETTERS["k"] + "-_"
+FOLDS = 3
+
+
+def training_examples(each: int, seed: int) -> tuple[list[tuple[str, Span]], np.ndarray, np.ndarray]:
+    """Candidates in ``each`` invented snippets of every way of writing, whether they are personal data, and a fold.
 
-    The formats are those of real items and of the numbers and phrases that look like them.
+    All snippets of one way of writing are in the same fold.
     """
     rng = np.random.default_rng(seed)
 
-    def d(k: int) -> str:
-        return "".join(map(str, rng.integers(0, 10, k)))
-
-    def word() -> str:
-        return "".join(rng.choice(list("abdeilmnorstu"), rng.integers(2, 9)))
-
-    def card() -> str:
-        body = str(rng.integers(3, 7)) + d(14)
-        return body + next(c for c in "0123456789" if luhn(body + c))
-
-    def grouped(s: str, sep: str) -> str:
-        return sep.join(s[i:i + 4] for i in range(0, len(s), 4))
-
-    def pick(*options: str) -> str:
-        return str(rng.choice(options))
-
-    made = {
-        ("email", 1): lambda: (pick("", "mail", "contact", "write to"), f"{word()}{pick('(at)', ' (at) ', '[at]')}{word()}{pick('.', ' dot ', '[dot]')}{pick('com', 'org', 'net')}"),
-        ("email", 0): lambda: (word(), f"{word()} at {word()} dot {word()}"),
-        ("card", 1): lambda: (pick("card", "visa", "karte", "tarjeta"), grouped(card(), pick("", ".", " "))),
-        ("card", 0): lambda: (pick("order", "serial", "ref", "", word()), pick("", "0", "9") + d(15)),
-        ("phone", 1): lambda: (pick("phone", "tel", "call", "mobile", "fax"), pick(f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}", f"0{d(3)} {d(4)} {d(3)}", f"0{d(2)}/{d(7)}")),
-        ("phone", 0): lambda: (pick("order", "invoice", "isbn", "total", "", word()), pick(f"20{d(2)}-{d(2)}-{d(2)}", f"{d(3)} {d(3)} {d(3)}", d(9), d(12), f"{d(2)}.{d(2)}.20{d(2)}")),
-        ("secret", 1): lambda: ("", f"{pick('token', 'password', 'api_key', 'secret')} {pick('=', ':')} \"{''.join(rng.choice(list('0123456789abcdefABCXYZ'), rng.integers(16, 44)))}\""),
-        ("secret", 0): lambda: (word(), f"{pick('token', 'secret', 'password')}: {word()}{word()}{word()}"),
-        ("iban", 1): lambda: (pick("iban", "account", "", "konto"), grouped(f"{pick('DE', 'FR', 'ES', 'GB')}{d(20)}", pick("", " "))),
-        ("iban", 0): lambda: (pick("part", "serial", "item", word()), f"{pick('AB', 'XK', 'SN')}{d(2)}{pick('ABCD', 'TYPE', 'MODE')}{d(4)}"),
-        ("national_id", 1): lambda: (pick("ssn", "social security", "id"), f"{d(3)}-{d(2)}-{d(4)}"),
-        ("national_id", 0): lambda: (pick("part", "order", word(), ""), f"{d(3)}{pick('-', ' ')}{d(2)}{pick('-', ' ')}{d(4)}"),
-    }
-    out, labels = [], []
-    keys = list(made)
-    for i in range(n):
-        kind, label = keys[i % len(keys)]
-        hint, item = made[kind, label]()
-        before = f"{word()} {word()} {hint} "
-        out.append((f"{before}{item} {word()}.", (len(before), len(before) + len(item), kind)))
-        labels.append(label)
-    return out, np.array(labels, float)
+    def filled(slot: re.Match) -> str:
+        if slot[1] == "c":
+            body = str(rng.integers(3, 7)) + "".join(rng.choice(list(_LETTERS["d"]), 14))
+            body += next(c for c in "0123456789" if luhn(body + c))
+            return ".".join(body[i:i + 4] for i in range(0, 16, 4))
+        return "".join(rng.choice(list(_LETTERS[slot[1]]), int(slot[2] or rng.integers(2, 9))))
+
+    out, labels, folds = [], [], []
+    for (kind, label), ways in _WRITTEN.items():
+        for number, way in enumerate(ways * each):
+            before, item, after = re.split("[⟨⟩]", re.sub(r"\{(\w)(\d*)\}", filled, f"{{w}} {{w}} {way} {{w}}."))
+            if (kind, label) == ("iban", 1):
+                item = next(i for n in range(2, 99) if iban_valid(i := f"{item[:2]}{n:02}{item[4:]}"))
+            text, start, end = before + item + after, len(before), len(before) + len(item)
+            for span in candidates(text):
+                if span[0] < end and span[1] > start:
+                    out.append((text, span))
+                    labels.append(label and span[2] == kind and 2 * (min(end, span[1]) - max(start, span[0])) > end - start)
+                    folds.append(number % len(ways) % FOLDS)
+    return out, np.array(labels, float), np.array(folds)
 
 
 @lru_cache(maxsize=4)
-def trained_model(n: int = 3600, seed: int = 7, precision: float = 0.97) -> tuple[list, dict[str, float]]:
-    """Trees fitted on two thirds of the examples, and for each kind the lowest threshold that
-    reaches ``precision`` on the other third (above 1, so never met, where none does)."""
-    examples, y = training_examples(n, seed)
+def judged_examples(each: int = 40, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of the training examples, whether they are personal data, and the score that trees fitted without
+    their way of writing give them."""
+    examples, y, folds = training_examples(each, seed)
     x = np.array([_features(*e) for e in examples])
-    held = np.arange(n) % 36 >= 24
-    trees = boosted_trees.fit(x[~held], y[~held])
-    p, thresholds = boosted_trees.predict(trees, x), {}
+    scores = np.zeros(len(y))
+    for fold in range(FOLDS):
+        held = folds == fold
+        scores[held] = boosted_trees.predict(boosted_trees.fit(x[~held], y[~held]), x[held])
+    return x, y, scores
+
+
+@lru_cache(maxsize=4)
+def trained_model(precision: float = 0.97) -> tuple[list, dict[str, float]]:
+    """Trees fitted on all examples, and for each kind the lowest threshold from 0.3 that reaches ``precision`` on ways of
+    writing that the scoring trees had not seen (above 1, so never met, where none does)."""
+    x, y, scores = judged_examples()
+    thresholds = {}
     for k, kind in enumerate(KINDS):
-        mine = held & (x[:, 0] == k)
-        steps = [t for t in np.linspace(0.5, 0.99, 50) if (chosen := mine & (p >= t)).any() and y[chosen].mean() >= precision]
+        mine = x[:, 0] == k
+        steps = [t for t in np.linspace(0.3, 0.99, 70) if (chosen := mine & (scores >= t)).any() and y[chosen].mean() >= precision]
         thresholds[kind] = float(min(steps, default=1.1))
-    return trees, thresholds
+    return boosted_trees.fit(x, y), thresholds
 
 
 def find_spans(text: str | None, model: tuple[list, dict[str, float]]) -> tuple[list[Span], list[Span]]:
