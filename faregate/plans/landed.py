@@ -32,7 +32,8 @@ def read_landed(spark: SparkSession, root: str, rel_paths: list[str], schema: T.
     if not rel_paths:
         fields = [T.StructField(f.name.lower(), f.dataType) for f in schema] + [T.StructField("source_path", T.StringType())]
         return spark.createDataFrame([], T.StructType(fields))
-    path = F.regexp_extract("_metadata.file_path", r"[^/]+/[0-9]{4}/[0-9]{2}\.parquet$", 0)
+    # The pattern runs for every row, and takes far longer over a whole address than over its end.
+    path = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -3), r"[^/]+/[0-9]{4}/[0-9]{2}\.parquet$", 0)
     return read_by_footer_schema(
         spark, [f"{root.rstrip('/')}/{p}" for p in rel_paths],
         lambda files: conform_schema(files.withColumn("source_path", path), schema))

@@ -28,11 +28,15 @@ def known_versions(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, root: str, rel_paths: list[str]) -> DataFrame:
-    """``rel_path`` and number of rows ``n`` of landed files. No column is read, so their schemas may differ."""
+    """``rel_path`` and number of rows ``n`` of landed files. No column is read, so their schemas may differ.
+
+    Rows are counted by their file's full path, which is shortened once for each file, not for each row.
+    """
     if not rel_paths:
         return spark.createDataFrame([], "rel_path string, n long")
-    path = F.regexp_extract("_metadata.file_path", r"[^/]+/[^/]+/[^/]+$", 0)
-    return spark.read.schema(T.StructType([])).parquet(*[f"{root}/{p}" for p in rel_paths]).groupBy(path.alias("rel_path")).agg(F.count("*").alias("n"))
+    rows = spark.read.schema(T.StructType([])).parquet(*[f"{root}/{p}" for p in rel_paths])
+    by_file = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n"))
+    return by_file.groupBy(F.regexp_extract("file", r"[^/]+/[^/]+/[^/]+$", 0).alias("rel_path")).agg(F.sum("n").alias("n"))
 
 
 def refresh_months(files: DataFrame, root: str, log_dir: str, table: str, schema: T.StructType, **transfer_options) -> DataFrame:

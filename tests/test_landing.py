@@ -7,11 +7,14 @@ import urllib.error
 import uuid
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 import pytest
 
 from faregate.operators.transfer import land_and_record
 from faregate.plans.acquisition import ingest_family_months, ingest_restart_after_stop
+from faregate.plans.refresh import count_rows
 from faregate.sources.store import LandingArea
 
 JANUARY = "yellow_tripdata/2020/01.parquet"
@@ -160,3 +163,14 @@ def test_a_second_restart_lists_nothing(spark, tables):
     assert {(r.rel_path[-10:-8], r.reason) for r in rows} == {("02", "empty"), ("03", "missing"), ("04", "missing"), ("05", "missing"), ("06", "missing")}
     assert ingest_restart_after_stop(spark, tables, root, opener=served).count() == 0
     assert files_below(root) == [f"yellow_tripdata/2020/{m:02}.parquet" for m in range(2, 7)]
+
+
+def test_rows_of_landed_files_are_counted_without_a_pattern_for_each_row(spark, scratch):
+    paths = ["trips/2024/01.parquet", "trips/2024/02.parquet"]
+    for n, path in enumerate(paths, 3):
+        os.makedirs(os.path.join(scratch, os.path.dirname(path)), exist_ok=True)
+        pq.write_table(pa.table({f"column{n}": list(range(n))}), os.path.join(scratch, path))
+    counted = count_rows(spark, scratch, paths)
+    assert {r.rel_path: r.n for r in counted.collect()} == {paths[0]: 3, paths[1]: 4}
+    per_row = counted._jdf.queryExecution().optimizedPlan().toString().rpartition("Project")[2]
+    assert "regexp_extract" not in per_row
