@@ -19,6 +19,13 @@ PAGES_SCHEMA = "url string, http_status int, html string, error string, fetched_
 #: Answers by which a host asks for a later try.
 _BUSY = (429, 503)
 
+#: Characters of text after which a task hands on the pages that it has fetched.
+_TEXT_AT_ONCE = 4_000_000
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["url", "http_status", "html", "error", "fetched_at"]).astype({"http_status": "Int32"})
+
 
 @dataclass
 class _Fetcher:
@@ -33,8 +40,16 @@ class _Fetcher:
 
     def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(url, *self.fetch(url, host), dt.datetime.now(dt.timezone.utc)) for url, host in zip(batch["url"], batch["host"])]
-            yield pd.DataFrame(rows, columns=["url", "http_status", "html", "error", "fetched_at"]).astype({"http_status": "Int32"})
+            rows, held = [], 0
+            for url, host in zip(batch["url"], batch["host"]):
+                status, html, error = self.fetch(url, host)
+                rows.append((url, status, html, error, dt.datetime.now(dt.timezone.utc)))
+                held += len(html or "")
+                if held >= _TEXT_AT_ONCE:
+                    yield _frame(rows)
+                    rows, held = [], 0
+            if rows:
+                yield _frame(rows)
 
     def fetch(self, url: str, host: str) -> tuple[int | None, str | None, str | None]:
         """Status, text and error of one page, after as many tries as the host asks for and ``retries`` allows."""

@@ -8,13 +8,14 @@ import time
 import urllib.error
 import uuid
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregate.operators.manifest import in_file_months
-from faregate.sources.http import fetch_pages
+from faregate.sources.http import _Fetcher, fetch_pages
 from faregate.sources.tables import common_schema, read_by_footer_schema
 
 
@@ -91,3 +92,17 @@ def test_months_reach_the_scan_as_bounds_on_the_path(spark, scratch):
     assert {r.source_path for r in rows.collect()} == {"b/2019/02.parquet", "b/2019/12.parquet", "b/2020/01.parquet"}
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(source_path,b/2019/02.parquet)" in plan and "LessThanOrEqual(sourc" in plan
+
+
+def test_fetched_pages_are_handed_on_while_others_follow():
+    asked = []
+
+    def large_page(url, timeout):
+        asked.append(url)
+        return Page(b"x" * 3_000_000)
+
+    urls = pd.DataFrame({"url": [f"https://h/{i}" for i in range(6)], "host": "h"})
+    frames = _Fetcher(1.0, 0.0, 0, large_page)(iter([urls]))
+    first = next(frames)
+    assert len(first) == len(asked) == 2
+    assert [*first["url"], *(url for frame in frames for url in frame["url"])] == [*urls["url"]]
