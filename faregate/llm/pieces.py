@@ -248,6 +248,13 @@ def read_model(model_file: str | None = None) -> bytes:
     return Path(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``TEXTS_AT_ONCE`` at a time: the results of a text take far more memory than the text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 @lru_cache(maxsize=2)
 def _lattice(model: bytes, n_best: int) -> Lattice:
     return Lattice(model, n_best)
@@ -276,7 +283,7 @@ def encode(docs: DataFrame, *keep: str, text: str = "text", model_file: str | No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(shared.value, n_best)
-        for batch in batches:
+        for batch in _few_texts(batches):
             texts = batch.column("text").to_pylist()
             done = [(None, None, None) if t is None else d for t, d in zip(texts, lattice.encode(texts), strict=True)]
             equal = [None if t is None else lattice.decode(ids) == t for t, (ids, _, _) in zip(texts, done, strict=True)]
